@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterlab.operators import depth as depth_ops
 from rosterlab.operators import rankings as ranking_ops
 from rosterlab.operators import strength as strength_ops
+from rosterlab.operators import trades as trade_ops
 from rosterlab.operators import values as value_ops
+from rosterlab.operators import waivers as waiver_ops
 from rosterlab.sources.tables import Snapshot
 
 
@@ -100,3 +102,78 @@ def franchise_value_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_strength_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate starter-value percentiles per position across all leagues."""
     return strength_ops.approx_strength_percentiles(_depth(Snapshot(spark, tables_dir)))
+
+
+def worst_starter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Worst season rank among each franchise's starters, skipping unranked."""
+    return trade_ops.worst_starter(_depth(Snapshot(spark, tables_dir)))
+
+
+def worst_starter_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Worst season rank among starters; unknown if any starter is unranked."""
+    return trade_ops.worst_starter(_depth(Snapshot(spark, tables_dir)), skip_nulls=False)
+
+
+def trade_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Other teams' bench players who would start for each franchise."""
+    return trade_ops.trade_targets(_depth(Snapshot(spark, tables_dir)))
+
+
+def trade_targets_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trade targets where one unranked starter removes the position."""
+    return trade_ops.trade_targets(_depth(Snapshot(spark, tables_dir)), skip_nulls=False)
+
+
+def trade_target_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Targets each franchise finds on each other franchise."""
+    return trade_ops.trade_target_counts(_depth(Snapshot(spark, tables_dir)))
+
+
+def trade_away_bench(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five most valuable bench players outside dynasty starting range."""
+    return trade_ops.trade_away_bench(_depth(Snapshot(spark, tables_dir)))
+
+
+def trade_away_consensus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five most valuable players outside both starting ranges."""
+    return trade_ops.trade_away_consensus(_depth(Snapshot(spark, tables_dir)))
+
+
+def team_assets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every franchise's players, most valuable first."""
+    return trade_ops.team_assets(_enriched(Snapshot(spark, tables_dir)))
+
+
+def trade_package_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summed value of the players each side of each proposed trade offers."""
+    snap = Snapshot(spark, tables_dir)
+    return trade_ops.trade_package_value(snap.trade_sides(), snap.trade_items(), _enriched(snap))
+
+
+def trade_value_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both sides' package values of each trade, with the difference."""
+    return trade_ops.trade_value_balance(trade_package_value(spark, tables_dir))
+
+
+def _pool(snap: Snapshot) -> DataFrame:
+    return waiver_ops.free_agent_pool(
+        snap.players(), snap.player_ids(), snap.market_values(), snap.slots()
+    )
+
+
+def free_agents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every league's valued, unrostered players at slotted positions."""
+    snap = Snapshot(spark, tables_dir)
+    return waiver_ops.free_agents(_pool(snap), snap.rosters())
+
+
+def top_free_agents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most valuable unrostered players of every league."""
+    snap = Snapshot(spark, tables_dir)
+    return waiver_ops.top_free_agents(_pool(snap), snap.rosters())
+
+
+def free_agent_upgrades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Free agents worth more than a franchise's cheapest valued starter."""
+    snap = Snapshot(spark, tables_dir)
+    return waiver_ops.free_agent_upgrades(_pool(snap), snap.rosters(), _depth(snap))
