@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterlab.operators import depth as depth_ops
 from rosterlab.operators import rankings as ranking_ops
+from rosterlab.operators import season as season_ops
 from rosterlab.operators import strength as strength_ops
 from rosterlab.operators import trades as trade_ops
 from rosterlab.operators import values as value_ops
@@ -177,3 +178,62 @@ def free_agent_upgrades(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Free agents worth more than a franchise's cheapest valued starter."""
     snap = Snapshot(spark, tables_dir)
     return waiver_ops.free_agent_upgrades(_pool(snap), snap.rosters(), _depth(snap))
+
+
+def _weekly(snap: Snapshot) -> DataFrame:
+    return season_ops.weekly_lineup_points(snap.roster_scores(), snap.slots())
+
+
+def _summary(snap: Snapshot) -> DataFrame:
+    return season_ops.season_summary(_weekly(snap), snap.matchups())
+
+
+def weekly_lineup_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each franchise's starter points and best-lineup points per week."""
+    return _weekly(Snapshot(spark, tables_dir))
+
+
+def season_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Head-to-head wins, points for and potential points per season."""
+    return _summary(Snapshot(spark, tables_dir))
+
+
+def standings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Standings per league and simulated season, best team first."""
+    return season_ops.standings(_summary(Snapshot(spark, tables_dir)))
+
+
+def weekly_matchup_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Points and win, loss or tie of every scheduled game side."""
+    snap = Snapshot(spark, tables_dir)
+    return season_ops.weekly_matchup_results(_weekly(snap), snap.matchups())
+
+
+def missed_points_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Points each franchise left on its bench each week."""
+    return season_ops.missed_points_weekly(_weekly(Snapshot(spark, tables_dir)))
+
+
+def sim_season_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average wins, points and title share across simulated seasons."""
+    return season_ops.sim_season_outlook(standings(spark, tables_dir))
+
+
+def player_season_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Season points of every rostered player, benched weeks included."""
+    return season_ops.player_season_totals(Snapshot(spark, tables_dir).roster_scores())
+
+
+def positional_mvps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top season scorer per position, league and simulated season."""
+    return season_ops.positional_mvps(player_season_totals(spark, tables_dir))
+
+
+def starter_points_by_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Season points from started players per position, beside the roster's."""
+    return season_ops.starter_points_by_position(Snapshot(spark, tables_dir).roster_scores())
+
+
+def schedule_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Schedule rows that are unmirrored, self-played or double-booked."""
+    return season_ops.schedule_consistency(Snapshot(spark, tables_dir).matchups())
