@@ -103,6 +103,7 @@ def enrich_rosters(
     market_values: DataFrame,
     rankings: DataFrame,
     keep_crosswalk_id: bool = False,
+    roster_columns: tuple[str, ...] = (),
 ) -> DataFrame:
     """Every rostered player with market value and season and dynasty rank.
 
@@ -110,11 +111,11 @@ def enrich_rosters(
     crosswalked to two provider ids gives two rows. Position, name, club and
     age are the roster's. ``keep_crosswalk_id`` also keeps the crosswalk's
     ``fantasypros_id``, which tells such twin rows apart when they have no
-    value row.
+    value row; ``roster_columns`` keeps further roster columns.
     """
     roster = distinct_roster_rows(rosters)
     lookup = value_lookup(player_ids, market_values, rankings)
-    extra = ["fantasypros_id"] if keep_crosswalk_id else []
+    extra = list(roster_columns) + (["fantasypros_id"] if keep_crosswalk_id else [])
     return roster.join(
         lookup, roster.player_id == lookup.sleeper_id, "left"
     ).select(*ENRICHED_COLUMNS, *extra)

@@ -11,12 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlab.operators import depth as depth_ops
+from rosterlab.operators import picks as pick_ops
+from rosterlab.operators import quality as quality_ops
 from rosterlab.operators import rankings as ranking_ops
 from rosterlab.operators import season as season_ops
 from rosterlab.operators import strength as strength_ops
 from rosterlab.operators import trades as trade_ops
 from rosterlab.operators import values as value_ops
 from rosterlab.operators import waivers as waiver_ops
+from rosterlab.plans.workspace import run_folder, write_table
+from rosterlab.sources import loaders as loader_ops
 from rosterlab.sources.tables import Snapshot
 
 
@@ -237,3 +241,74 @@ def starter_points_by_position(spark: SparkSession, tables_dir: str) -> DataFram
 def schedule_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Schedule rows that are unmirrored, self-played or double-booked."""
     return season_ops.schedule_consistency(Snapshot(spark, tables_dir).matchups())
+
+
+def league_draft_picks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every league's future draft picks, unchanged."""
+    return pick_ops.league_draft_picks(Snapshot(spark, tables_dir).draft_picks())
+
+
+def draft_pick_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Picks owned, acquired and traded away per franchise and draft year."""
+    return pick_ops.draft_pick_inventory(Snapshot(spark, tables_dir).draft_picks())
+
+
+def draft_pick_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each franchise's future picks valued and added to its roster value."""
+    snap = Snapshot(spark, tables_dir)
+    enriched = value_ops.enrich_rosters(
+        snap.rosters(),
+        snap.player_ids(),
+        snap.market_values(),
+        snap.rankings(),
+        roster_columns=("franchise_id",),
+    )
+    return pick_ops.draft_pick_values(snap.draft_picks(), snap.market_values(), enriched)
+
+
+def player_ownership(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and share of leagues rostering each player."""
+    return quality_ops.player_ownership(Snapshot(spark, tables_dir).rosters())
+
+
+def approx_player_ownership(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated number of leagues rostering each player."""
+    return quality_ops.approx_player_ownership(Snapshot(spark, tables_dir).rosters())
+
+
+def approx_score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate weekly score quartiles and 90th percentile by position."""
+    return quality_ops.approx_score_quantiles(Snapshot(spark, tables_dir).roster_scores())
+
+
+def crosswalk_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids the crosswalk maps to several ids on the other side."""
+    return quality_ops.crosswalk_conflicts(Snapshot(spark, tables_dir).player_ids())
+
+
+def roster_match_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per league: roster rows lacking an id, a value or a rank."""
+    return quality_ops.roster_match_quality(_enriched(Snapshot(spark, tables_dir)))
+
+
+def load_market_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean the value sheet, set aside rows without an id, store both."""
+    loaded = loader_ops.load_market_values(Snapshot(spark, tables_dir).market_values())
+    clean = loader_ops.write_loaded(loaded, run_folder(spark, "market_values"))
+    return spark.read.parquet(clean)
+
+
+def load_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse both ranking pages, set aside unusable rows, store by page."""
+    loaded = loader_ops.load_rankings(Snapshot(spark, tables_dir).rankings())
+    clean = loader_ops.write_loaded(loaded, run_folder(spark, "rankings"), partition_by=["page"])
+    return spark.read.parquet(clean).select("page", "player_id", "pos", "pos_ecr")
+
+
+def load_player_crosswalk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the distinct crosswalk pairs and the conflicts report."""
+    player_ids = Snapshot(spark, tables_dir).player_ids()
+    out = run_folder(spark, "player_crosswalk")
+    write_table(quality_ops.crosswalk_conflicts(player_ids), f"{out}/conflicts")
+    clean = loader_ops.write_loaded(loader_ops.load_player_crosswalk(player_ids), out)
+    return spark.read.parquet(clean)

@@ -53,6 +53,10 @@ def _norm(v):
             return (0, "")
     except (TypeError, ValueError):
         pass
+    if isinstance(v, pd.Timestamp):
+        if v.tzinfo is not None:
+            v = v.tz_convert("UTC").tz_localize(None)
+        return (1, v.isoformat())
     if hasattr(v, "item"):
         return _norm(v.item())
     return (1, str(v))
