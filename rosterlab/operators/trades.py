@@ -74,12 +74,14 @@ def trade_targets(
         (F.col("pos_ecr") <= F.col("pos_starters_league"))
         & (F.col("roster_pos_rank") > F.col("pos_starters_team"))
     )
+    # Both sides come from the same depth chart, so the condition names the
+    # renamed columns instead of binding DataFrame attributes.
     matched = candidates.join(
         worst,
-        (candidates.league_id == worst.w_league_id)
-        & (candidates.pos == worst.w_pos)
-        & (candidates.franchise_name != worst.for_franchise)
-        & (candidates.pos_ecr < worst.worst_starter_ecr),
+        (F.col("league_id") == F.col("w_league_id"))
+        & (F.col("pos") == F.col("w_pos"))
+        & (F.col("franchise_name") != F.col("for_franchise"))
+        & (F.col("pos_ecr") < F.col("worst_starter_ecr")),
     )
     return matched.select("league_id", "for_franchise", *TARGET_COLUMNS)
 

@@ -43,7 +43,7 @@ def player_values(market_values: DataFrame, player_ids: DataFrame) -> DataFrame:
     """
     values = clean_values(market_values)
     ids = clean_crosswalk(player_ids).select("fantasypros_id", "sleeper_id")
-    return values.join(ids, values.fp_id == ids.fantasypros_id, "left").select(
+    return values.join(ids, F.col("fp_id") == F.col("fantasypros_id"), "left").select(
         "fp_id", "sleeper_id", "player", "pos", "value_2qb", "ecr_2qb", "ecr_pos"
     )
 
@@ -65,7 +65,7 @@ def value_lookup(
     )
     ranks = ecr_lookup(rankings).withColumnRenamed("player_id", "rank_player_id")
     return (
-        ids.join(values, ids.fantasypros_id == values.fp_id, "left")
+        ids.join(values, F.col("fantasypros_id") == F.col("fp_id"), "left")
         .join(ranks, F.col("fp_num") == F.col("rank_player_id"), "left")
         .select("sleeper_id", "fantasypros_id", "fp_id", "value_2qb", "pos_ecr", "dyn_pos_ecr")
     )
@@ -116,9 +116,9 @@ def enrich_rosters(
     roster = distinct_roster_rows(rosters)
     lookup = value_lookup(player_ids, market_values, rankings)
     extra = list(roster_columns) + (["fantasypros_id"] if keep_crosswalk_id else [])
-    return roster.join(
-        lookup, roster.player_id == lookup.sleeper_id, "left"
-    ).select(*ENRICHED_COLUMNS, *extra)
+    return roster.join(lookup, F.col("player_id") == F.col("sleeper_id"), "left").select(
+        *ENRICHED_COLUMNS, *extra
+    )
 
 
 #: Reference SQL (DuckDB) for ``player_values``.

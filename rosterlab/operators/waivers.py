@@ -53,7 +53,7 @@ def free_agent_pool(
         .select("fp_id", "value_2qb", "ecr_2qb", "ecr_pos")
     )
     return (
-        slotted.join(ids, slotted.player_id == ids.sleeper_id)
+        slotted.join(ids, F.col("player_id") == F.col("sleeper_id"))
         .join(values, F.col("fantasypros_id") == F.col("fp_id"))
         .select(*POOL_COLUMNS)
     )
@@ -167,7 +167,7 @@ def free_agent_upgrades(pool: DataFrame, rosters: DataFrame, depth: DataFrame) -
         F.col("pos").alias("fa_pos"), "player_id", "player_name", "value_2qb"
     )
     above = floors.join(
-        fa, (floors.pos == fa.fa_pos) & (fa.value_2qb > floors.floor_value)
+        fa, (F.col("pos") == F.col("fa_pos")) & (F.col("value_2qb") > F.col("floor_value"))
     )
     return above.join(_rostered(rosters), ["league_id", "player_id"], "left_anti").select(
         "league_id",

@@ -1,9 +1,10 @@
 """Report files: CSV and JSON-lines sinks that read back to the same rows.
 
 CSV needs care to round-trip exactly: blanks around a franchise name are
-kept (Spark's CSV writer trims them by default), NULL is written as an
-unquoted empty field and the empty string as ``""``, and the file is read
-back as text and bound to the declared schema by header name, not position.
+kept (Spark's CSV writer trims them by default), NULL is an unquoted empty
+field and the empty string ``""`` (the reader is told so), and the file is
+read back as text and bound to the declared schema by header name, not by
+position.
 """
 
 from __future__ import annotations
@@ -12,16 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+# Spark's writer puts NULL as an empty field and the empty string as "";
+# blanks around text are kept explicitly.
 _CSV_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "quoteAll": "false",
     "escapeQuotes": "true",
-    "nullValue": "",
-    "emptyValue": '""',
     "encoding": "UTF-8",
 }
+# On read, an unquoted empty field is NULL by itself; a NULL marker that never
+# occurs in text keeps a quoted "" as the empty string instead of NULL.
+_CSV_READ_OPTIONS = {**_CSV_OPTIONS, "nullValue": "\u0000"}
 
 
 def relabel(df: DataFrame, labels: dict[str, str]) -> DataFrame:
@@ -41,13 +44,13 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     another order still lands each column in the right place; the text is
     then cast to the declared type.
     """
-    header = spark.read.options(**_CSV_OPTIONS).csv(path).columns
+    header = spark.read.options(**_CSV_READ_OPTIONS).csv(path).columns
     missing = [f.name for f in schema.fields if f.name not in header]
     if missing:
         raise ValueError(f"CSV report {path} lacks column(s): {', '.join(missing)}")
     as_text = StructType([StructField(name, StringType(), True) for name in header])
     raw = (
-        spark.read.options(**_CSV_OPTIONS)
+        spark.read.options(**_CSV_READ_OPTIONS)
         .option("enforceSchema", "false")
         .schema(as_text)
         .csv(path)
