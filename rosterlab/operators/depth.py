@@ -5,14 +5,14 @@ and within its franchise, per position, and attaches the starter thresholds
 of the position. Starters are decided by value rank, not by a real lineup.
 
 Partitioning: every window here is keyed by ``league_id`` first, and a league
-is bounded in size (a few hundred roster rows), so the league-wide rank, the
-franchise rank and the strength ranges downstream share one shuffle by
-``(league_id, pos)``.
+is bounded in size (at most a few hundred roster rows), so the franchise
+count, the league-wide rank, the franchise rank and the strength reports
+downstream all share one shuffle by ``league_id``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlab.functions.columns import value_rank
@@ -31,13 +31,6 @@ def franchises(rosters: DataFrame) -> DataFrame:
     return teams.join(counts, "league_id")
 
 
-def franchise_counts(rosters: DataFrame) -> DataFrame:
-    """Number of distinct franchises per league (one row per league)."""
-    return rosters.groupBy("league_id").agg(
-        F.count_distinct("franchise_name").alias("n_franchises")
-    )
-
-
 DEPTH_COLUMNS_EXTRA = [
     "n_slots",
     "pos_starters_team",
@@ -58,19 +51,21 @@ def depth_chart(enriched: DataFrame, slots: DataFrame) -> DataFrame:
     (``enrich_rosters(keep_crosswalk_id=True)``), it breaks the last ties, so
     the league and franchise ranks number twin rows in the same order.
     """
-    counts = franchise_counts(enriched)
     slot_counts = slots.select("pos", "n_slots")
     unvalued_order = [F.col("roster_ord"), F.col("fp_id")]
     if "fantasypros_id" in enriched.columns:
         unvalued_order.append(F.col("fantasypros_id"))
+    league = Window.partitionBy("league_id")
     return (
         enriched.join(slot_counts, "pos", "left")
-        .join(counts, "league_id")
+        # The league-wide window comes first, so its shuffle by league also
+        # serves the position and franchise windows and the reports after.
+        .withColumn("n_franchises", F.size(F.collect_set("franchise_name").over(league)))
         .withColumns(
             {
                 "pos_starters_team": F.col("n_slots"),
                 "pos_starters_league": F.col("n_slots").cast("bigint")
-                * F.col("n_franchises"),
+                * F.col("n_franchises").cast("bigint"),
                 "league_pos_rank": value_rank(
                     "value_2qb", ["league_id", "pos"], unvalued_order
                 ),

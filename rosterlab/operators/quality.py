@@ -119,7 +119,7 @@ def approx_score_quantiles(roster_scores: DataFrame, accuracy: int = 10000) -> D
     """
     q = F.percentile_approx("projected_score", [0.25, 0.5, 0.75, 0.9], accuracy)
     return (
-        distinct_scores(roster_scores)
+        distinct_scores(roster_scores, ["pos", "projected_score"])
         .where(F.col("projected_score").isNotNull())
         .groupBy("pos")
         .agg(F.count(F.lit(1)).alias("n_scores"), q.alias("q"))

@@ -5,7 +5,7 @@ times over and hold a large share of the rows. No grouping here is keyed by
 league alone: every key carries the simulated season (``sim``) and most the
 week and franchise, so a heavily simulated league spreads over many
 partitions. Redelivered copies are dropped with a map-side pre-aggregation
-before the first shuffle.
+(a distinct over the key and the needed columns) before the first shuffle.
 """
 
 from __future__ import annotations
@@ -19,9 +19,17 @@ SCORE_KEY = ["league_id", "sim", "week", "player_id"]
 FRANCHISE_WEEK = ["league_id", "sim", "week", "franchise_id"]
 
 
-def distinct_scores(roster_scores: DataFrame) -> DataFrame:
-    """Weekly scores with redelivered copies of one player-week counted once."""
-    return roster_scores.dropDuplicates(SCORE_KEY)
+def distinct_scores(roster_scores: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Weekly scores with redelivered copies of one player-week counted once.
+
+    Copies share every column, so a distinct over the key and the wanted
+    ``columns`` (all columns when ``None``) keeps one row per key. It is a
+    hash aggregation that drops copies map-side, before any shuffle, and it
+    only reads the columns it keeps.
+    """
+    if columns is not None:
+        roster_scores = roster_scores.select(*dict.fromkeys([*SCORE_KEY, *columns]))
+    return roster_scores.distinct()
 
 
 def _points() -> F.Column:
@@ -38,7 +46,9 @@ def weekly_lineup_points(roster_scores: DataFrame, slots: DataFrame) -> DataFram
     Columns: league_id, sim, week, franchise_id, franchise_name, points_for,
     potential_points.
     """
-    scores = distinct_scores(roster_scores).repartition(*FRANCHISE_WEEK)
+    scores = distinct_scores(
+        roster_scores, ["franchise_id", "franchise_name", "pos", "projected_score", "is_starter"]
+    ).repartition(*FRANCHISE_WEEK)
     # The franchise-week partitioning above also serves the per-position
     # window and the weekly aggregation, so the copies-free rows shuffle once.
     by_position = Window.partitionBy(*FRANCHISE_WEEK, "pos").orderBy(_points().desc())
@@ -199,7 +209,7 @@ def player_season_totals(roster_scores: DataFrame) -> DataFrame:
         "week",
     )
     return (
-        distinct_scores(roster_scores)
+        distinct_scores(roster_scores, ["player_name", "pos", "franchise_name", "projected_score"])
         .groupBy("league_id", "sim", "player_id")
         .agg(sum_or_null("projected_score").alias("points"), first_week.alias("first"))
         .select(
@@ -237,7 +247,7 @@ def starter_points_by_position(roster_scores: DataFrame) -> DataFrame:
     """
     started = F.coalesce(F.col("is_starter"), F.lit(False))
     return (
-        distinct_scores(roster_scores)
+        distinct_scores(roster_scores, ["franchise_id", "pos", "projected_score", "is_starter"])
         .groupBy("league_id", "sim", "franchise_id", "pos")
         .agg(
             sum_or_zero(F.when(started, _points())).alias("started_points"),

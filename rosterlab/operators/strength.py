@@ -90,6 +90,33 @@ def franchise_value_ranking(depth: DataFrame) -> DataFrame:
     return totals.withColumn("value_rank", F.rank().over(by_value))
 
 
+def roster_age_profile(depth: DataFrame) -> DataFrame:
+    """How old each franchise's value is, per position.
+
+    Dynasty values age: a position held by old players loses value soon.
+    ``avg_age`` is the plain mean age of the franchise's players there;
+    ``value_age`` weights each player's age by his value (players with both
+    an age and a positive value), NULL when no such player exists.
+    Columns: league_id, franchise_name, pos, n_players, pos_value, avg_age,
+    value_age.
+    """
+    # Ages and values are summed as exact decimals, so the averages do not
+    # depend on the order in which partitions are combined.
+    age = F.col("age").cast("decimal(9,4)")
+    value = F.col("value_2qb").cast("decimal(18,4)")
+    weighted = age.isNotNull() & (value > 0)
+    return depth.groupBy("league_id", "franchise_name", "pos").agg(
+        F.count(F.lit(1)).alias("n_players"),
+        sum_or_zero("value_2qb").alias("pos_value"),
+        F.round(F.avg(age), 4).cast("double").alias("avg_age"),
+        F.round(
+            F.try_divide(F.sum(F.when(weighted, value * age)), F.sum(F.when(weighted, value))), 4
+        )
+        .cast("double")
+        .alias("value_age"),
+    )
+
+
 def approx_strength_percentiles(depth: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of starter value per position.
 
@@ -162,3 +189,21 @@ SELECT *, CAST(RANK() OVER (PARTITION BY league_id ORDER BY starter_value DESC)
 FROM t
 """
 )
+
+#: Reference SQL (DuckDB) for ``roster_age_profile``.
+ROSTER_AGE_PROFILE_SQL = (
+    "WITH "
+    + DEPTH_CTES_SQL
+    + """
+SELECT league_id, franchise_name, pos, COUNT(*) AS n_players,
+       COALESCE(SUM(value_2qb), 0.0) AS pos_value,
+       CAST(ROUND(AVG(CAST(age AS DECIMAL(9, 4))), 4) AS DOUBLE) AS avg_age,
+       CAST(ROUND(
+         SUM(CASE WHEN age IS NOT NULL AND value_2qb > 0
+                  THEN CAST(value_2qb AS DECIMAL(18, 4)) * CAST(age AS DECIMAL(9, 4)) END)
+         / NULLIF(SUM(CASE WHEN age IS NOT NULL AND value_2qb > 0
+                           THEN CAST(value_2qb AS DECIMAL(18, 4)) END), 0), 4) AS DOUBLE)
+         AS value_age
+FROM depth GROUP BY league_id, franchise_name, pos
+"""
+)

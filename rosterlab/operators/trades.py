@@ -101,6 +101,48 @@ def trade_target_counts(depth: DataFrame, skip_nulls: bool = True) -> DataFrame:
     )
 
 
+def mutual_trade_partners(depth: DataFrame, skip_nulls: bool = True) -> DataFrame:
+    """Pairs of franchises that each have trade targets on the other.
+
+    Built from ``trade_target_counts`` joined to itself with the roles
+    swapped, so only pairs that already have targets both ways are formed.
+    Each pair appears once, with ``franchise_a`` before ``franchise_b`` by
+    code points.
+    Columns: league_id, franchise_a, franchise_b, a_targets, a_target_value,
+    b_targets, b_target_value.
+    """
+    counts = trade_target_counts(depth, skip_nulls)
+    a = counts.select(
+        "league_id",
+        F.col("for_franchise").alias("franchise_a"),
+        F.col("franchise_name").alias("franchise_b"),
+        F.col("n_targets").alias("a_targets"),
+        F.col("target_value").alias("a_target_value"),
+    ).where(F.col("franchise_a") < F.col("franchise_b"))
+    b = counts.select(
+        F.col("league_id").alias("b_league_id"),
+        F.col("for_franchise").alias("b_for"),
+        F.col("franchise_name").alias("b_on"),
+        F.col("n_targets").alias("b_targets"),
+        F.col("target_value").alias("b_target_value"),
+    )
+    pairs = a.join(
+        b,
+        (F.col("league_id") == F.col("b_league_id"))
+        & (F.col("franchise_b") == F.col("b_for"))
+        & (F.col("franchise_a") == F.col("b_on")),
+    )
+    return pairs.select(
+        "league_id",
+        "franchise_a",
+        "franchise_b",
+        "a_targets",
+        "a_target_value",
+        "b_targets",
+        "b_target_value",
+    )
+
+
 def _by_value() -> list:
     """Most valuable first, unvalued last, then feed order."""
     return [
@@ -334,3 +376,23 @@ SELECT league_id, trade_id,
 FROM packages GROUP BY league_id, trade_id
 """
 )
+
+#: Reference SQL (DuckDB) for ``mutual_trade_partners``.
+MUTUAL_TRADE_PARTNERS_SQL = (
+    "WITH "
+    + DEPTH_CTES_SQL
+    + _WORST
+    + ", tt AS ("
+    + _TARGETS.format(worst="ws")
+    + """),
+tc AS (SELECT league_id, for_franchise, franchise_name, COUNT(*) AS n_targets,
+              COALESCE(SUM(value_2qb), 0.0) AS target_value
+       FROM tt GROUP BY league_id, for_franchise, franchise_name)
+SELECT a.league_id, a.for_franchise AS franchise_a, a.franchise_name AS franchise_b,
+       a.n_targets AS a_targets, a.target_value AS a_target_value,
+       b.n_targets AS b_targets, b.target_value AS b_target_value
+FROM tc a JOIN tc b ON a.league_id = b.league_id AND a.franchise_name = b.for_franchise
+                   AND a.for_franchise = b.franchise_name
+WHERE a.for_franchise < a.franchise_name
+"""
+)

@@ -10,9 +10,10 @@ in the value sheet, a number on the ranking pages)::
 
 Everything on the right of ``rosters`` is player-level: it is bounded by the
 number of players, not by the number of leagues. It is built once as a small
-lookup keyed by the platform id, and the roster side joins it once. Spark
-broadcasts the lookup when its size is under the broadcast threshold and
-falls back to a shuffle join otherwise.
+lookup keyed by the platform id, and the roster side joins it once. The
+lookup is broadcast after its row count is checked (``bounded_broadcast``),
+so the roster side is never shuffled by player id; a lookup over the bound
+falls back to a shuffle join.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlab.functions.columns import lenient_bigint, nan_to_null
+from rosterlab.functions.joins import bounded_broadcast
 from rosterlab.operators.rankings import ecr_lookup
 
 
@@ -71,14 +73,16 @@ def value_lookup(
     )
 
 
-def distinct_roster_rows(rosters: DataFrame) -> DataFrame:
-    """Roster rows with feed copies (same ``roster_ord``) counted once.
+def distinct_roster_rows(rosters: DataFrame, columns: list[str]) -> DataFrame:
+    """The given roster columns, with feed copies (same ``roster_ord``) once.
 
-    ``roster_ord`` never repeats across leagues, so the league id is part of
-    the key only to keep the grouping aligned with the league-level work that
-    follows. Copies are dropped map-side before the shuffle.
+    Copies are identical rows, and ``roster_ord`` tells apart rows that are
+    not copies, so a distinct over any column set that includes it drops
+    exactly the copies. The distinct is a hash aggregation that removes
+    copies map-side, before the shuffle, however many there are.
     """
-    return rosters.dropDuplicates(["league_id", "roster_ord"])
+    keep = list(dict.fromkeys(["league_id", "roster_ord", *columns]))
+    return rosters.select(*keep).distinct()
 
 
 ENRICHED_COLUMNS = [
@@ -97,6 +101,12 @@ ENRICHED_COLUMNS = [
 ]
 
 
+#: Enriched columns that come from the roster itself.
+ROSTER_SIDE_COLUMNS = [
+    c for c in ENRICHED_COLUMNS if c not in ("fp_id", "value_2qb", "pos_ecr", "dyn_pos_ecr")
+]
+
+
 def enrich_rosters(
     rosters: DataFrame,
     player_ids: DataFrame,
@@ -113,8 +123,8 @@ def enrich_rosters(
     ``fantasypros_id``, which tells such twin rows apart when they have no
     value row; ``roster_columns`` keeps further roster columns.
     """
-    roster = distinct_roster_rows(rosters)
-    lookup = value_lookup(player_ids, market_values, rankings)
+    roster = distinct_roster_rows(rosters, ROSTER_SIDE_COLUMNS + list(roster_columns))
+    lookup = bounded_broadcast(value_lookup(player_ids, market_values, rankings))
     extra = list(roster_columns) + (["fantasypros_id"] if keep_crosswalk_id else [])
     return roster.join(lookup, F.col("player_id") == F.col("sleeper_id"), "left").select(
         *ENRICHED_COLUMNS, *extra

@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rosterlab.functions.joins import bounded_broadcast
 from rosterlab.operators.depth import DEPTH_CTES_SQL, starters
 from rosterlab.operators.values import clean_crosswalk, clean_values
 
@@ -82,7 +83,7 @@ def free_agents(pool: DataFrame, rosters: DataFrame) -> DataFrame:
     ``(league_id, player_id)``.
     Columns: league_id, then the pool columns.
     """
-    per_league = _leagues(rosters).crossJoin(pool)
+    per_league = _leagues(rosters).crossJoin(bounded_broadcast(pool))
     return per_league.join(_rostered(rosters), ["league_id", "player_id"], "left_anti").select(
         "league_id", *POOL_COLUMNS
     )
@@ -110,7 +111,9 @@ def top_free_agents(pool: DataFrame, rosters: DataFrame, k: int = 10) -> DataFra
     Columns: league_id, list_rank, player_id, player_name, pos, age,
     value_2qb, ecr_2qb, ecr_pos.
     """
-    numbered = pool.withColumn("pool_rank", F.row_number().over(Window.orderBy(*_pool_order())))
+    numbered = bounded_broadcast(
+        pool.withColumn("pool_rank", F.row_number().over(Window.orderBy(*_pool_order())))
+    )
     rostered = _rostered(rosters)
     hidden = (
         rostered.join(numbered.select("player_id"), "player_id")
@@ -163,8 +166,8 @@ def free_agent_upgrades(pool: DataFrame, rosters: DataFrame, depth: DataFrame) -
         .groupBy("league_id", "franchise_name", "pos")
         .agg(F.min("value_2qb").alias("floor_value"))
     )
-    fa = pool.select(
-        F.col("pos").alias("fa_pos"), "player_id", "player_name", "value_2qb"
+    fa = bounded_broadcast(
+        pool.select(F.col("pos").alias("fa_pos"), "player_id", "player_name", "value_2qb")
     )
     above = floors.join(
         fa, (F.col("pos") == F.col("fa_pos")) & (F.col("value_2qb") > F.col("floor_value"))

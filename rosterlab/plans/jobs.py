@@ -312,3 +312,13 @@ def load_player_crosswalk(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_table(quality_ops.crosswalk_conflicts(player_ids), f"{out}/conflicts")
     clean = loader_ops.write_loaded(loader_ops.load_player_crosswalk(player_ids), out)
     return spark.read.parquet(clean)
+
+
+def roster_age_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plain and value-weighted age per franchise and position."""
+    return strength_ops.roster_age_profile(_depth(Snapshot(spark, tables_dir)))
+
+
+def mutual_trade_partners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Franchise pairs with trade targets on each other."""
+    return trade_ops.mutual_trade_partners(_depth(Snapshot(spark, tables_dir)))

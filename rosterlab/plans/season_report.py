@@ -1,7 +1,8 @@
 """The season report as one batch job over every league and simulated season.
 
-The job computes weekly lineup points once, stores them, and derives the
-standings and the positional MVPs from stored tables. With display labels on,
+The job drops redelivered score rows once and stores the distinct scores,
+computes weekly lineup points from them and stores those, and derives the
+standings and the positional MVPs from the stored tables. With display labels on,
 the standings file carries the reader-facing headers; values are unchanged.
 """
 
@@ -14,6 +15,16 @@ from rosterlab.plans.workspace import materialize, run_folder, write_table
 from rosterlab.sources.reports import relabel
 from rosterlab.sources.tables import Snapshot
 
+#: Score columns the season report uses.
+SCORE_COLUMNS = [
+    "franchise_id",
+    "franchise_name",
+    "player_name",
+    "pos",
+    "projected_score",
+    "is_starter",
+]
+
 #: Reader-facing headers of the standings file, by column.
 STANDINGS_LABELS = {
     "franchise_name": "Franchise Name",
@@ -29,10 +40,17 @@ def write_season_report(
 ) -> tuple[dict[str, str], DataFrame]:
     """Write weekly lineup points, standings and MVPs; return paths and standings."""
     snap = Snapshot(spark, tables_dir)
-    paths = {name: f"{out_dir}/{name}" for name in ["weekly", "standings", "mvps"]}
+    paths = {name: f"{out_dir}/{name}" for name in ["scores", "weekly", "standings", "mvps"]}
+    # Copies are dropped once; both the lineups and the season totals read
+    # the stored distinct scores.
+    scores = materialize(
+        spark,
+        season_ops.distinct_scores(snap.roster_scores(), SCORE_COLUMNS),
+        paths["scores"],
+    )
     weekly = materialize(
         spark,
-        season_ops.weekly_lineup_points(snap.roster_scores(), snap.slots()),
+        season_ops.weekly_lineup_points(scores, snap.slots()),
         paths["weekly"],
         cluster_by=["league_id", "sim"],
     )
@@ -41,7 +59,7 @@ def write_season_report(
     if display_labels:
         paths["standings_display"] = f"{out_dir}/standings_display"
         write_table(relabel(stored, STANDINGS_LABELS), paths["standings_display"])
-    totals = season_ops.player_season_totals(snap.roster_scores())
+    totals = season_ops.player_season_totals(scores)
     write_table(season_ops.positional_mvps(totals), paths["mvps"], cluster_by=["league_id", "sim"])
     return paths, stored
 

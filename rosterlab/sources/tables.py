@@ -13,6 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rosterlab import schemas
 
@@ -33,20 +34,69 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:
-    """Bind ``df`` to the declared schema of table ``name`` by column name."""
+    """Bind ``df`` to the declared schema of table ``name`` by column name.
+
+    Columns already of the declared type pass through; text columns (as CSV
+    gives them) are converted leniently, so a malformed number becomes NULL
+    instead of failing the job.
+    """
     declared = schemas.TABLES[name]
-    present = set(df.columns)
+    present = dict(df.dtypes)
     missing = [f.name for f in declared.fields if f.name not in present]
     if missing:
         raise MissingColumnsError(f"table {name} lacks column(s): {', '.join(missing)}")
     return df.select(
-        [F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields]
+        [
+            (F.col(f.name) if present[f.name] == f.dataType.simpleString()
+             else F.col(f.name).try_cast(f.dataType)).alias(f.name)
+            for f in declared.fields
+        ]
     )
 
 
+#: File schemas already inferred in this process, by path. Inferring reads
+#: file footers; a snapshot folder keeps its columns between reads.
+_FILE_SCHEMAS: dict[str, StructType] = {}
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Scan one snapshot table with its declared schema."""
-    return conform(spark.read.parquet(table_path(tables_dir, name)), name)
+    path = table_path(tables_dir, name)
+    known = _FILE_SCHEMAS.get(path)
+    if known is None:
+        raw = spark.read.parquet(path)
+        _FILE_SCHEMAS[path] = raw.schema
+    else:
+        raw = spark.read.schema(known).parquet(path)
+    return conform(raw, name)
+
+
+def read_csv_table(
+    spark: SparkSession, path: str, name: str, null_value: str = "NA"
+) -> DataFrame:
+    """Scan a CSV export (a value sheet, a crosswalk) as table ``name``.
+
+    Every field is read as text and bound by header name, since a CSV schema
+    would bind by position; ``null_value`` marks missing values.
+    """
+    raw = spark.read.options(header="true", nullValue=null_value, inferSchema="false").csv(path)
+    return conform(raw, name)
+
+
+def read_json_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Scan JSON lines (a ranking page dump, a roster feed) as table ``name``."""
+    return conform(spark.read.schema(schemas.TABLES[name]).json(path), name)
+
+
+#: Starter slots per position that the analyser uses unless given a slots
+#: table: two quarterbacks, three running backs, three wide receivers and two
+#: tight ends, with no flex slot.
+DEFAULT_SLOTS = [("QB", 2), ("RB", 3), ("WR", 3), ("TE", 2)]
+
+
+def default_slots(spark: SparkSession) -> DataFrame:
+    """The default slot table as a DataFrame (pos, n_slots)."""
+    return spark.createDataFrame(DEFAULT_SLOTS, schemas.SLOTS)
 
 
 class Snapshot:

@@ -31,6 +31,7 @@ CASES = {
     ),
     "weakest_positions": (jobs.weakest_positions, strength.WEAKEST_POSITIONS_SQL),
     "franchise_value_ranking": (jobs.franchise_value_ranking, strength.FRANCHISE_VALUE_RANKING_SQL),
+    "mutual_trade_partners": (jobs.mutual_trade_partners, trades.MUTUAL_TRADE_PARTNERS_SQL),
     "worst_starter": (jobs.worst_starter, trades.WORST_STARTER_SQL),
     "worst_starter_strict": (jobs.worst_starter_strict, trades.WORST_STARTER_STRICT_SQL),
     "trade_targets": (jobs.trade_targets, trades.TRADE_TARGETS_SQL),
@@ -84,3 +85,20 @@ def test_query_matches_sql(spark, name, scale):
     run, sql = CASES[name]
     tables = data_dir(scale)
     assert_same_rows(run(spark, tables), duckdb_rows(tables, sql))
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_age_profile_matches_sql_up_to_rounding(spark, scale):
+    """Averages are exact decimals rounded to 4 places; DuckDB divides in
+    double, so a quotient ending exactly in 5 may round the other way."""
+    tables = data_dir(scale)
+    key = ["league_id", "franchise_name", "pos"]
+    got = jobs.roster_age_profile(spark, tables).toPandas()
+    want = duckdb_rows(tables, strength.ROSTER_AGE_PROFILE_SQL)
+    exact = [c for c in got.columns if c not in ("avg_age", "value_age")]
+    assert_same_rows(spark.createDataFrame(got[exact]), want[exact])
+    both = got.merge(want, on=key, suffixes=("", "_sql"))
+    assert len(both) == len(got) == len(want)
+    for col in ("avg_age", "value_age"):
+        diff = (both[col] - both[f"{col}_sql"]).abs()
+        assert ((diff <= 1e-4) | (both[col].isna() & both[f"{col}_sql"].isna())).all(), col
