@@ -135,7 +135,9 @@ class ScoreTables:
         del batch_id  # batches are idempotent by key, so the id is not needed
         rows = batch.select(*schemas.ROSTER_SCORES.fieldNames())
         stored_keys = self.read("scores").select(*season_ops.SCORE_KEY)
-        fresh = season_ops.distinct_scores(rows).join(
+        # Stored rows keep their values exactly as delivered (a distinct over
+        # value columns would turn -0.0 into 0.0), so copies are dropped by key.
+        fresh = rows.dropDuplicates(season_ops.SCORE_KEY).join(
             stored_keys, season_ops.SCORE_KEY, "left_anti"
         )
         fresh.write.mode("append").partitionBy(*SEASON_KEY).parquet(self.paths["scores"])

@@ -31,7 +31,9 @@ def test_batches_in_any_split_and_replays_give_the_batch_report(spark):
     tables.apply_batch(late, 1)  # the same batch replayed after a stop
     weekly = season_ops.weekly_lineup_points(scores, snap.slots())
     summary = season_ops.season_summary(weekly, snap.matchups())
-    assert_same_rows(tables.read("scores"), season_ops.distinct_scores(scores).toPandas())
+    assert_same_rows(
+        tables.read("scores"), scores.dropDuplicates(season_ops.SCORE_KEY).toPandas()
+    )
     assert_same_rows(tables.read("weekly"), weekly.toPandas())
     assert_same_rows(tables.read("standings"), season_ops.standings(summary).toPandas())
     assert_same_rows(
