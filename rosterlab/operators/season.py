@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rosterlab.functions.columns import sum_or_null, sum_or_zero
 
 SCORE_KEY = ["league_id", "sim", "week", "player_id"]
+SEASON_KEY = ["league_id", "sim"]
 FRANCHISE_WEEK = ["league_id", "sim", "week", "franchise_id"]
 
 
@@ -48,9 +49,12 @@ def weekly_lineup_points(roster_scores: DataFrame, slots: DataFrame) -> DataFram
     """
     scores = distinct_scores(
         roster_scores, ["franchise_id", "franchise_name", "pos", "projected_score", "is_starter"]
-    ).repartition(*FRANCHISE_WEEK)
-    # The franchise-week partitioning above also serves the per-position
-    # window and the weekly aggregation, so the copies-free rows shuffle once.
+    ).repartition(*SEASON_KEY)
+    # Partitioning by (league, sim) serves the per-position window, the weekly
+    # totals and every season step after them (game sides, season totals,
+    # standings), so the copy-free rows shuffle once. One simulated season
+    # of one league is bounded in size, and a heavily simulated league
+    # spreads over its many sims.
     by_position = Window.partitionBy(*FRANCHISE_WEEK, "pos").orderBy(_points().desc())
     ranked = scores.join(slots.select("pos", "n_slots"), "pos", "left").withColumn(
         "slot_rank", F.row_number().over(by_position)
@@ -73,29 +77,42 @@ def _missed_pct(points_for: F.Column, potential: F.Column) -> F.Column:
 def _game_sides(weekly: DataFrame, matchups: DataFrame) -> DataFrame:
     """Every scheduled game side with own and opponent lineup points.
 
-    A side without score rows has 0 points.
+    A side without score rows has 0 points. Schedule rows and weekly points
+    meet in one window per league, sim and week, which holds a map from
+    franchise to its points for that week (one entry per franchise of the
+    league), so both the side's own and its opponent's points are looked up
+    without a join. Both inputs are partitioned by (league, sim), the same
+    key as the weekly points, so this adds no shuffle of the points.
     """
-    own = weekly.select(
+    games = matchups.select(
+        *FRANCHISE_WEEK, "franchise_name", "opponent_id", "opponent_name"
+    ).repartition(*SEASON_KEY)
+    points = weekly.select(
         *FRANCHISE_WEEK,
-        F.col("points_for").alias("own_points"),
-        F.col("potential_points").alias("own_potential"),
+        F.struct(
+            F.col("points_for").alias("points"), F.col("potential_points").alias("potential")
+        ).alias("scored"),
     )
-    opp = weekly.select(
-        "league_id",
-        "sim",
-        "week",
-        F.col("franchise_id").alias("opponent_id"),
-        F.col("points_for").alias("opponent_points"),
+    both = games.unionByName(points, allowMissingColumns=True)
+    week = Window.partitionBy("league_id", "sim", "week")
+    by_franchise = F.map_from_entries(
+        F.collect_list(
+            F.when(F.col("scored").isNotNull(), F.struct(F.col("franchise_id"), F.col("scored")))
+        ).over(week)
     )
+    own = F.try_element_at(F.col("by_franchise"), F.col("franchise_id"))
+    opp = F.try_element_at(F.col("by_franchise"), F.col("opponent_id"))
     return (
-        matchups.join(own, FRANCHISE_WEEK, "left")
-        .join(opp, ["league_id", "sim", "week", "opponent_id"], "left")
-        .withColumns(
-            {
-                "own_points": F.coalesce("own_points", F.lit(0.0)),
-                "own_potential": F.coalesce("own_potential", F.lit(0.0)),
-                "opponent_points": F.coalesce("opponent_points", F.lit(0.0)),
-            }
+        both.withColumn("by_franchise", by_franchise)
+        .where(F.col("scored").isNull())
+        .select(
+            *FRANCHISE_WEEK,
+            "franchise_name",
+            "opponent_id",
+            "opponent_name",
+            F.coalesce(own["points"], F.lit(0.0)).alias("own_points"),
+            F.coalesce(own["potential"], F.lit(0.0)).alias("own_potential"),
+            F.coalesce(opp["points"], F.lit(0.0)).alias("opponent_points"),
         )
     )
 
