@@ -165,6 +165,10 @@ depth AS (
 #: Reference SQL (DuckDB) for ``depth_chart``.
 DEPTH_CHART_SQL = "WITH " + DEPTH_CTES_SQL + "SELECT * FROM depth"
 #: Reference SQL (DuckDB) for ``starters``.
-STARTERS_SQL = "WITH " + DEPTH_CTES_SQL + "SELECT * FROM depth WHERE roster_pos_rank <= pos_starters_team"
+STARTERS_SQL = (
+    "WITH " + DEPTH_CTES_SQL + "SELECT * FROM depth WHERE roster_pos_rank <= pos_starters_team"
+)
 #: Reference SQL (DuckDB) for ``bench_players``.
-BENCH_PLAYERS_SQL = "WITH " + DEPTH_CTES_SQL + "SELECT * FROM depth WHERE roster_pos_rank > pos_starters_team"
+BENCH_PLAYERS_SQL = (
+    "WITH " + DEPTH_CTES_SQL + "SELECT * FROM depth WHERE roster_pos_rank > pos_starters_team"
+)

@@ -114,7 +114,9 @@ def write_analyser_reports(
         snap.players(), snap.player_ids(), snap.market_values(), snap.slots()
     )
     write_table(
-        waiver_ops.top_free_agents(pool, rosters), paths["top_free_agents"], cluster_by=["league_id"]
+        waiver_ops.top_free_agents(pool, rosters),
+        paths["top_free_agents"],
+        cluster_by=["league_id"],
     )
     if options.with_draft_picks:
         write_table(
