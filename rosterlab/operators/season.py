@@ -38,18 +38,27 @@ def _points() -> F.Column:
     return F.coalesce(F.col("projected_score"), F.lit(0.0))
 
 
-def weekly_lineup_points(roster_scores: DataFrame, slots: DataFrame) -> DataFrame:
+def _scores(roster_scores: DataFrame, columns: list[str], deduplicated: bool) -> DataFrame:
+    if deduplicated:
+        return roster_scores.select(*dict.fromkeys([*SCORE_KEY, *columns]))
+    return distinct_scores(roster_scores, columns)
+
+
+def weekly_lineup_points(
+    roster_scores: DataFrame, slots: DataFrame, deduplicated: bool = False
+) -> DataFrame:
     """Points of each franchise's chosen starters and of its best lineup, per week.
 
     ``points_for`` sums the players flagged as starters; ``potential_points``
     sums the ``n_slots`` best scores at each slotted position. Unslotted
-    positions count in neither, and there is no flex slot.
+    positions count in neither, and there is no flex slot. Pass
+    ``deduplicated=True`` for scores already free of copies (a stored
+    ``distinct_scores`` result) to skip removing them again.
     Columns: league_id, sim, week, franchise_id, franchise_name, points_for,
     potential_points.
     """
-    scores = distinct_scores(
-        roster_scores, ["franchise_id", "franchise_name", "pos", "projected_score", "is_starter"]
-    ).repartition(*SEASON_KEY)
+    columns = ["franchise_id", "franchise_name", "pos", "projected_score", "is_starter"]
+    scores = _scores(roster_scores, columns, deduplicated).repartition(*SEASON_KEY)
     # Partitioning by (league, sim) serves the per-position window, the weekly
     # totals and every season step after them (game sides, season totals,
     # standings), so the copy-free rows shuffle once. One simulated season
@@ -210,11 +219,12 @@ def sim_season_outlook(standing: DataFrame) -> DataFrame:
     )
 
 
-def player_season_totals(roster_scores: DataFrame) -> DataFrame:
+def player_season_totals(roster_scores: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Season points of every rostered player, benched weeks included.
 
     ``points`` is NULL if any week's score is NULL. Name, position and
     franchise (``team``) come from the player's earliest week.
+    ``deduplicated`` as in ``weekly_lineup_points``.
     Columns: league_id, sim, player_id, player, points, pos, team.
     """
     first_week = F.min_by(
@@ -226,7 +236,9 @@ def player_season_totals(roster_scores: DataFrame) -> DataFrame:
         "week",
     )
     return (
-        distinct_scores(roster_scores, ["player_name", "pos", "franchise_name", "projected_score"])
+        _scores(
+            roster_scores, ["player_name", "pos", "franchise_name", "projected_score"], deduplicated
+        )
         .groupBy("league_id", "sim", "player_id")
         .agg(sum_or_null("projected_score").alias("points"), first_week.alias("first"))
         .select(

@@ -50,7 +50,7 @@ def write_season_report(
     )
     weekly = materialize(
         spark,
-        season_ops.weekly_lineup_points(scores, snap.slots()),
+        season_ops.weekly_lineup_points(scores, snap.slots(), deduplicated=True),
         paths["weekly"],
         cluster_by=["league_id", "sim"],
     )
@@ -59,7 +59,7 @@ def write_season_report(
     if display_labels:
         paths["standings_display"] = f"{out_dir}/standings_display"
         write_table(relabel(stored, STANDINGS_LABELS), paths["standings_display"])
-    totals = season_ops.player_season_totals(scores)
+    totals = season_ops.player_season_totals(scores, deduplicated=True)
     write_table(season_ops.positional_mvps(totals), paths["mvps"], cluster_by=["league_id", "sim"])
     return paths, stored
 

@@ -147,7 +147,7 @@ class ScoreTables:
     def refresh(self, seasons: DataFrame) -> None:
         """Recompute the live tables for the given (league_id, sim) pairs."""
         scores = self.read("scores").join(seasons, SEASON_KEY, "left_semi")
-        weekly = season_ops.weekly_lineup_points(scores, self.slots)
+        weekly = season_ops.weekly_lineup_points(scores, self.slots, deduplicated=True)
         if "weekly" in self.outputs:
             self._replace("weekly", weekly.select(*STORED_SCHEMAS["weekly"].fieldNames()))
             weekly = self.read("weekly").join(seasons, SEASON_KEY, "left_semi")
@@ -159,7 +159,7 @@ class ScoreTables:
                 summary = season_ops.season_summary(weekly, games)
                 self._replace("standings", season_ops.standings(summary))
         if "mvps" in self.outputs:
-            totals = season_ops.player_season_totals(scores)
+            totals = season_ops.player_season_totals(scores, deduplicated=True)
             self._replace("mvps", season_ops.positional_mvps(totals))
 
 
