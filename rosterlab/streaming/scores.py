@@ -22,7 +22,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
     IntegerType,
@@ -38,6 +39,10 @@ from rosterlab.operators import season as season_ops
 SEASON_KEY = ["league_id", "sim"]
 TABLE_NAMES = ("weekly", "results", "standings", "mvps")
 
+#: A batch touching at most this many leagues (and sims) reads only their
+#: folders back; a larger batch touches most of the table and reads it all.
+MAX_PRUNED_KEYS = 5000
+
 
 def _schema(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(n, t, True) for n, t in fields])
@@ -122,6 +127,13 @@ class ScoreTables:
         schema = STORED_SCHEMAS[name]
         return self.spark.read.schema(schema).parquet(self.paths[name]).select(*schema.fieldNames())
 
+    def read_seasons(self, name: str, seasons: DataFrame, prune: Column | None) -> DataFrame:
+        """The rows of a stored table that belong to the given (league, sim) pairs."""
+        table = self.read(name)
+        if prune is not None:
+            table = table.where(prune)
+        return table.join(seasons, SEASON_KEY, "left_semi")
+
     def _replace(self, name: str, rows: DataFrame) -> None:
         (
             rows.write.mode("overwrite")
@@ -131,28 +143,42 @@ class ScoreTables:
         )
 
     def apply_batch(self, batch: DataFrame, batch_id: int | None = None) -> None:
-        """Store one batch of score rows and refresh the seasons it touched."""
-        del batch_id  # batches are idempotent by key, so the id is not needed
-        rows = batch.select(*schemas.ROSTER_SCORES.fieldNames())
-        stored_keys = self.read("scores").select(*season_ops.SCORE_KEY)
-        # Stored rows keep their values exactly as delivered (a distinct over
-        # value columns would turn -0.0 into 0.0), so copies are dropped by key.
-        fresh = rows.dropDuplicates(season_ops.SCORE_KEY).join(
-            stored_keys, season_ops.SCORE_KEY, "left_anti"
-        )
-        fresh.write.mode("append").partitionBy(*SEASON_KEY).parquet(self.paths["scores"])
-        if self.outputs:
-            self.refresh(rows.select(*SEASON_KEY).distinct())
+        """Store one batch of score rows and refresh the seasons it touched.
 
-    def refresh(self, seasons: DataFrame) -> None:
+        Only the (league, sim) folders the batch touches are read back, so a
+        batch costs the size of its seasons, not of everything stored.
+        """
+        del batch_id  # batches are idempotent by key, so the id is not needed
+        rows = batch.select(*schemas.ROSTER_SCORES.fieldNames()).persist()
+        try:
+            seasons = rows.select(*SEASON_KEY).distinct()
+            prune = _folder_filter(seasons)
+            stored_keys = self.read_seasons("scores", seasons, prune).select(
+                *season_ops.SCORE_KEY
+            )
+            # Stored rows keep their values exactly as delivered (a distinct over
+            # value columns would turn -0.0 into 0.0), so copies are dropped by key.
+            fresh = rows.dropDuplicates(season_ops.SCORE_KEY).join(
+                stored_keys, season_ops.SCORE_KEY, "left_anti"
+            )
+            fresh.write.mode("append").partitionBy(*SEASON_KEY).parquet(self.paths["scores"])
+            if self.outputs:
+                self.refresh(seasons, prune)
+        finally:
+            rows.unpersist()
+
+    def refresh(self, seasons: DataFrame, prune: Column | None = None) -> None:
         """Recompute the live tables for the given (league_id, sim) pairs."""
-        scores = self.read("scores").join(seasons, SEASON_KEY, "left_semi")
+        scores = self.read_seasons("scores", seasons, prune)
         weekly = season_ops.weekly_lineup_points(scores, self.slots, deduplicated=True)
         if "weekly" in self.outputs:
             self._replace("weekly", weekly.select(*STORED_SCHEMAS["weekly"].fieldNames()))
-            weekly = self.read("weekly").join(seasons, SEASON_KEY, "left_semi")
+            weekly = self.read_seasons("weekly", seasons, prune)
         if self.matchups is not None:
-            games = self.matchups.join(seasons, SEASON_KEY, "left_semi")
+            games = self.matchups
+            if prune is not None:
+                games = games.where(prune)
+            games = games.join(seasons, SEASON_KEY, "left_semi")
             if "results" in self.outputs:
                 self._replace("results", season_ops.weekly_matchup_results(weekly, games))
             if "standings" in self.outputs:
@@ -163,6 +189,24 @@ class ScoreTables:
             self._replace("mvps", season_ops.positional_mvps(totals))
 
 
+def _folder_filter(seasons: DataFrame) -> Column | None:
+    """A filter on the folder columns covering the given (league, sim) pairs.
+
+    ``league_id IN (...) AND sim IN (...)`` is a superset of the pairs that
+    Spark prunes folders with before reading; the exact pairs are then kept
+    by a semi join. At most ``MAX_PRUNED_KEYS`` leagues and sims are fetched
+    to build it; beyond that the batch reads every folder.
+    """
+    def values(name: str) -> list:
+        column = seasons.select(name).distinct().limit(MAX_PRUNED_KEYS + 1)
+        return [row[0] for row in column.collect()]
+
+    leagues, sims = values("league_id"), values("sim")
+    if not leagues or len(leagues) > MAX_PRUNED_KEYS or len(sims) > MAX_PRUNED_KEYS:
+        return None
+    return F.col("league_id").isin(leagues) & F.col("sim").isin(sims)
+
+
 def score_stream(
     spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
