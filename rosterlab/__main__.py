@@ -70,7 +70,7 @@ def main(argv: list[str] | None = None) -> None:
         if args.format == "csv":
             write_csv(result, args.out)
         else:
-            result.write.mode("overwrite").parquet(args.out)
+            result.write.parquet(args.out)
 
 
 if __name__ == "__main__":

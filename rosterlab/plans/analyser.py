@@ -74,10 +74,13 @@ def write_analyser_reports(
     season: int = DEFAULT_SEASON,
     league_ids: list[str] | None = None,
     options: AnalyserOptions = STANDARD,
+    mode: str = "errorifexists",
 ) -> dict[str, str]:
     """Run the analyser and write its reports under ``out_dir``.
 
-    Returns the path of each written report.
+    Reports that already exist there are an error unless ``mode`` is
+    ``"overwrite"``, which replaces them (a rerun on the same inputs writes
+    identical reports). Returns the path of each written report.
     """
     snap = Snapshot(spark, tables_dir, season)
     paths = {name: f"{out_dir}/{name}" for name in _report_names(options)}
@@ -86,28 +89,38 @@ def write_analyser_reports(
         "season", F.lit(season).cast("int")
     )
     stored = materialize(
-        spark, ranked, paths["depth_chart"], partition_by=["season"], cluster_by=["league_id"]
+        spark,
+        ranked,
+        paths["depth_chart"],
+        partition_by=["season"],
+        cluster_by=["league_id"],
+        mode=mode,
     ).drop("season")
 
     write_table(
-        strength_ops.positional_strength(stored), paths["strength"], cluster_by=["league_id"]
+        strength_ops.positional_strength(stored),
+        paths["strength"],
+        cluster_by=["league_id"],
+        mode=mode,
     )
     write_table(
         strength_ops.positional_strength(stored, starters_only=True),
         paths["strength_starters"],
         cluster_by=["league_id"],
+        mode=mode,
     )
     write_table(
         trade_ops.trade_targets(stored, skip_nulls=not options.strict_targets),
         paths["trade_targets"],
         cluster_by=["league_id"],
+        mode=mode,
     )
     away = (
         trade_ops.trade_away_consensus(stored)
         if options.consensus_trade_away
         else trade_ops.trade_away_bench(stored)
     )
-    write_table(away, paths["trade_away"], cluster_by=["league_id"])
+    write_table(away, paths["trade_away"], cluster_by=["league_id"], mode=mode)
 
     rosters = scope_leagues(snap.rosters(), league_ids)
     pool = waiver_ops.free_agent_pool(
@@ -117,12 +130,14 @@ def write_analyser_reports(
         waiver_ops.top_free_agents(pool, rosters),
         paths["top_free_agents"],
         cluster_by=["league_id"],
+        mode=mode,
     )
     if options.with_draft_picks:
         write_table(
             pick_ops.league_draft_picks(snap.draft_picks(), league_ids),
             paths["draft_picks"],
             cluster_by=["league_id"],
+            mode=mode,
         )
     return paths
 

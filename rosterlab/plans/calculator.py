@@ -18,9 +18,16 @@ from rosterlab.sources.tables import DEFAULT_SEASON, Snapshot
 
 
 def write_trade_calculator(
-    spark: SparkSession, tables_dir: str, out_dir: str, season: int = DEFAULT_SEASON
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str,
+    season: int = DEFAULT_SEASON,
+    mode: str = "errorifexists",
 ) -> dict[str, str]:
-    """Write team asset lists and package values under ``out_dir``."""
+    """Write team asset lists and package values under ``out_dir``.
+
+    Existing outputs there are an error unless ``mode`` is ``"overwrite"``.
+    """
     snap = Snapshot(spark, tables_dir, season)
     paths = {name: f"{out_dir}/{name}" for name in ["rosters", "team_assets", "package_values"]}
     sides = snap.trade_sides()
@@ -29,12 +36,15 @@ def write_trade_calculator(
     enriched = value_ops.enrich_rosters(
         rosters, snap.player_ids(), snap.market_values(), snap.rankings()
     )
-    stored = materialize(spark, enriched, paths["rosters"], cluster_by=["league_id"])
-    write_table(trade_ops.team_assets(stored), paths["team_assets"], cluster_by=["league_id"])
+    stored = materialize(spark, enriched, paths["rosters"], cluster_by=["league_id"], mode=mode)
+    write_table(
+        trade_ops.team_assets(stored), paths["team_assets"], cluster_by=["league_id"], mode=mode
+    )
     write_table(
         trade_ops.trade_package_value(sides, snap.trade_items(), stored),
         paths["package_values"],
         cluster_by=["league_id", "trade_id"],
+        mode=mode,
     )
     return paths
 

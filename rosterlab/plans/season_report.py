@@ -36,9 +36,17 @@ STANDINGS_LABELS = {
 
 
 def write_season_report(
-    spark: SparkSession, tables_dir: str, out_dir: str, display_labels: bool = False
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str,
+    display_labels: bool = False,
+    mode: str = "errorifexists",
 ) -> tuple[dict[str, str], DataFrame]:
-    """Write weekly lineup points, standings and MVPs; return paths and standings."""
+    """Write weekly lineup points, standings and MVPs; return paths and standings.
+
+    Existing outputs under ``out_dir`` are an error unless ``mode`` is
+    ``"overwrite"``.
+    """
     snap = Snapshot(spark, tables_dir)
     paths = {name: f"{out_dir}/{name}" for name in ["scores", "weekly", "standings", "mvps"]}
     # Copies are dropped once; both the lineups and the season totals read
@@ -47,20 +55,29 @@ def write_season_report(
         spark,
         season_ops.distinct_scores(snap.roster_scores(), SCORE_COLUMNS),
         paths["scores"],
+        mode=mode,
     )
     weekly = materialize(
         spark,
         season_ops.weekly_lineup_points(scores, snap.slots(), deduplicated=True),
         paths["weekly"],
         cluster_by=["league_id", "sim"],
+        mode=mode,
     )
     standing = season_ops.standings(season_ops.season_summary(weekly, snap.matchups()))
-    stored = materialize(spark, standing, paths["standings"], cluster_by=["league_id", "sim"])
+    stored = materialize(
+        spark, standing, paths["standings"], cluster_by=["league_id", "sim"], mode=mode
+    )
     if display_labels:
         paths["standings_display"] = f"{out_dir}/standings_display"
-        write_table(relabel(stored, STANDINGS_LABELS), paths["standings_display"])
+        write_table(relabel(stored, STANDINGS_LABELS), paths["standings_display"], mode=mode)
     totals = season_ops.player_season_totals(scores, deduplicated=True)
-    write_table(season_ops.positional_mvps(totals), paths["mvps"], cluster_by=["league_id", "sim"])
+    write_table(
+        season_ops.positional_mvps(totals),
+        paths["mvps"],
+        cluster_by=["league_id", "sim"],
+        mode=mode,
+    )
     return paths, stored
 
 

@@ -3,7 +3,8 @@
 Both tables are Parquet folders split by season and league. A snapshot
 replaces whole league folders with Spark's dynamic partition overwrite, so
 leagues that are not in the snapshot are left untouched and applying the
-same snapshot again rewrites identical rows.
+same snapshot again rewrites identical rows. Replacing those league folders
+is what the caller asks for; nothing else in the table folder is removed.
 """
 
 from __future__ import annotations
@@ -19,8 +20,10 @@ TABLE_PARTITIONS = ["season", "league_id"]
 
 
 def create_table(spark: SparkSession, path: str, schema) -> None:
-    """Create an empty table folder with the given schema."""
-    write_table(spark.createDataFrame([], schema), path, partition_by=TABLE_PARTITIONS)
+    """Create an empty table folder with the given schema, unless it exists."""
+    write_table(
+        spark.createDataFrame([], schema), path, partition_by=TABLE_PARTITIONS, mode="ignore"
+    )
 
 
 def read_current(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -53,8 +56,9 @@ def apply_draft_pick_batch(
 
     The merged rows of each league in the batch (its stored picks that the
     batch does not mention, plus the batch's picks) are first written to
-    ``staging`` and then replace those leagues' folders, so the table is
-    never read and overwritten by the same job.
+    ``staging`` (a folder that must not exist yet, one per batch) and then
+    replace those leagues' folders, so the table is never read and
+    overwritten by the same job.
     """
     picks = batch.dropDuplicates(PICK_KEY)
     stored = read_current(spark, path, schemas.DRAFT_PICKS)

@@ -37,7 +37,7 @@ def write_table(
     path: str,
     partition_by: list[str] | None = None,
     cluster_by: list[str] | None = None,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
 ) -> None:
     """Write ``df`` as Parquet, optionally in folders and clustered by keys.
 

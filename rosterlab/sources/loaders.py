@@ -97,7 +97,10 @@ def load_player_crosswalk(player_ids: DataFrame) -> Loaded:
 
 
 def write_loaded(
-    loaded: Loaded, out_dir: str, partition_by: list[str] | None = None, mode: str = "overwrite"
+    loaded: Loaded,
+    out_dir: str,
+    partition_by: list[str] | None = None,
+    mode: str = "errorifexists",
 ) -> str:
     """Write the clean table to ``<out_dir>/clean`` and the rest to ``quarantine``."""
     writer = loaded.clean.write.mode(mode)

@@ -32,7 +32,7 @@ def relabel(df: DataFrame, labels: dict[str, str]) -> DataFrame:
     return df.select([F.col(c).alias(labels.get(c, c)) for c in df.columns])
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``df`` as CSV files with a header row."""
     df.write.mode(mode).options(**_CSV_OPTIONS).csv(path)
 
@@ -58,7 +58,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return raw.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``df`` as JSON lines, one object per row, NULL fields kept."""
     df.write.mode(mode).option("ignoreNullFields", "false").json(path)
 

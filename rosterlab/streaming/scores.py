@@ -117,10 +117,10 @@ class ScoreTables:
             raise ValueError("game results and standings need the matchups table")
 
     def create(self) -> None:
-        """Create the empty tables (once, before the first batch)."""
+        """Create the empty tables; tables that already exist are left as they are."""
         for name, path in self.paths.items():
             empty = self.spark.createDataFrame([], STORED_SCHEMAS[name])
-            empty.write.mode("overwrite").partitionBy(*SEASON_KEY).parquet(path)
+            empty.write.mode("ignore").partitionBy(*SEASON_KEY).parquet(path)
 
     def read(self, name: str) -> DataFrame:
         """A stored table with its declared column order and types."""
