@@ -142,7 +142,7 @@ FROM mv LEFT JOIN pi ON mv.fp_id = pi.fantasypros_id
 """
 
 #: Reference SQL (DuckDB) CTEs building ``enriched``: the season's roster rows
-#: with value and ranks. Other reference queries start from this text.
+#: with value and ranks. The other queries' reference SQL starts from this text.
 ENRICHED_CTES_SQL = """
 r AS (SELECT DISTINCT ON (league_id, roster_ord) * FROM rosters WHERE season = 2021),
 pi AS (SELECT DISTINCT * FROM player_ids),
