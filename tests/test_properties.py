@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rosterlab.operators import depth as depth_ops
 from rosterlab.operators import quality as quality_ops
+from rosterlab.operators import season as season_ops
 from rosterlab.operators import strength as strength_ops
 from rosterlab.operators import trades as trade_ops
 from rosterlab.operators import waivers as waiver_ops
@@ -168,3 +169,26 @@ def test_rows_helper_treats_nan_and_null_alike():
 
     df = pd.DataFrame({"a": [None, float("nan")]})
     assert rows_of(df, ["a"]) == [((0, ""),), ((0, ""),)]
+
+
+def test_heavy_copies_count_once(spark):
+    """One row repeated until copies are about a third of the input."""
+    snap = Snapshot(spark, data_dir("sf0.001"))
+    scores = snap.roster_scores()
+    n = scores.count()
+    one = scores.where(F.col("projected_score").isNotNull()).limit(1)
+    copies = one.withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(n // 2)))).drop("k")
+    heavy = scores.unionByName(copies).repartition(5)
+    base = season_ops.weekly_lineup_points(scores, snap.slots())
+    assert_same_rows(season_ops.weekly_lineup_points(heavy, snap.slots()), base.toPandas())
+    totals = season_ops.player_season_totals(scores)
+    assert_same_rows(season_ops.player_season_totals(heavy), totals.toPandas())
+
+    rosters = snap.rosters()
+    row = rosters.limit(1)
+    repeat = F.explode(F.sequence(F.lit(1), F.lit(rosters.count() // 2)))
+    heavy_rosters = rosters.unionByName(row.withColumn("k", repeat).drop("k"))
+    assert_same_rows(
+        strength_ops.positional_strength(_depth(snap, heavy_rosters)),
+        strength_ops.positional_strength(_depth(snap)).toPandas(),
+    )
