@@ -71,11 +71,9 @@ def rookie_round_values(market_values: DataFrame, league_sizes: DataFrame) -> Da
     """
     values = clean_values(market_values).where(F.col("value_2qb").isNotNull())
     latest = values.agg(F.max("draft_year").alias("draft_year"))
+    by_value = Window.partitionBy("draft_year").orderBy(F.desc("value_2qb"), F.asc("fp_id"))
     rookies = values.join(latest, "draft_year").select(
-        F.row_number()
-        .over(Window.orderBy(F.desc("value_2qb"), F.asc("fp_id")))
-        .alias("rookie_rank"),
-        "value_2qb",
+        F.row_number().over(by_value).alias("rookie_rank"), "value_2qb"
     )
     slots = league_sizes.select(
         "n_franchises",

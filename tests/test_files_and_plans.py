@@ -79,3 +79,23 @@ def test_season_plans_have_no_python(spark):
 def test_snapshot_scopes_the_season(spark):
     snap = Snapshot(spark, data_dir("sf0.001"), season=1999)
     assert snap.rosters().count() == 0
+
+
+def test_no_product_joins_outside_the_full_free_agent_list(spark):
+    tables = data_dir("sf0.001")
+    for name in ["positional_strength", "trade_targets", "top_free_agents",
+                 "free_agent_upgrades", "trade_package_value", "standings",
+                 "draft_pick_values", "player_ownership"]:
+        df = getattr(jobs, name)(spark, tables)
+        df.collect()
+        plan = _plan(df)
+        assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan, name
+
+
+def test_player_lookup_is_broadcast_not_shuffled_with_rosters(spark):
+    df = jobs.depth_chart(spark, data_dir("sf0.001"))
+    df.collect()
+    plan = _plan(df)
+    # The roster rows meet the player-level lookup in a broadcast join.
+    assert "BroadcastHashJoin [player_id" in plan
+    assert "SortMergeJoin [player_id" not in plan
