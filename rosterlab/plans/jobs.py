@@ -1,9 +1,12 @@
 """Ready-to-run jobs: each takes a Spark session and a tables directory.
 
 Every function here reads the snapshot tables it needs from ``tables_dir``
-with declared schemas and returns the query result as a lazy DataFrame; the
-caller's action runs it. These are the entry points a scheduler or notebook
-calls; the operators they compose live in :mod:`rosterlab.operators`.
+with declared schemas and returns the query result as a DataFrame; the
+caller's action runs it. Building it may run one small job (the row count
+that lets a player-level lookup be broadcast), and the loader jobs store
+their cleaned tables before returning them. These are the entry points a
+scheduler or notebook calls; the operators they compose live in
+:mod:`rosterlab.operators`.
 """
 
 from __future__ import annotations
