@@ -18,7 +18,7 @@ falls back to a shuffle join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlab.functions.columns import lenient_bigint, nan_to_null
@@ -36,22 +36,36 @@ def clean_crosswalk(player_ids: DataFrame) -> DataFrame:
     return player_ids.distinct()
 
 
-def player_values(market_values: DataFrame, player_ids: DataFrame) -> DataFrame:
+def _same_id(left: str, right: str, na_matches: bool) -> Column:
+    """Id equality; with ``na_matches`` a NULL id also matches a NULL id."""
+    if na_matches:
+        return F.col(left).eqNullSafe(F.col(right))
+    return F.col(left) == F.col(right)
+
+
+def player_values(
+    market_values: DataFrame, player_ids: DataFrame, na_matches: bool = False
+) -> DataFrame:
     """Every value sheet row with the platform id attached through the crosswalk.
 
     ``fp_id`` and ``fantasypros_id`` are compared as exact text, before any
     cast, so ``12345.0`` does not match ``12345``. A provider id mapped to two
     platform ids gives two rows; an unmatched row keeps a NULL ``sleeper_id``.
+    NULL ids match nothing unless ``na_matches`` is set, which makes them
+    match each other.
     """
     values = clean_values(market_values)
     ids = clean_crosswalk(player_ids).select("fantasypros_id", "sleeper_id")
-    return values.join(ids, F.col("fp_id") == F.col("fantasypros_id"), "left").select(
+    return values.join(ids, _same_id("fp_id", "fantasypros_id", na_matches), "left").select(
         "fp_id", "sleeper_id", "player", "pos", "value_2qb", "ecr_2qb", "ecr_pos"
     )
 
 
 def value_lookup(
-    player_ids: DataFrame, market_values: DataFrame, rankings: DataFrame
+    player_ids: DataFrame,
+    market_values: DataFrame,
+    rankings: DataFrame,
+    na_matches: bool = False,
 ) -> DataFrame:
     """Value and both positional ranks per platform id (player-level).
 
@@ -61,13 +75,15 @@ def value_lookup(
     the value row, no ranks either.
     Columns: sleeper_id, fantasypros_id, fp_id, value_2qb, pos_ecr, dyn_pos_ecr.
     """
-    ids = clean_crosswalk(player_ids).where(F.col("sleeper_id").isNotNull())
+    ids = clean_crosswalk(player_ids)
+    if not na_matches:
+        ids = ids.where(F.col("sleeper_id").isNotNull())
     values = clean_values(market_values).select(
         "fp_id", "value_2qb", lenient_bigint("fp_id").alias("fp_num")
     )
     ranks = ecr_lookup(rankings).withColumnRenamed("player_id", "rank_player_id")
     return (
-        ids.join(values, F.col("fantasypros_id") == F.col("fp_id"), "left")
+        ids.join(values, _same_id("fantasypros_id", "fp_id", na_matches), "left")
         .join(ranks, F.col("fp_num") == F.col("rank_player_id"), "left")
         .select("sleeper_id", "fantasypros_id", "fp_id", "value_2qb", "pos_ecr", "dyn_pos_ecr")
     )
@@ -114,6 +130,7 @@ def enrich_rosters(
     rankings: DataFrame,
     keep_crosswalk_id: bool = False,
     roster_columns: tuple[str, ...] = (),
+    na_matches: bool = False,
 ) -> DataFrame:
     """Every rostered player with market value and season and dynasty rank.
 
@@ -121,12 +138,13 @@ def enrich_rosters(
     crosswalked to two provider ids gives two rows. Position, name, club and
     age are the roster's. ``keep_crosswalk_id`` also keeps the crosswalk's
     ``fantasypros_id``, which tells such twin rows apart when they have no
-    value row; ``roster_columns`` keeps further roster columns.
+    value row; ``roster_columns`` keeps further roster columns. NULL ids
+    match nothing unless ``na_matches`` is set.
     """
     roster = distinct_roster_rows(rosters, ROSTER_SIDE_COLUMNS + list(roster_columns))
-    lookup = bounded_broadcast(value_lookup(player_ids, market_values, rankings))
+    lookup = bounded_broadcast(value_lookup(player_ids, market_values, rankings, na_matches))
     extra = list(roster_columns) + (["fantasypros_id"] if keep_crosswalk_id else [])
-    return roster.join(lookup, F.col("player_id") == F.col("sleeper_id"), "left").select(
+    return roster.join(lookup, _same_id("player_id", "sleeper_id", na_matches), "left").select(
         *ENRICHED_COLUMNS, *extra
     )
 

@@ -211,6 +211,8 @@ def test_null_ids_never_match(spark):
     )
     rows = value_ops.player_values(values, ids).collect()
     assert len(rows) == 1 and rows[0].sleeper_id is None
+    matched = value_ops.player_values(values, ids, na_matches=True).collect()
+    assert sorted(r.sleeper_id for r in matched) == ["s1", "s2"]
 
 
 def test_null_franchise_name_fails_naming_the_column(spark):
