@@ -19,14 +19,25 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, set to a fresh local one if unset."""
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext if _has_context(spark) else None
+    if not root and context is not None:
+        root = context.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="rosterlab-")
-        spark.sparkContext.setCheckpointDir(root)
+        if context is not None:
+            context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def _has_context(spark: SparkSession) -> bool:
+    """Whether the session exposes a SparkContext (a remote session does not)."""
+    try:
+        spark.sparkContext
+    except Exception:
+        return False
+    return True
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/rosterlab/{job}/run-{uuid.uuid4().hex}"
