@@ -1,0 +1 @@
+"""Runnable jobs: one function per query, plus the report-writing jobs."""

@@ -1,0 +1 @@
+"""Snapshot scans with declared schemas, feed loaders and report files."""

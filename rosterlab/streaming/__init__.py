@@ -1,0 +1 @@
+"""Weekly scores as a stream feeding live season tables."""
