@@ -1,16 +1,16 @@
 """Trade reports: targets to acquire, players to trade away, and packages.
 
-Trade targets are answered for every franchise of every league at once: the
-franchise's worst starter per position is joined to the other franchises'
+Trade targets are answered for every franchise of every league at once: each
+franchise's worst starter per position is matched with the other franchises'
 bench players of the same ``(league_id, pos)``. Candidates must rank inside
 the league's starting range, which caps them at a few dozen per league and
-position, so the join's fan-out is bounded by league size and the cost is
-linear in the number of leagues.
+position, and a league has at most a few dozen franchises, so the matching is
+bounded by league size and the cost is linear in the number of leagues.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlab.functions.columns import max_or_null, sum_or_zero, top_per_group
@@ -57,33 +57,45 @@ def trade_targets(
     franchise's worst starter there. ``skip_nulls=False`` gives the strict
     variant, where one unranked starter removes all targets at the position.
     ``franchise`` keeps one franchise's targets.
+
+    One pass over the depth chart, on its league partitioning: a window per
+    franchise and position gives each franchise's worst starter, a window per
+    position collects those (at most one per franchise of the league), and
+    each bench candidate is matched against that short list. The depth chart
+    is neither joined to itself nor computed twice.
     """
-    worst = (
-        worst_starter(depth, skip_nulls)
-        .where(F.col("worst_starter_ecr").isNotNull())
-        .select(
-            F.col("league_id").alias("w_league_id"),
-            F.col("pos").alias("w_pos"),
-            F.col("franchise_name").alias("for_franchise"),
-            "worst_starter_ecr",
+    is_starter = F.col("roster_pos_rank") <= F.col("pos_starters_team")
+    starter_ecr = F.when(is_starter, F.col("pos_ecr"))
+    team_pos = Window.partitionBy("league_id", "pos", "franchise_name")
+    worst = F.max(starter_ecr).over(team_pos)
+    if not skip_nulls:
+        all_ranked = F.count(F.when(is_starter, F.lit(1))).over(team_pos) == F.count(
+            starter_ecr
+        ).over(team_pos)
+        worst = F.when(all_ranked, worst)
+    need = F.struct(
+        F.col("franchise_name").alias("for_franchise"), F.col("worst").alias("worst")
+    )
+    league_pos = Window.partitionBy("league_id", "pos")
+    needs = F.collect_set(F.when(F.col("worst").isNotNull(), need)).over(league_pos)
+    candidate = (F.col("pos_ecr") <= F.col("pos_starters_league")) & (
+        F.col("roster_pos_rank") > F.col("pos_starters_team")
+    )
+    matched = (
+        depth.withColumn("worst", worst)
+        .withColumn("needs", needs)
+        .where(candidate)
+        .select("*", F.explode("needs").alias("need"))
+        .where(
+            (F.col("franchise_name") != F.col("need.for_franchise"))
+            & (F.col("pos_ecr") < F.col("need.worst"))
         )
     )
     if franchise is not None:
-        worst = worst.where(F.col("for_franchise") == F.lit(franchise))
-    candidates = depth.where(
-        (F.col("pos_ecr") <= F.col("pos_starters_league"))
-        & (F.col("roster_pos_rank") > F.col("pos_starters_team"))
-    )
-    # Both sides come from the same depth chart, so the condition names the
-    # renamed columns instead of binding DataFrame attributes.
-    matched = candidates.join(
-        worst,
-        (F.col("league_id") == F.col("w_league_id"))
-        & (F.col("pos") == F.col("w_pos"))
-        & (F.col("franchise_name") != F.col("for_franchise"))
-        & (F.col("pos_ecr") < F.col("worst_starter_ecr")),
+        matched = matched.where(F.col("need.for_franchise") == F.lit(franchise))
+    return matched.select(
+        "league_id", F.col("need.for_franchise").alias("for_franchise"), *TARGET_COLUMNS
     )
-    return matched.select("league_id", "for_franchise", *TARGET_COLUMNS)
 
 
 def trade_target_counts(depth: DataFrame, skip_nulls: bool = True) -> DataFrame:
