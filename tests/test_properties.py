@@ -192,3 +192,40 @@ def test_heavy_copies_count_once(spark):
         strength_ops.positional_strength(_depth(snap, heavy_rosters)),
         strength_ops.positional_strength(_depth(snap)).toPandas(),
     )
+
+
+def test_pick_values_match_a_direct_computation(spark):
+    """The pick valuation rule, recomputed in pandas from the raw tables."""
+    import math
+
+    import pandas as pd
+
+    tables = data_dir("sf0.001")
+    got = {
+        (r.league_id, r.franchise_id): r
+        for r in jobs.draft_pick_values(spark, tables).collect()
+    }
+    values = pd.read_parquet(f"{tables}/market_values.parquet").drop_duplicates()
+    values = values[values["value_2qb"].notna()]
+    latest = values[values["draft_year"] == values["draft_year"].max()]
+    rookie_values = list(latest.sort_values(["value_2qb", "fp_id"], ascending=[False, True])[
+        "value_2qb"
+    ])
+    picks = pd.read_parquet(f"{tables}/draft_picks.parquet")
+    picks = picks[picks["season"] == 2021].drop_duplicates(
+        ["league_id", "pick_season", "pick_round", "original_franchise_id"]
+    )
+    sizes = picks.groupby("league_id")["original_franchise_id"].nunique()
+
+    def round_value(n: int, r: int) -> float:
+        chunk = rookie_values[(r - 1) * n : r * n]
+        return sum(chunk) / len(chunk) if chunk else 0.0
+
+    expected: dict = {}
+    for pick in picks.itertuples():
+        key = (pick.league_id, pick.franchise_id)
+        n_picks, total = expected.get(key, (0, 0.0))
+        expected[key] = (n_picks + 1, total + round_value(sizes[pick.league_id], pick.pick_round))
+    for key, (n_picks, total) in expected.items():
+        assert got[key].n_picks == n_picks
+        assert math.isclose(got[key].picks_value, total, rel_tol=1e-9)
