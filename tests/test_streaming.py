@@ -59,3 +59,17 @@ def test_file_stream_resumes_from_its_checkpoint(spark):
     run_until_caught_up(tables, landing, checkpoint, max_files_per_trigger=1)
     weekly = season_ops.weekly_lineup_points(scores, snap.slots())
     assert_same_rows(tables.read("weekly"), weekly.toPandas())
+
+
+def test_batch_replayed_after_a_stop_between_append_and_refresh(spark):
+    snap = Snapshot(spark, data_dir("sf0.001"))
+    scores = snap.roster_scores()
+    tables = _tables(spark, snap)
+    # A stop after the batch's rows were stored but before the tables were refreshed.
+    scores.dropDuplicates(season_ops.SCORE_KEY).write.mode("append").partitionBy(
+        "league_id", "sim"
+    ).parquet(tables.paths["scores"])
+    tables.apply_batch(scores, 0)
+    weekly = season_ops.weekly_lineup_points(scores, snap.slots())
+    assert_same_rows(tables.read("weekly"), weekly.toPandas())
+    assert tables.read("scores").count() == scores.dropDuplicates(season_ops.SCORE_KEY).count()
