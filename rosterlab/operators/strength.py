@@ -90,6 +90,25 @@ def franchise_value_ranking(depth: DataFrame) -> DataFrame:
     return totals.withColumn("value_rank", F.rank().over(by_value))
 
 
+def league_parity(depth: DataFrame) -> DataFrame:
+    """How evenly starter value is spread across each league's franchises.
+
+    From ``franchise_value_ranking``: the lowest, highest and mean starter
+    value of the league's franchises, and the gap between the strongest and
+    the weakest. A small gap is a balanced league.
+    Columns: league_id, n_franchises, min_starter_value, max_starter_value,
+    mean_starter_value, value_gap.
+    """
+    ranking = franchise_value_ranking(depth)
+    return ranking.groupBy("league_id").agg(
+        F.count(F.lit(1)).alias("n_franchises"),
+        F.min("starter_value").alias("min_starter_value"),
+        F.max("starter_value").alias("max_starter_value"),
+        (F.sum("starter_value") / F.count(F.lit(1))).alias("mean_starter_value"),
+        (F.max("starter_value") - F.min("starter_value")).alias("value_gap"),
+    )
+
+
 def roster_age_profile(depth: DataFrame) -> DataFrame:
     """How old each franchise's value is, per position.
 
@@ -207,3 +226,19 @@ SELECT league_id, franchise_name, pos, COUNT(*) AS n_players,
 FROM depth GROUP BY league_id, franchise_name, pos
 """
 )
+
+#: Reference SQL (DuckDB) for ``league_parity``.
+LEAGUE_PARITY_SQL = (
+    "WITH "
+    + DEPTH_CTES_SQL
+    + """,
+t AS (SELECT league_id, franchise_name,
+             COALESCE(SUM(CASE WHEN roster_pos_rank <= pos_starters_team THEN value_2qb END), 0.0)
+               AS starter_value
+      FROM depth GROUP BY league_id, franchise_name)
+SELECT league_id, COUNT(*) AS n_franchises, MIN(starter_value) AS min_starter_value,
+       MAX(starter_value) AS max_starter_value, SUM(starter_value) / COUNT(*) AS mean_starter_value,
+       MAX(starter_value) - MIN(starter_value) AS value_gap
+FROM t GROUP BY league_id
+"""
+)

@@ -325,3 +325,8 @@ def roster_age_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mutual_trade_partners(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Franchise pairs with trade targets on each other."""
     return trade_ops.mutual_trade_partners(_depth(Snapshot(spark, tables_dir)))
+
+
+def league_parity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spread of starter value across each league's franchises."""
+    return strength_ops.league_parity(_depth(Snapshot(spark, tables_dir)))

@@ -32,6 +32,7 @@ CASES = {
     "weakest_positions": (jobs.weakest_positions, strength.WEAKEST_POSITIONS_SQL),
     "franchise_value_ranking": (jobs.franchise_value_ranking, strength.FRANCHISE_VALUE_RANKING_SQL),
     "mutual_trade_partners": (jobs.mutual_trade_partners, trades.MUTUAL_TRADE_PARTNERS_SQL),
+    "league_parity": (jobs.league_parity, strength.LEAGUE_PARITY_SQL),
     "worst_starter": (jobs.worst_starter, trades.WORST_STARTER_SQL),
     "worst_starter_strict": (jobs.worst_starter_strict, trades.WORST_STARTER_STRICT_SQL),
     "trade_targets": (jobs.trade_targets, trades.TRADE_TARGETS_SQL),
