@@ -71,7 +71,8 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, columns: list[str] | None
     """Assert equal column names and equal rows, ignoring row order."""
     got = spark_df.toPandas()
     if columns is None:
-        assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
+        got_cols, want_cols = list(got.columns), list(expected.columns)
+        assert got_cols == want_cols, (got_cols, want_cols)
         columns = list(got.columns)
     g, e = rows_of(got, columns), rows_of(expected, columns)
     if g != e:

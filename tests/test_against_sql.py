@@ -23,7 +23,10 @@ CASES = {
     "starters": (jobs.starters, depth.STARTERS_SQL),
     "bench_players": (jobs.bench_players, depth.BENCH_PLAYERS_SQL),
     "position_values": (jobs.position_values, strength.POSITION_VALUES_SQL),
-    "position_values_starters": (jobs.position_values_starters, strength.POSITION_VALUES_STARTERS_SQL),
+    "position_values_starters": (
+        jobs.position_values_starters,
+        strength.POSITION_VALUES_STARTERS_SQL,
+    ),
     "positional_strength": (jobs.positional_strength, strength.POSITIONAL_STRENGTH_SQL),
     "positional_strength_starters": (
         jobs.positional_strength_starters,

@@ -42,7 +42,8 @@ def test_csv_binds_columns_by_header_name(spark):
 
 def test_display_labels(spark):
     df = spark.createDataFrame([("A", 3)], "franchise_name string, h2h_wins bigint")
-    assert relabel(df, {"franchise_name": "Franchise Name"}).columns == ["Franchise Name", "h2h_wins"]
+    labelled = relabel(df, {"franchise_name": "Franchise Name"})
+    assert labelled.columns == ["Franchise Name", "h2h_wins"]
 
 
 def test_missing_column_is_named(spark):

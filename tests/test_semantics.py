@@ -135,7 +135,8 @@ def test_selecting_a_franchise_keeps_its_range(depth):
 
 def test_worst_starter_with_and_without_skipping_nulls(depth):
     skip = by(trade_ops.worst_starter(depth), "franchise_name", "worst_starter_ecr")
-    strict = by(trade_ops.worst_starter(depth, skip_nulls=False), "franchise_name", "worst_starter_ecr")
+    strict_rows = trade_ops.worst_starter(depth, skip_nulls=False)
+    strict = by(strict_rows, "franchise_name", "worst_starter_ecr")
     assert skip == {"A": (6,), "B": (8,), "C": (None,)}
     assert strict == {"A": (None,), "B": (8,), "C": (None,)}
 
@@ -151,7 +152,10 @@ def test_trade_targets_both_rules(depth):
 
 
 def test_trade_away_lists(depth):
-    bench = [(r.franchise_name, r.player_id, r.list_rank) for r in trade_ops.trade_away_bench(depth).collect()]
+    bench = [
+        (r.franchise_name, r.player_id, r.list_rank)
+        for r in trade_ops.trade_away_bench(depth).collect()
+    ]
     consensus = [
         (r.franchise_name, r.player_id, r.list_rank)
         for r in trade_ops.trade_away_consensus(depth).collect()
@@ -290,7 +294,11 @@ def test_head_to_head_win_needs_more_points(spark, slots):
         ("L1", 1, 2, 2, "B", "b", "B", "QB", None, 12.0, "y"),
     ]
     matchups = spark.createDataFrame(
-        [("L1", 1, w, f, n, o, m) for w in (1, 2) for f, n, o, m in [(1, "A", 2, "B"), (2, "B", 1, "A")]],
+        [
+            ("L1", 1, w, f, n, o, m)
+            for w in (1, 2)
+            for f, n, o, m in [(1, "A", 2, "B"), (2, "B", 1, "A")]
+        ],
         schemas.MATCHUPS,
     )
     weekly = season_ops.weekly_lineup_points(scores_frame(spark, rows), slots)

@@ -29,7 +29,8 @@ def test_json_rankings(spark):
     with open(path, "w", encoding="utf-8") as out:
         out.write('{"page": "dynasty-overall", "player_id": 10001, "pos_rank": "WR12", "x": 1}\n')
     (row,) = read_json_table(spark, path, "rankings").collect()
-    assert (row.page, row.player_id, row.pos_rank, row.sd) == ("dynasty-overall", 10001, "WR12", None)
+    got = (row.page, row.player_id, row.pos_rank, row.sd)
+    assert got == ("dynasty-overall", 10001, "WR12", None)
 
 
 def test_default_slots(spark):

@@ -48,7 +48,8 @@ def test_strict_analyser_reports(spark, tables):
 
 def test_chosen_leagues_only(spark, tables):
     full = jobs.positional_strength(spark, tables)
-    leagues = [r[0] for r in full.select("league_id").distinct().orderBy("league_id").limit(2).collect()]
+    first_two = full.select("league_id").distinct().orderBy("league_id").limit(2)
+    leagues = [r[0] for r in first_two.collect()]
     scoped = analyser.roster_analyser_reports(spark, tables, league_ids=leagues)
     assert_same_rows(scoped, full.where(F.col("league_id").isin(leagues)).toPandas())
 
