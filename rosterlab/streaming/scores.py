@@ -94,6 +94,7 @@ STORED_SCHEMAS: dict[str, StructType] = {
     ),
 }
 
+
 @dataclass
 class ScoreTables:
     """The stored score table and the live tables derived from it.
@@ -197,6 +198,7 @@ def _folder_filter(seasons: DataFrame) -> Column | None:
     by a semi join. At most ``MAX_PRUNED_KEYS`` leagues and sims are fetched
     to build it; beyond that the batch reads every folder.
     """
+
     def values(name: str) -> list:
         column = seasons.select(name).distinct().limit(MAX_PRUNED_KEYS + 1)
         return [row[0] for row in column.collect()]
