@@ -32,8 +32,10 @@ def read_current(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def _replace_leagues(rows: DataFrame, path: str) -> None:
+    # Rows of one league go to one task, so each league folder gets one file.
     (
-        rows.write.mode("overwrite")
+        rows.repartition(*TABLE_PARTITIONS)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*TABLE_PARTITIONS)
         .parquet(path)

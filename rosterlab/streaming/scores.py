@@ -137,7 +137,8 @@ class ScoreTables:
 
     def _replace(self, name: str, rows: DataFrame) -> None:
         (
-            rows.write.mode("overwrite")
+            rows.repartition(*SEASON_KEY)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*SEASON_KEY)
             .parquet(self.paths[name])
@@ -162,7 +163,10 @@ class ScoreTables:
             fresh = rows.dropDuplicates(season_ops.SCORE_KEY).join(
                 stored_keys, season_ops.SCORE_KEY, "left_anti"
             )
-            fresh.write.mode("append").partitionBy(*SEASON_KEY).parquet(self.paths["scores"])
+            # One file per (league, sim) folder and batch, not one per task and folder.
+            fresh.repartition(*SEASON_KEY).write.mode("append").partitionBy(*SEASON_KEY).parquet(
+                self.paths["scores"]
+            )
             if self.outputs:
                 self.refresh(seasons, prune)
         finally:
