@@ -229,3 +229,18 @@ def test_pick_values_match_a_direct_computation(spark):
     for key, (n_picks, total) in expected.items():
         assert got[key].n_picks == n_picks
         assert math.isclose(got[key].picks_value, total, rel_tol=1e-9)
+
+
+def test_approximate_strength_percentiles_are_within_one_percent_of_rank(snap):
+    depth = _depth(snap)
+    approx = {r.pos: r for r in strength_ops.approx_strength_percentiles(depth).collect()}
+    totals = strength_ops.position_values(depth, starters_only=True).toPandas()
+    assert set(approx) == set(totals["pos"])
+    for pos, row in approx.items():
+        values = totals[totals["pos"] == pos]["pos_value"]
+        n = len(values)
+        assert row.n_franchises == n
+        for q, value in [(0.5, row.p50), (0.9, row.p90)]:
+            below, at_or_below = (values < value).sum(), (values <= value).sum()
+            assert below - 0.01 * n <= q * n <= at_or_below + 0.01 * n
+        assert row.p50 <= row.p90
