@@ -41,4 +41,5 @@ def test_crosswalk_rows_with_a_missing_id_are_quarantined(spark):
     loaded = loaders.load_player_crosswalk(raw)
     complete = raw.where(F.col("fantasypros_id").isNotNull() & F.col("sleeper_id").isNotNull())
     assert loaded.quarantine.count() == raw.count() - complete.count()
-    assert loaded.clean.count() == complete.select("fantasypros_id", "sleeper_id").distinct().count()
+    pairs = complete.select("fantasypros_id", "sleeper_id").distinct()
+    assert loaded.clean.count() == pairs.count()
