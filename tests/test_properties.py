@@ -244,3 +244,18 @@ def test_approximate_strength_percentiles_are_within_one_percent_of_rank(snap):
             below, at_or_below = (values < value).sum(), (values <= value).sum()
             assert below - 0.01 * n <= q * n <= at_or_below + 0.01 * n
         assert row.p50 <= row.p90
+
+
+def test_other_leagues_do_not_change_standings(snap):
+    scores, games = snap.roster_scores(), snap.matchups()
+    busiest = (
+        scores.groupBy("league_id").count().orderBy(F.desc("count"), "league_id").first()[0]
+    )
+    one = F.col("league_id") == busiest
+
+    def standings(score_rows, game_rows):
+        weekly = season_ops.weekly_lineup_points(score_rows, snap.slots())
+        return season_ops.standings(season_ops.season_summary(weekly, game_rows))
+
+    alone = standings(scores.where(one), games.where(one))
+    assert_same_rows(alone, standings(scores, games).where(one).toPandas())
