@@ -259,3 +259,19 @@ def test_other_leagues_do_not_change_standings(snap):
 
     alone = standings(scores.where(one), games.where(one))
     assert_same_rows(alone, standings(scores, games).where(one).toPandas())
+
+
+def test_game_sides_have_opposite_results(snap):
+    weekly = season_ops.weekly_lineup_points(snap.roster_scores(), snap.slots())
+    results = season_ops.weekly_matchup_results(weekly, snap.matchups())
+    a, b = results.alias("a"), results.alias("b")
+    key = ["league_id", "sim", "week"]
+    pairs = a.join(
+        b,
+        [F.col(f"a.{k}") == F.col(f"b.{k}") for k in key]
+        + [F.col("a.opponent_id") == F.col("b.franchise_id"),
+           F.col("a.franchise_id") == F.col("b.opponent_id")],
+    )
+    flipped = {"W": "L", "L": "W", "T": "T"}
+    for r in pairs.select("a.result", "b.result").collect():
+        assert flipped[r[0]] == r[1]

@@ -330,3 +330,30 @@ def test_season_totals_and_mvp_tie_break(spark):
     assert by(totals, "player_id", "points") == {"9": (30.0,), "10": (30.0,), "2": (None,)}
     (mvp,) = season_ops.positional_mvps(totals).collect()
     assert (mvp.player_id, mvp.points, mvp.team) == ("10", 30.0, "A")
+
+
+def test_schedule_problems_are_found(spark):
+    # A made-up schedule with one clean game and one of each problem.
+    rows = [
+        ("L1", 1, 1, 1, "A", 2, "B"),
+        ("L1", 1, 1, 2, "B", 1, "A"),
+        ("L1", 1, 2, 1, "A", 3, "C"),
+        ("L1", 1, 2, 3, "C", 3, "C"),
+        ("L1", 1, 3, 4, "D", 5, "E"),
+        ("L1", 1, 3, 4, "D", 6, "F"),
+    ]
+    got = sorted(
+        (r.week, r.franchise_id, r.opponent_id, r.problem)
+        for r in season_ops.schedule_consistency(
+            spark.createDataFrame(rows, schemas.MATCHUPS)
+        ).collect()
+    )
+    # A self-played row is its own mirror, so it is only reported as self_play.
+    assert got == [
+        (2, 1, 3, "no_mirror"),
+        (2, 3, 3, "self_play"),
+        (3, 4, 5, "double_booked"),
+        (3, 4, 5, "no_mirror"),
+        (3, 4, 6, "double_booked"),
+        (3, 4, 6, "no_mirror"),
+    ]
