@@ -91,3 +91,13 @@ def hash_runs(words: np.ndarray, k: int) -> np.ndarray:
             return out
         power = mix(power[:-span] * np.uint64(_STEP) + power[span:])
         span *= 2
+
+
+def hash_stretches(words: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """One hash for each stretch ``words[start[i]:end[i]]``, of any length."""
+    fits = len(words) <= len(_UP)
+    up = _UP[: len(words)] if fits else _powers(_STEP, len(words))
+    down = _DOWN if fits else _powers(_BACK, len(words) + 1)
+    total = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * up, out=total[1:])
+    return mix((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64))
