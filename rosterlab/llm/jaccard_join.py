@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from rosterlab.llm.batches import slices, sorted_groups, texts_as_bytes
 from rosterlab.llm.components import connected_components
 from rosterlab.llm.shingles import hash_runs, hash_words, mix
+from rosterlab.llm.storage import settle
 from rosterlab.plans.workspace import materialize, run_folder
 
 #: Groups that share a shingle meet in cells of at most about twice this many.
@@ -232,37 +233,44 @@ def _meet(postings: DataFrame, units: DataFrame, percent: int, nearest: bool) ->
     )
 
 
-def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, k: int, percent: int) -> DataFrame:
-    """The pairs of nodes whose full shingle sets reach the threshold."""
+def _texts_of(nodes: DataFrame, docs: DataFrame, k: int) -> DataFrame:
+    """The compressed text of one document of each node."""
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd")
         for batch in batches:
             for part in slices(batch):
-                own = [s.tobytes() for s in shingle_sets(part.column("text").to_pylist(), k)]
+                texts = part.column("text").to_pylist()
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([_digest(s) for s in own], pa.binary()), pa.array(own, pa.large_binary())],
-                    names=["node", "set"],
+                    [
+                        pa.array([_digest(s.tobytes()) for s in shingle_sets(texts, k)], pa.binary()),
+                        pa.array([len(t) for t in texts], pa.int64()),
+                        pa.array([codec.compress(t, asbytes=True) for t in texts], pa.binary()),
+                    ],
+                    names=["node", "size", "text"],
                 )
 
+    return docs.join(nodes.select("doc_id").distinct(), "doc_id").select("text").mapInArrow(shrink, "node binary, size long, text binary")
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFrame:
+    """The pairs of nodes whose full shingle sets reach the threshold."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd")
         for batch in batches:
             good = []
-            for x, y in zip(batch.column("set_a"), batch.column("set_b")):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
+            for row in zip(*(batch.column(c) for c in ("text_a", "size_a", "text_b", "size_b"))):
+                both = [codec.decompress(t.as_py(), n.as_py(), asbytes=True) for t, n in (row[:2], row[2:])]
+                x, y = shingle_sets(both, k)
                 same = len(np.intersect1d(x, y, assume_unique=True))
                 good.append(100 * same >= percent * (len(x) + len(y) - same))
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    used = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sources = nodes.select("node", "doc_id").join(used, "node").select("doc_id").distinct()
-    full = docs.join(sources, "doc_id").select("text").mapInArrow(sets, "node binary, set binary")
-    # An identifier that comes with several texts would give a set twice.
-    full = full.groupBy("node").agg(F.first("set").alias("set"))
-    return (
-        pairs.join(full.select(F.col("node").alias("a"), F.col("set").alias("set_a")), "a")
-        .join(full.select(F.col("node").alias("b"), F.col("set").alias("set_b")), "b")
-        .mapInArrow(compare, "a binary, b binary")
-    )
+    # An identifier that comes with several texts may bring a pair twice, which
+    # does no harm to links.
+    sides = {c: texts.select(F.col("node").alias(c), F.col("text").alias(f"text_{c}"), F.col("size").alias(f"size_{c}")) for c in ("a", "b")}
+    return pairs.join(sides["a"], "a").join(sides["b"], "b").mapInArrow(compare, "a binary, b binary")
 
 
 def near_duplicate_classes(
@@ -282,31 +290,33 @@ def near_duplicate_classes(
     folder = run_folder(spark, "near-duplicates")
     docs = texts_as_bytes(docs, id_col, text_col)
     known = docs.where("doc_id is not null")
-    features = materialize(spark, _features(docs, k, percent), f"{folder}/features")
+    features = settle(spark, _features(docs, k, percent), f"{folder}/features")
     nodes = (
         features.where("doc_id is not null and node is not null")
         .groupBy("node", "grp", "n")
         .agg(F.min("doc_id").alias("doc_id"), F.first("parity").alias("parity"), F.first("prefix").alias("prefix"))
     )
-    nodes = materialize(spark, nodes, f"{folder}/nodes")
+    nodes = settle(spark, nodes, f"{folder}/nodes")
 
     groups = nodes.groupBy("grp").agg(F.first("prefix").alias("prefix"), F.count("*").alias("members"))
     tokens = groups.select("grp", "members", F.explode("prefix").alias("shingle"))
     shared = tokens.groupBy("shingle").agg(F.sum("members").alias("many")).where("many > 1")
-    postings = materialize(spark, tokens.join(shared, "shingle").drop("members"), f"{folder}/postings")
+    postings = settle(spark, tokens.join(shared, "shingle").drop("members"), f"{folder}/postings")
+    met = nodes.join(postings.select("grp").distinct(), "grp", "left_semi")
+    texts = settle(spark, _texts_of(met, known, k), f"{folder}/texts")
 
     # First round: leaders along chains of nearest groups, members to leaders.
     alone = nodes.withColumn("component", F.lit(b""))
     units = materialize(spark, _units(alone), f"{folder}/units-1")
     chains = _meet(postings, units.withColumn("component", F.col("node")), percent, nearest=True)
     inner = nodes.join(units.select("grp", F.col("node").alias("b")), "grp").where("node != b").select(F.col("node").alias("a"), "b")
-    first = materialize(spark, chains.union(inner), f"{folder}/pairs-1")
-    links = materialize(spark, _verified(first, nodes, known, k, percent), f"{folder}/links-1")
+    first = settle(spark, chains.union(inner), f"{folder}/pairs-1")
+    links = settle(spark, _verified(first, texts, k, percent), f"{folder}/links-1")
     found = connected_components(links, f"{folder}/components-1")
 
     # Second round: whatever the first left in different components.
     nodes = nodes.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    nodes = materialize(spark, nodes.drop("prefix"), f"{folder}/nodes-2")
+    nodes = settle(spark, nodes.drop("prefix"), f"{folder}/nodes-2")
     units = materialize(spark, _units(nodes), f"{folder}/units-2")
     met = _meet(postings, units, percent, nearest=False)
     unit_of = nodes.join(units.select("grp", "component", F.col("node").alias("unit")), ["grp", "component"]).select("unit", "node")
@@ -316,8 +326,8 @@ def near_duplicate_classes(
         .select(F.col("x").alias("a"), F.col("y").alias("b"))
         .join(first, ["a", "b"], "left_anti")
     )
-    second = materialize(spark, second, f"{folder}/pairs-2")
-    links = links.union(_verified(second, nodes, known, k, percent))
+    second = settle(spark, second, f"{folder}/pairs-2")
+    links = links.union(_verified(second, texts, k, percent))
     found = connected_components(links, f"{folder}/components-2")
 
     classes = nodes.select("node", "doc_id").join(found, "node", "left")
