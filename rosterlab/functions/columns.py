@@ -37,11 +37,10 @@ def first_int(label: ColumnLike) -> Column:
 def lenient_bigint(text: ColumnLike) -> Column:
     """A numeric text read as a number and truncated toward zero.
 
-    ``12345.0`` gives 12345 and ``12.7`` gives 12. Text that is not a finite
-    number gives NULL instead of an error.
+    ``12345.0`` gives 12345 and ``12.7`` gives 12, with every digit of long ids
+    kept. Text that is not a plain number gives NULL instead of an error.
     """
-    as_double = col(text).try_cast("double")
-    return F.when(~F.isnan(as_double), as_double.try_cast("bigint"))
+    return col(text).try_cast("decimal(38,10)").try_cast("bigint")
 
 
 def sum_or_zero(v: ColumnLike) -> Column:

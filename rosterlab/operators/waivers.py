@@ -78,15 +78,15 @@ def free_agents(pool: DataFrame, rosters: DataFrame) -> DataFrame:
 
     The result is one row per league and pool row whose player that league
     does not roster, so its size is leagues x pool by definition. The pool
-    is a player-level table and is replicated to every league's partition;
-    the rostered players are then removed with an anti join on
-    ``(league_id, player_id)``.
+    is a player-level table and is replicated to every league's partition.
+    Each league carries the set of its rostered players, which is bounded by
+    its roster sizes, so the product itself is never shuffled.
     Columns: league_id, then the pool columns.
     """
-    per_league = _leagues(rosters).crossJoin(bounded_broadcast(pool))
-    return per_league.join(_rostered(rosters), ["league_id", "player_id"], "left_anti").select(
-        "league_id", *POOL_COLUMNS
-    )
+    taken = _rostered(rosters).groupBy("league_id").agg(F.collect_set("player_id").alias("taken"))
+    per_league = _leagues(rosters).join(taken, "league_id", "left").crossJoin(bounded_broadcast(pool))
+    rostered = F.coalesce(F.array_contains("taken", F.col("player_id")), F.lit(False))
+    return per_league.where(~rostered).select("league_id", *POOL_COLUMNS)
 
 
 def _pool_order() -> list:

@@ -58,8 +58,9 @@ def load_ranked_rosters(
     snap: Snapshot, league_ids: list[str] | None = None
 ) -> DataFrame:
     """Checked rosters of the chosen leagues, enriched and ranked."""
-    rosters = require_not_null(
-        scope_leagues(snap.rosters(), league_ids), "rosters", ["league_id", "franchise_name"]
+    # Checked first: a row without a league would pass a choice of leagues unseen.
+    rosters = scope_leagues(
+        require_not_null(snap.rosters(), "rosters", ["league_id", "franchise_name"]), league_ids
     )
     enriched = value_ops.enrich_rosters(
         rosters, snap.player_ids(), snap.market_values(), snap.rankings(), keep_crosswalk_id=True

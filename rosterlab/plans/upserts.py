@@ -1,6 +1,6 @@
 """Keep current roster and draft-pick tables up to date from snapshots.
 
-Both tables are Parquet folders split by season and league. A snapshot
+Both tables are Parquet folders split by league. A snapshot
 replaces whole league folders with Spark's dynamic partition overwrite, so
 leagues that are not in the snapshot are left untouched and applying the
 same snapshot again rewrites identical rows. Replacing those league folders
@@ -16,7 +16,7 @@ from rosterlab.operators.picks import PICK_KEY
 from rosterlab.plans.workspace import run_folder, write_table
 from rosterlab.sources.tables import Snapshot
 
-TABLE_PARTITIONS = ["season", "league_id"]
+TABLE_PARTITIONS = ["league_id"]
 
 
 def create_table(spark: SparkSession, path: str, schema) -> None:
@@ -46,7 +46,8 @@ def apply_roster_snapshot(snapshot: DataFrame, path: str) -> None:
     """Replace each snapshot league's rows in the current roster table.
 
     Feed copies (one ``roster_ord``) are written once. Every league of the
-    snapshot is rewritten as a whole; other leagues keep their rows.
+    snapshot is rewritten as a whole, rows of earlier seasons included; other
+    leagues keep their rows.
     """
     _replace_leagues(snapshot.dropDuplicates(["roster_ord"]), path)
 
@@ -56,6 +57,8 @@ def apply_draft_pick_batch(
 ) -> None:
     """Update picks already in the table and insert new ones, by pick key.
 
+    A pick stays the same pick when a later season's snapshot lists it.
+
     The merged rows of each league in the batch (its stored picks that the
     batch does not mention, plus the batch's picks) are first written to
     ``staging`` (a folder that must not exist yet, one per batch) and then
@@ -64,8 +67,7 @@ def apply_draft_pick_batch(
     """
     picks = batch.dropDuplicates(PICK_KEY)
     stored = read_current(spark, path, schemas.DRAFT_PICKS)
-    leagues = picks.select("season", "league_id").distinct()
-    kept = stored.join(leagues, ["season", "league_id"], "left_semi").join(
+    kept = stored.join(picks.select("league_id").distinct(), "league_id", "left_semi").join(
         picks, PICK_KEY, "left_anti"
     )
     merged = kept.unionByName(picks.select(*schemas.DRAFT_PICKS.fieldNames()))

@@ -23,8 +23,9 @@ _CSV_OPTIONS = {
     "encoding": "UTF-8",
 }
 # On read, an unquoted empty field is NULL by itself; a NULL marker that never
-# occurs in text keeps a quoted "" as the empty string instead of NULL.
-_CSV_READ_OPTIONS = {**_CSV_OPTIONS, "nullValue": "\u0000"}
+# occurs in text keeps a quoted "" as the empty string instead of NULL. Quoted
+# text may hold line breaks.
+_CSV_READ_OPTIONS = {**_CSV_OPTIONS, "nullValue": "\u0000", "multiLine": "true"}
 
 
 def relabel(df: DataFrame, labels: dict[str, str]) -> DataFrame:

@@ -11,9 +11,9 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from rosterlab import schemas
 
@@ -54,20 +54,15 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     )
 
 
-#: File schemas already inferred in this process, by path. Inferring reads
-#: file footers; a snapshot folder keeps its columns between reads.
-_FILE_SCHEMAS: dict[str, StructType] = {}
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Scan one snapshot table with its declared schema."""
-    path = table_path(tables_dir, name)
-    known = _FILE_SCHEMAS.get(path)
-    if known is None:
-        raw = spark.read.parquet(path)
-        _FILE_SCHEMAS[path] = raw.schema
-    else:
-        raw = spark.read.schema(known).parquet(path)
+    try:
+        raw = spark.read.parquet(table_path(tables_dir, name))
+    except AnalysisException as error:
+        # Only Spark can tell whether a file is in a remote store.
+        if "://" not in tables_dir or error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raw = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}")
     return conform(raw, name)
 
 

@@ -122,6 +122,10 @@ class ScoreTables:
         for name, path in self.paths.items():
             empty = self.spark.createDataFrame([], STORED_SCHEMAS[name])
             empty.write.mode("ignore").partitionBy(*SEASON_KEY).parquet(path)
+        shown = [name for name in ("results", "standings") if name in self.outputs]
+        if self.matchups is not None and shown and self.read(shown[0]).isEmpty():
+            # Scheduled seasons count before their first score, with 0 points.
+            self.refresh(self.matchups.select(*SEASON_KEY).distinct())
 
     def read(self, name: str) -> DataFrame:
         """A stored table with its declared column order and types."""
@@ -216,8 +220,12 @@ def _folder_filter(seasons: DataFrame) -> Column | None:
 def score_stream(
     spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Score files in ``landing_dir`` as a stream, oldest files first."""
-    reader = spark.readStream.schema(schemas.ROSTER_SCORES)
+    """Score files in ``landing_dir`` as a stream, oldest files first.
+
+    Files count however old their timestamps are. By default Spark skips those
+    dated more than a week before the newest file.
+    """
+    reader = spark.readStream.schema(schemas.ROSTER_SCORES).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(landing_dir)

@@ -59,3 +59,24 @@ def test_pick_batches_update_and_insert_by_pick(spark):
     upserts.apply_draft_pick_batch(spark, batch, path, f"{root}/stage3")
     expected = _picks(spark, [(2022, 1, 1, 1), (2022, 1, 2, 1), (2023, 1, 1, 1)])
     assert_same_rows(upserts.read_current(spark, path, schemas.DRAFT_PICKS), expected.toPandas())
+
+
+def test_a_pick_stays_one_pick_in_the_next_season(spark):
+    root = tempfile.mkdtemp(prefix="rosterlab-picks-")
+    path = f"{root}/picks"
+    upserts.create_table(spark, path, schemas.DRAFT_PICKS)
+    first = _picks(spark, [(2023, 1, 1, 1), (2023, 1, 2, 2)])
+    upserts.apply_draft_pick_batch(spark, first, path, f"{root}/stage1")
+    later = _picks(spark, [(2023, 1, 1, 2)]).replace(2021, 2022, ["season"])
+    upserts.apply_draft_pick_batch(spark, later, path, f"{root}/stage2")
+    current = upserts.read_current(spark, path, schemas.DRAFT_PICKS).collect()
+    assert sorted((r.original_franchise_id, r.franchise_id) for r in current) == [(1, 2), (2, 2)]
+
+
+def test_next_season_replaces_a_leagues_earlier_roster(spark):
+    path = f"{tempfile.mkdtemp(prefix='rosterlab-current-')}/rosters"
+    upserts.create_table(spark, path, schemas.ROSTERS)
+    upserts.apply_roster_snapshot(_rosters(spark, [("L1", "a", 1), ("L2", "c", 3)]), path)
+    upserts.apply_roster_snapshot(_rosters(spark, [("L1", "d", 4)]).replace(2021, 2022, ["season"]), path)
+    current = upserts.read_current(spark, path, schemas.ROSTERS).collect()
+    assert sorted((r.league_id, r.season, r.player_id) for r in current) == [("L1", 2022, "d"), ("L2", 2021, "c")]
