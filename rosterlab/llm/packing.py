@@ -14,6 +14,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,11 @@ from rosterlab.plans.workspace import materialize, run_folder
 #: less memory; the gain is small beyond a few thousand.
 GROUP_PIECES = 20_000
 #: Words whose tokens a task remembers before it starts afresh.
-MAX_WORDS = 400_000
+MAX_WORDS = 1_000_000
 _BREAK = re.compile(r"[ \n\t]")
+#: A character that is one token when it stands alone, and that no other word
+#: without it can give.
+_BETWEEN = "~"
 
 
 class WordTokenizer:
@@ -42,6 +46,7 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
+        (self._between,) = self._tokenizer.encode(_BETWEEN, add_special_tokens=False).ids
         self._clear()
 
     def _clear(self) -> None:
@@ -50,10 +55,26 @@ class WordTokenizer:
         self._ids = np.empty(0, np.uint32)
 
     def _learn(self, words: list[str]) -> None:
-        found = [e.ids for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        self._number.update(zip(words, range(len(self._number), len(self._number) + len(words))))
-        self._size = np.concatenate([self._size, np.array([len(x) for x in found], np.int64)])
-        self._ids = np.concatenate([self._ids, np.array([i for x in found for i in x], np.uint32)])
+        """Tokenize new words, many in one text with a known token between.
+
+        That is faster than one text for each. A word that holds the character
+        of that token is tokenized alone.
+        """
+        plain = [w for w in words if _BETWEEN not in w]
+        sizes, ids = [self._size], [self._ids]
+        for lo in range(0, len(plain), 300):
+            text = f" {_BETWEEN} ".join([*plain[lo : lo + 300], ""])
+            found = np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+            ends = np.flatnonzero(found == self._between)
+            sizes.append(np.diff(ends, prepend=-1) - 1)
+            ids.append(np.delete(found, ends))
+        others = [w for w in words if _BETWEEN in w]
+        for word in others:
+            found = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, np.uint32)
+            sizes.append(np.array([len(found)]))
+            ids.append(found)
+        self._number.update(zip([*plain, *others], range(len(self._number), len(self._number) + len(words))))
+        self._size, self._ids = np.concatenate(sizes), np.concatenate(ids)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self._number) > MAX_WORDS:
@@ -72,6 +93,12 @@ class WordTokenizer:
         return out
 
 
+@lru_cache(maxsize=1)
+def _tokenizer_of(definition: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a Python process, with what it learned."""
+    return WordTokenizer(definition)
+
+
 def first_fit_decreasing(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Bin and offset of every item; ``sizes`` are at most ``capacity``.
 
@@ -104,7 +131,7 @@ def token_pieces(docs: DataFrame, definition: str, length: int, end_id: int) ->
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = WordTokenizer(definition)
+        tokenizer = _tokenizer_of(definition)
         for batch in batches:
             for part in slices(batch, 1 << 21):
                 rows, start, size, crc, total = [], [], [], [], []
