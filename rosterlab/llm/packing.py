@@ -15,6 +15,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,66 +28,100 @@ from rosterlab.plans.workspace import materialize, run_folder
 #: Pieces that are packed together. Larger groups pad less, smaller ones need
 #: less memory; the gain is small beyond a few thousand.
 GROUP_PIECES = 20_000
-#: Words whose tokens a task remembers before it starts afresh.
-MAX_WORDS = 1_000_000
-_BREAK = re.compile(r"[ \n\t]")
+#: Words, and parts of words, whose tokens a task remembers before it starts afresh.
+MAX_WORDS = 500_000
+#: Where the tokens of a word never join: between a Latin letter or a digit and a
+#: symbol after it. An apostrophe may belong to both sides, and a dotted capital I
+#: becomes two characters in lower case, the second no letter.
+_CUT = re.compile(r"(?<=[0-9A-Za-zÀ-ÖØ-öø-įı-ɏ])(?=[!-&(-/:-@\[-`{-~])")
+#: Start of the special tokens, which are not to be cut or changed.
+_SPECIAL = "<|"
 #: A character that is one token when it stands alone, and that no other word
 #: without it can give.
 _BETWEEN = "~"
 
 
+def _parts(word: str) -> list[str]:
+    """Parts of ``word`` that give its tokens in order, shared by many words."""
+    if _SPECIAL in word:
+        return [word]
+    return _CUT.split(word.lower() if word.isascii() else word)
+
+
+class _Numbers(dict):
+    """Numbers words in the order in which they are first looked up."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        return number
+
+
 class WordTokenizer:
     """Tokenizes texts word by word, remembering the tokens of each word.
 
-    Only for tokenizers that never join characters across white space: the
-    tokens of a text are then those of its words, in order.
+    Only for tokenizers that ignore the case of ASCII letters and never join
+    characters across white space, or a letter and a symbol: the tokens of a
+    text are then those of the parts of its words, in order.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
-        (self._between,) = self._tokenizer.encode(_BETWEEN, add_special_tokens=False).ids
+        (self._between,) = self._encode(_BETWEEN)
+        self._tokens: dict[str, bytes] = {}
         self._clear()
 
     def _clear(self) -> None:
-        self._number: dict[str, int] = {}
+        self._number = _Numbers()
         self._size = np.empty(0, np.int64)
         self._ids = np.empty(0, np.uint32)
 
-    def _learn(self, words: list[str]) -> None:
-        """Tokenize new words, many in one text with a known token between.
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    def _learn_parts(self, parts: list[str]) -> None:
+        """Tokenize new parts, many in one text with a known token between.
 
-        That is faster than one text for each. A word that holds the character
+        That is faster than one text for each. A part that holds the character
         of that token is tokenized alone.
         """
-        plain = [w for w in words if _BETWEEN not in w]
-        sizes, ids = [self._size], [self._ids]
+        plain = [p for p in parts if _BETWEEN not in p]
         for lo in range(0, len(plain), 300):
-            text = f" {_BETWEEN} ".join([*plain[lo : lo + 300], ""])
-            found = np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-            ends = np.flatnonzero(found == self._between)
-            sizes.append(np.diff(ends, prepend=-1) - 1)
-            ids.append(np.delete(found, ends))
-        others = [w for w in words if _BETWEEN in w]
-        for word in others:
-            found = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, np.uint32)
-            sizes.append(np.array([len(found)]))
-            ids.append(found)
-        self._number.update(zip([*plain, *others], range(len(self._number), len(self._number) + len(words))))
-        self._size, self._ids = np.concatenate(sizes), np.concatenate(ids)
+            some = plain[lo : lo + 300]
+            found = self._encode(f" {_BETWEEN} ".join([*some, ""]))
+            ends = np.flatnonzero(found == self._between).tolist()
+            data = found.tobytes()
+            for part, start, end in zip(some, [-1, *ends], ends):
+                self._tokens[part] = data[4 * start + 4 : 4 * end]
+        for part in parts:
+            if _BETWEEN in part:
+                self._tokens[part] = self._encode(part).tobytes()
+
+    def _learn(self, words: list[str]) -> None:
+        """Keep the tokens of new words, in the order of their numbers."""
+        if len(self._tokens) > MAX_WORDS:
+            self._tokens.clear()
+        parts = [_parts(word) for word in words]
+        self._learn_parts(list({p for own in parts for p in own if p not in self._tokens}))
+        found = [b"".join([self._tokens[p] for p in own]) for own in parts]
+        self._size = np.concatenate([self._size, np.array([len(f) // 4 for f in found], np.int64)])
+        self._ids = np.concatenate([self._ids, np.frombuffer(b"".join(found), np.uint32)])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self._number) > MAX_WORDS:
             self._clear()
-        words = [_BREAK.sub(" ", text).split(" ") for text in texts]
-        new = {w for text in words for w in text if w not in self._number}
-        if new:
-            self._learn(sorted(new))
+        known = len(self._number)
+        number = self._number.__getitem__
+        words = []
+        for text in texts:
+            own = text.replace("\n", " ").replace("\t", " ").split(" ")
+            words.append(np.fromiter(map(number, own), np.int64, len(own)))
+        if len(self._number) > known:
+            self._learn(list(islice(self._number, known, None)))
         ends = np.cumsum(self._size)
         out = []
-        for text in words:
-            at = np.fromiter(map(self._number.__getitem__, text), np.int64, len(text))
+        for at in words:
             size = self._size[at]
             shift = ends[at] - np.cumsum(size)
             out.append(self._ids[np.repeat(shift, size) + np.arange(size.sum())])

@@ -30,7 +30,7 @@ def test_first_fit_decreasing_equals_a_plain_search():
 
 def test_packed_pieces_hold_every_token_once(spark):
     draw = random.Random(8)
-    bits = ["a", "'s", "don't", " ", "  ", "\n", "\x0b", "\x1c", "é", "é", "😀", "<|endoftext|>", "1", "!?", "ß", "~", "~~"]
+    bits = ["a", "'s", "don't", " ", "  ", "\n", "\x0b", "\x1c", "é", "é", "😀", "<|endoftext|>", "1", "!?", "ß", "~", "~~", "&", "_", "İ", "Σ", "ÉA", "\u0301", "<|ENDOFTEXT|>"]
     texts = ["".join(draw.choices(bits, k=draw.randint(0, 40))) for _ in range(300)] + [None, "", "word " * 5000]
     docs = spark.createDataFrame([(i, t, "s", "l", 1, "x", "y") for i, t in enumerate(texts)], SCHEMA)
     pieces = packing.pack_documents(docs, length=256).toPandas().sort_values(["sequence_id", "offset"])
