@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlab.functions.columns import value_rank
-from rosterlab.operators.values import ENRICHED_CTES_SQL, enrich_rosters
+from rosterlab.operators.values import ENRICHED_COLUMNS, ENRICHED_CTES_SQL, enrich_rosters
 
 
 def franchises(rosters: DataFrame) -> DataFrame:
@@ -74,21 +74,7 @@ def depth_chart(enriched: DataFrame, slots: DataFrame) -> DataFrame:
                 ),
             }
         )
-        .select(
-            "league_id",
-            "franchise_name",
-            "player_id",
-            "player_name",
-            "team",
-            "age",
-            "pos",
-            "fp_id",
-            "value_2qb",
-            "pos_ecr",
-            "dyn_pos_ecr",
-            "roster_ord",
-            *DEPTH_COLUMNS_EXTRA,
-        )
+        .select(*[c for c in ENRICHED_COLUMNS if c in enriched.columns], *DEPTH_COLUMNS_EXTRA)
     )
 
 
@@ -115,10 +101,19 @@ def roster_depth(
     market_values: DataFrame,
     rankings: DataFrame,
     slots: DataFrame,
+    player_details: bool = True,
 ) -> DataFrame:
-    """Rosters to depth chart in one call: enrichment followed by ranking."""
+    """Rosters to depth chart in one call: enrichment followed by ranking.
+
+    Reports of totals need no ``player_details`` (name, club and age).
+    """
     enriched = enrich_rosters(
-        rosters, player_ids, market_values, rankings, keep_crosswalk_id=True
+        rosters,
+        player_ids,
+        market_values,
+        rankings,
+        keep_crosswalk_id=True,
+        player_details=player_details,
     )
     return depth_chart(enriched, slots)
 

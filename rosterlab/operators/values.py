@@ -117,6 +117,9 @@ ENRICHED_COLUMNS = [
 ]
 
 
+#: Columns that describe a player and that no total or rank depends on.
+PLAYER_DETAILS = ("player_name", "team", "age")
+
 #: Enriched columns that come from the roster itself.
 ROSTER_SIDE_COLUMNS = [
     c for c in ENRICHED_COLUMNS if c not in ("fp_id", "value_2qb", "pos_ecr", "dyn_pos_ecr")
@@ -131,6 +134,7 @@ def enrich_rosters(
     keep_crosswalk_id: bool = False,
     roster_columns: tuple[str, ...] = (),
     na_matches: bool = False,
+    player_details: bool = True,
 ) -> DataFrame:
     """Every rostered player with market value and season and dynasty rank.
 
@@ -139,13 +143,17 @@ def enrich_rosters(
     age are the roster's. ``keep_crosswalk_id`` also keeps the crosswalk's
     ``fantasypros_id``, which tells such twin rows apart when they have no
     value row; ``roster_columns`` keeps further roster columns. NULL ids
-    match nothing unless ``na_matches`` is set.
+    match nothing unless ``na_matches`` is set. Without ``player_details``
+    the result lacks name, club and age, which are then neither read nor
+    shuffled: Catalyst can't prune the columns of a distinct by itself.
     """
-    roster = distinct_roster_rows(rosters, ROSTER_SIDE_COLUMNS + list(roster_columns))
+    dropped = () if player_details else PLAYER_DETAILS
+    own = [c for c in ROSTER_SIDE_COLUMNS if c not in dropped]
+    roster = distinct_roster_rows(rosters, own + list(roster_columns))
     lookup = bounded_broadcast(value_lookup(player_ids, market_values, rankings, na_matches))
     extra = list(roster_columns) + (["fantasypros_id"] if keep_crosswalk_id else [])
     return roster.join(lookup, _same_id("player_id", "sleeper_id", na_matches), "left").select(
-        *ENRICHED_COLUMNS, *extra
+        *[c for c in ENRICHED_COLUMNS if c not in dropped], *extra
     )
 
 

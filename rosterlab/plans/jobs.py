@@ -33,6 +33,18 @@ def _depth(snap: Snapshot) -> DataFrame:
     )
 
 
+def _valued_depth(snap: Snapshot) -> DataFrame:
+    """The depth chart for reports of totals, without names, clubs and ages."""
+    return depth_ops.roster_depth(
+        snap.rosters(),
+        snap.player_ids(),
+        snap.market_values(),
+        snap.rankings(),
+        snap.slots(),
+        player_details=False,
+    )
+
+
 def _enriched(snap: Snapshot) -> DataFrame:
     return value_ops.enrich_rosters(
         snap.rosters(), snap.player_ids(), snap.market_values(), snap.rankings()
@@ -77,34 +89,34 @@ def bench_players(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def position_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total value per franchise and position."""
-    return strength_ops.position_values(_depth(Snapshot(spark, tables_dir)))
+    return strength_ops.position_values(_valued_depth(Snapshot(spark, tables_dir)))
 
 
 def position_values_starters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total value of each franchise's starters per position."""
-    return strength_ops.position_values(_depth(Snapshot(spark, tables_dir)), starters_only=True)
+    return strength_ops.position_values(_valued_depth(Snapshot(spark, tables_dir)), starters_only=True)
 
 
 def positional_strength(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each franchise's positional total beside its league's worst and best."""
-    return strength_ops.positional_strength(_depth(Snapshot(spark, tables_dir)))
+    return strength_ops.positional_strength(_valued_depth(Snapshot(spark, tables_dir)))
 
 
 def positional_strength_starters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The strength report counting starters only."""
     return strength_ops.positional_strength(
-        _depth(Snapshot(spark, tables_dir)), starters_only=True
+        _valued_depth(Snapshot(spark, tables_dir)), starters_only=True
     )
 
 
 def weakest_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Positions where a franchise's starters are its league's least valuable."""
-    return strength_ops.weakest_positions(_depth(Snapshot(spark, tables_dir)))
+    return strength_ops.weakest_positions(_valued_depth(Snapshot(spark, tables_dir)))
 
 
 def franchise_value_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """League power ranking by starter value."""
-    return strength_ops.franchise_value_ranking(_depth(Snapshot(spark, tables_dir)))
+    return strength_ops.franchise_value_ranking(_valued_depth(Snapshot(spark, tables_dir)))
 
 
 def approx_strength_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -329,4 +341,4 @@ def mutual_trade_partners(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def league_parity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spread of starter value across each league's franchises."""
-    return strength_ops.league_parity(_depth(Snapshot(spark, tables_dir)))
+    return strength_ops.league_parity(_valued_depth(Snapshot(spark, tables_dir)))

@@ -67,7 +67,8 @@ def test_flagship_plan_has_no_python_and_prunes_the_roster_scan(spark):
     roster_scans = [line for line in plan.splitlines() if "rosters.parquet" in line]
     assert roster_scans
     for line in roster_scans:
-        assert "pulled_at" not in line and "franchise_id" not in line
+        for unused in ["pulled_at", "franchise_id", "player_name", "team", "age"]:
+            assert f"{unused}:" not in line and f"{unused}#" not in line
         assert "EqualTo(season,2021)" in line
 
 
