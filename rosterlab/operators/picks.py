@@ -123,8 +123,9 @@ def draft_pick_values(
         F.coalesce(F.col("round_value"), F.lit(0.0))
         * F.pow(F.lit(float(discount_per_year)), years_out.cast("double")),
     )
+    # Summed as exact decimals, so that totals do not depend on the order of rows.
     pick_totals = valued.groupBy("league_id", "franchise_id").agg(
-        F.count(F.lit(1)).alias("n_picks"), F.sum("pick_value").alias("picks_value")
+        F.count(F.lit(1)).alias("n_picks"), F.sum(F.col("pick_value").cast("decimal(28,6)")).cast("double").alias("picks_value")
     )
     roster_totals = enriched.groupBy("league_id", "franchise_id").agg(
         sum_or_zero("value_2qb").alias("roster_value")

@@ -38,7 +38,10 @@ def write_trade_calculator(
     )
     stored = materialize(spark, enriched, paths["rosters"], cluster_by=["league_id"], mode=mode)
     write_table(
-        trade_ops.team_assets(stored), paths["team_assets"], cluster_by=["league_id"], mode=mode
+        trade_ops.team_assets(stored),
+        paths["team_assets"],
+        cluster_by=["league_id", "franchise_name", "list_rank"],
+        mode=mode,
     )
     write_table(
         trade_ops.trade_package_value(sides, snap.trade_items(), stored),

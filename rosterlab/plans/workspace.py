@@ -10,6 +10,7 @@ run or another job made.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -17,12 +18,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a fresh local one if unset."""
+    """The session's checkpoint folder, set to a fresh local one if unset.
+
+    On a cluster an unset folder is an error: executors could not reach a
+    local one.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     context = spark.sparkContext if _has_context(spark) else None
     if not root and context is not None:
         root = context.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.conf.get("spark.master", "")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="rosterlab-")
         if context is not None:
             context.setCheckpointDir(root)
