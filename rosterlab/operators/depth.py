@@ -47,14 +47,10 @@ def depth_chart(enriched: DataFrame, slots: DataFrame) -> DataFrame:
     ``pos_starters_league`` that times the number of franchises in the league;
     both are NULL at positions without slots. Ranks follow ``value_rank``:
     ties share a rank and unvalued players come last, one by one in roster
-    order, then ``fp_id``. When ``enriched`` carries the crosswalk id
-    (``enrich_rosters(keep_crosswalk_id=True)``), it breaks the last ties, so
-    the league and franchise ranks number twin rows in the same order.
+    order, then ``fp_id``.
     """
     slot_counts = slots.select("pos", "n_slots")
     unvalued_order = [F.col("roster_ord"), F.col("fp_id")]
-    if "fantasypros_id" in enriched.columns:
-        unvalued_order.append(F.col("fantasypros_id"))
     league = Window.partitionBy("league_id")
     return (
         enriched.join(slot_counts, "pos", "left")
@@ -112,7 +108,6 @@ def roster_depth(
         player_ids,
         market_values,
         rankings,
-        keep_crosswalk_id=True,
         player_details=player_details,
     )
     return depth_chart(enriched, slots)
@@ -147,13 +142,11 @@ depth AS (
   WINDOW lw AS (PARTITION BY e.league_id, e.pos
                 ORDER BY e.value_2qb DESC NULLS LAST,
                          CASE WHEN e.value_2qb IS NULL THEN e.roster_ord END ASC NULLS FIRST,
-                         CASE WHEN e.value_2qb IS NULL THEN e.fp_id END ASC NULLS FIRST,
-                         CASE WHEN e.value_2qb IS NULL THEN e.xwalk_id END ASC NULLS FIRST),
+                         CASE WHEN e.value_2qb IS NULL THEN e.fp_id END ASC NULLS FIRST),
          fw AS (PARTITION BY e.league_id, e.pos, e.franchise_name
                 ORDER BY e.value_2qb DESC NULLS LAST,
                          CASE WHEN e.value_2qb IS NULL THEN e.roster_ord END ASC NULLS FIRST,
-                         CASE WHEN e.value_2qb IS NULL THEN e.fp_id END ASC NULLS FIRST,
-                         CASE WHEN e.value_2qb IS NULL THEN e.xwalk_id END ASC NULLS FIRST))
+                         CASE WHEN e.value_2qb IS NULL THEN e.fp_id END ASC NULLS FIRST))
 """
 )
 

@@ -9,11 +9,10 @@ in the value sheet, a number on the ranking pages)::
                                                     number(fp_id) = rankings.player_id
 
 Everything on the right of ``rosters`` is player-level: it is bounded by the
-number of players, not by the number of leagues. It is built once as a small
-lookup keyed by the platform id, and the roster side joins it once. The
-lookup is broadcast after its row count is checked (``bounded_broadcast``),
-so the roster side is never shuffled by player id; a lookup over the bound
-falls back to a shuffle join.
+number of players, not by the number of leagues. The roster side joins each of
+these tables by itself, so Spark knows how small each one is and copies it to
+the roster rows instead of shuffling them. Tables too large for that are joined
+by a shuffle, where adaptive execution splits popular players.
 """
 
 from __future__ import annotations
@@ -22,7 +21,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlab.functions.columns import lenient_bigint, nan_to_null
-from rosterlab.functions.joins import bounded_broadcast
 from rosterlab.operators.rankings import ecr_lookup
 
 
@@ -61,34 +59,6 @@ def player_values(
     )
 
 
-def value_lookup(
-    player_ids: DataFrame,
-    market_values: DataFrame,
-    rankings: DataFrame,
-    na_matches: bool = False,
-) -> DataFrame:
-    """Value and both positional ranks per platform id (player-level).
-
-    Crosswalk rows left-joined to the value sheet on the provider id as text,
-    then to the ranks on the provider id as a number. A crosswalk row with no
-    value row keeps NULL value columns and, since ranks are reached through
-    the value row, no ranks either.
-    Columns: sleeper_id, fantasypros_id, fp_id, value_2qb, pos_ecr, dyn_pos_ecr.
-    """
-    ids = clean_crosswalk(player_ids)
-    if not na_matches:
-        ids = ids.where(F.col("sleeper_id").isNotNull())
-    values = clean_values(market_values).select(
-        "fp_id", "value_2qb", lenient_bigint("fp_id").alias("fp_num")
-    )
-    ranks = ecr_lookup(rankings).withColumnRenamed("player_id", "rank_player_id")
-    return (
-        ids.join(values, _same_id("fantasypros_id", "fp_id", na_matches), "left")
-        .join(ranks, F.col("fp_num") == F.col("rank_player_id"), "left")
-        .select("sleeper_id", "fantasypros_id", "fp_id", "value_2qb", "pos_ecr", "dyn_pos_ecr")
-    )
-
-
 def distinct_roster_rows(rosters: DataFrame, columns: list[str]) -> DataFrame:
     """The given roster columns, with feed copies (same ``roster_ord``) once.
 
@@ -131,29 +101,38 @@ def enrich_rosters(
     player_ids: DataFrame,
     market_values: DataFrame,
     rankings: DataFrame,
-    keep_crosswalk_id: bool = False,
     roster_columns: tuple[str, ...] = (),
     na_matches: bool = False,
     player_details: bool = True,
 ) -> DataFrame:
     """Every rostered player with market value and season and dynasty rank.
 
-    Players with no match are kept with NULL value columns; a player
-    crosswalked to two provider ids gives two rows. Position, name, club and
-    age are the roster's. ``keep_crosswalk_id`` also keeps the crosswalk's
-    ``fantasypros_id``, which tells such twin rows apart when they have no
-    value row; ``roster_columns`` keeps further roster columns. NULL ids
-    match nothing unless ``na_matches`` is set. Without ``player_details``
-    the result lacks name, club and age, which are then neither read nor
-    shuffled: Catalyst can't prune the columns of a distinct by itself.
+    A player crosswalked to two provider ids on the value sheet gives two rows;
+    a provider id missing from the sheet adds none. Players with no match are
+    kept once, with NULL value columns. Position, name, club and age are the
+    roster's. ``roster_columns`` keeps further roster columns. NULL ids match
+    nothing unless ``na_matches`` is set. Without ``player_details`` the result
+    lacks name, club and age, which are then neither read nor shuffled:
+    Catalyst can't prune the columns of a distinct by itself.
     """
     dropped = () if player_details else PLAYER_DETAILS
     own = [c for c in ROSTER_SIDE_COLUMNS if c not in dropped]
     roster = distinct_roster_rows(rosters, own + list(roster_columns))
-    lookup = bounded_broadcast(value_lookup(player_ids, market_values, rankings, na_matches))
-    extra = list(roster_columns) + (["fantasypros_id"] if keep_crosswalk_id else [])
-    return roster.join(lookup, _same_id("player_id", "sleeper_id", na_matches), "left").select(
-        *[c for c in ENRICHED_COLUMNS if c not in dropped], *extra
+    values = clean_values(market_values).select(
+        "fp_id", "value_2qb", lenient_bigint("fp_id").alias("fp_num")
+    )
+    # A semi join keeps Spark's size estimate of the crosswalk, a join would not.
+    valued_ids = (
+        clean_crosswalk(player_ids)
+        .select("sleeper_id", "fantasypros_id", F.lit(True).alias("valued"))
+        .join(values, _same_id("fantasypros_id", "fp_id", na_matches), "left_semi")
+    )
+    ranks = ecr_lookup(rankings).withColumnRenamed("player_id", "rank_player_id")
+    return (
+        roster.join(valued_ids, _same_id("player_id", "sleeper_id", na_matches), "left")
+        .join(values, _same_id("fantasypros_id", "fp_id", na_matches) & F.col("valued"), "left")
+        .join(ranks, F.col("fp_num") == F.col("rank_player_id"), "left")
+        .select(*[c for c in ENRICHED_COLUMNS if c not in dropped], *roster_columns)
     )
 
 
@@ -183,16 +162,15 @@ ecr AS (
         WHERE page IN ('consensus-cheatsheets', 'dynasty-overall') AND player_id IS NOT NULL)
   GROUP BY player_id),
 mvx AS (
-  SELECT fp_id, CASE WHEN isnan(value_2qb) THEN NULL ELSE value_2qb END AS value_2qb,
-         TRY_CAST(trunc(TRY_CAST(fp_id AS DOUBLE)) AS BIGINT) AS fp_num
-  FROM mv),
+  SELECT pi.sleeper_id, mv.fp_id,
+         CASE WHEN isnan(mv.value_2qb) THEN NULL ELSE mv.value_2qb END AS value_2qb,
+         TRY_CAST(trunc(TRY_CAST(mv.fp_id AS DOUBLE)) AS BIGINT) AS fp_num
+  FROM mv JOIN pi ON mv.fp_id = pi.fantasypros_id),
 enriched AS (
   SELECT r.league_id, r.franchise_name, r.player_id, r.player_name, r.team, r.age, r.pos,
-         m.fp_id, m.value_2qb, e.pos_ecr, e.dyn_pos_ecr, r.roster_ord,
-         pi.fantasypros_id AS xwalk_id
+         m.fp_id, m.value_2qb, e.pos_ecr, e.dyn_pos_ecr, r.roster_ord
   FROM r
-  LEFT JOIN pi ON r.player_id = pi.sleeper_id
-  LEFT JOIN mvx m ON pi.fantasypros_id = m.fp_id
+  LEFT JOIN mvx m ON r.player_id = m.sleeper_id
   LEFT JOIN ecr e ON m.fp_num = e.player_id)
 """
 

@@ -53,9 +53,9 @@ def load_market_values(market_values: DataFrame) -> Loaded:
 def load_rankings(rankings: DataFrame) -> Loaded:
     """Both ranking pages with parsed positional ranks.
 
-    One row per page and provider id with a usable rank: the smallest rank
-    and the smallest position label (by code points) among its rows. Rows
-    without an id or without digits in the label go to the quarantine.
+    Rows without an id or without a usable rank in the label go to the
+    quarantine. The others give one row per page and provider id, with their
+    smallest rank and their smallest position (by code points).
     Clean columns: page, player_id, pos, pos_ecr.
     """
     parsed = (
@@ -64,10 +64,9 @@ def load_rankings(rankings: DataFrame) -> Loaded:
         .withColumn("rank_num", first_int("pos_rank"))
     )
     clean = (
-        parsed.where(F.col("player_id").isNotNull())
+        parsed.where(F.col("player_id").isNotNull() & F.col("rank_num").isNotNull())
         .groupBy("page", "player_id")
         .agg(F.min("pos").alias("pos"), F.min("rank_num").alias("pos_ecr"))
-        .where(F.col("pos_ecr").isNotNull())
     )
     quarantine = parsed.where(
         F.col("player_id").isNull() | F.col("rank_num").isNull()
@@ -125,12 +124,11 @@ FROM mv WHERE fp_id IS NOT NULL
 
 #: Reference SQL (DuckDB) for the clean table of ``load_rankings``.
 LOAD_RANKINGS_SQL = """
-SELECT page, player_id, MIN(pos) AS pos,
-       MIN(TRY_CAST(regexp_extract(pos_rank, '([0-9]+)', 1) AS INTEGER)) AS pos_ecr
-FROM rankings
+SELECT page, player_id, MIN(pos) AS pos, MIN(e) AS pos_ecr
+FROM (SELECT *, TRY_CAST(regexp_extract(pos_rank, '([0-9]+)', 1) AS INTEGER) AS e FROM rankings)
 WHERE page IN ('consensus-cheatsheets', 'dynasty-overall') AND player_id IS NOT NULL
+  AND e IS NOT NULL
 GROUP BY page, player_id
-HAVING MIN(TRY_CAST(regexp_extract(pos_rank, '([0-9]+)', 1) AS INTEGER)) IS NOT NULL
 """
 
 #: Reference SQL (DuckDB) for the clean table of ``load_player_crosswalk``.
