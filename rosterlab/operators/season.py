@@ -166,6 +166,44 @@ def season_summary(weekly: DataFrame, matchups: DataFrame) -> DataFrame:
     )
 
 
+def all_play_records(weekly: DataFrame, matchups: DataFrame) -> DataFrame:
+    """Each franchise's record had it played every other franchise every week.
+
+    ``luck`` is the number of wins above what that record would give over the
+    games played; NULL when there was nobody to compare with.
+    Columns: league_id, sim, franchise_id, franchise_name, n_games, h2h_wins,
+    all_play_wins, all_play_losses, all_play_ties, expected_wins, luck.
+    """
+    weeks = (
+        _game_sides(weekly, matchups)
+        .groupBy(*FRANCHISE_WEEK)
+        .agg(
+            F.min("franchise_name").alias("franchise_name"),
+            F.count(F.lit(1)).alias("games"),
+            F.count(F.when(F.col("own_points") > F.col("opponent_points"), F.lit(1))).alias("won"),
+            F.max("own_points").alias("points"),
+        )
+    )
+    week = Window.partitionBy("league_id", "sim", "week")
+    fewer = F.rank().over(week.orderBy("points")) - 1
+    more = F.rank().over(week.orderBy(F.desc("points"))) - 1
+    compared = F.col("all_play_wins") + F.col("all_play_losses") + F.col("all_play_ties")
+    return (
+        weeks.withColumns({"fewer": fewer, "more": more, "others": F.count(F.lit(1)).over(week) - 1})
+        .groupBy("league_id", "sim", "franchise_id")
+        .agg(
+            F.min("franchise_name").alias("franchise_name"),
+            F.sum("games").alias("n_games"),
+            F.sum("won").alias("h2h_wins"),
+            F.sum("fewer").alias("all_play_wins"),
+            F.sum("more").alias("all_play_losses"),
+            F.sum(F.col("others") - F.col("fewer") - F.col("more")).alias("all_play_ties"),
+        )
+        .withColumn("expected_wins", F.try_divide(F.col("n_games") * F.col("all_play_wins"), compared))
+        .withColumn("luck", F.col("h2h_wins") - F.col("expected_wins"))
+    )
+
+
 def standings(summary: DataFrame) -> DataFrame:
     """Standings per league and simulated season, best team first.
 
@@ -355,6 +393,28 @@ standing AS (
 WEEKLY_LINEUP_POINTS_SQL = "WITH " + _WEEKLY_CTES + "SELECT * FROM weekly"
 #: Reference SQL (DuckDB) for ``season_summary``.
 SEASON_SUMMARY_SQL = "WITH " + _WEEKLY_CTES + "SELECT * FROM summary"
+#: Reference SQL (DuckDB) for ``all_play_records``.
+ALL_PLAY_RECORDS_SQL = (
+    "WITH "
+    + _WEEKLY_CTES
+    + """,
+fw AS (SELECT DISTINCT league_id, sim, week, franchise_id, own_points FROM sides),
+cmp AS (SELECT a.league_id, a.sim, a.franchise_id,
+               COUNT(CASE WHEN a.own_points > b.own_points THEN 1 END) AS w,
+               COUNT(CASE WHEN a.own_points < b.own_points THEN 1 END) AS l,
+               COUNT(CASE WHEN a.own_points = b.own_points THEN 1 END) AS t
+        FROM fw a LEFT JOIN fw b ON a.league_id = b.league_id AND a.sim = b.sim AND a.week = b.week
+                                AND a.franchise_id <> b.franchise_id
+        GROUP BY a.league_id, a.sim, a.franchise_id),
+g AS (SELECT league_id, sim, franchise_id, COUNT(*) AS n_games FROM matchups GROUP BY ALL)
+SELECT league_id, sim, franchise_id, s.franchise_name, n_games, s.h2h_wins, w AS all_play_wins,
+       l AS all_play_losses, t AS all_play_ties,
+       n_games * w / NULLIF(w + l + t, 0) AS expected_wins,
+       s.h2h_wins - n_games * w / NULLIF(w + l + t, 0) AS luck
+FROM summary s JOIN cmp USING (league_id, sim, franchise_id) JOIN g USING (league_id, sim, franchise_id)
+"""
+)
+
 #: Reference SQL (DuckDB) for ``standings``.
 STANDINGS_SQL = "WITH " + _WEEKLY_CTES + "SELECT * FROM standing"
 

@@ -176,18 +176,22 @@ def _away_list(candidates: DataFrame, k: int, franchise: str | None) -> DataFram
     )
 
 
+def spare_players(depth: DataFrame) -> DataFrame:
+    """Bench players outside the league's starting range on the dynasty page."""
+    return depth.where(
+        (F.col("dyn_pos_ecr") > F.col("pos_starters_league"))
+        & (F.col("roster_pos_rank") > F.col("pos_starters_team"))
+        & (F.col("dyn_pos_ecr") > F.col("pos_starters_team"))
+    )
+
+
 def trade_away_bench(depth: DataFrame, k: int = 5, franchise: str | None = None) -> DataFrame:
     """A franchise's most valuable bench players outside dynasty starting range.
 
     Candidates sit on the bench and rank outside the league's starting range
     on the dynasty page. The ``k`` most valuable per franchise are kept.
     """
-    candidates = depth.where(
-        (F.col("dyn_pos_ecr") > F.col("pos_starters_league"))
-        & (F.col("roster_pos_rank") > F.col("pos_starters_team"))
-        & (F.col("dyn_pos_ecr") > F.col("pos_starters_team"))
-    )
-    return _away_list(candidates, k, franchise)
+    return _away_list(spare_players(depth), k, franchise)
 
 
 def trade_away_consensus(
@@ -305,14 +309,15 @@ TRADE_TARGETS_SQL = "WITH " + DEPTH_CTES_SQL + _WORST + _TARGETS.format(worst="w
 #: Reference SQL (DuckDB) for ``trade_targets`` with the strict worst starter.
 TRADE_TARGETS_STRICT_SQL = "WITH " + DEPTH_CTES_SQL + _WORST + _TARGETS.format(worst="wss")
 
+#: Reference SQL (DuckDB) CTEs ending in ``tt``, the trade targets.
+TRADE_TARGETS_CTES_SQL = (
+    "WITH " + DEPTH_CTES_SQL + _WORST + ", tt AS (" + _TARGETS.format(worst="ws") + ")"
+)
+
 #: Reference SQL (DuckDB) for ``trade_target_counts``.
 TRADE_TARGET_COUNTS_SQL = (
-    "WITH "
-    + DEPTH_CTES_SQL
-    + _WORST
-    + ", tt AS ("
-    + _TARGETS.format(worst="ws")
-    + """)
+    TRADE_TARGETS_CTES_SQL
+    + """
 SELECT league_id, for_franchise, franchise_name, COUNT(*) AS n_targets,
        COALESCE(SUM(value_2qb), 0.0) AS target_value
 FROM tt GROUP BY league_id, for_franchise, franchise_name

@@ -25,7 +25,7 @@ _CSV_OPTIONS = {
 # On read, an unquoted empty field is NULL by itself; a NULL marker that never
 # occurs in text keeps a quoted "" as the empty string instead of NULL. Quoted
 # text may hold line breaks.
-_CSV_READ_OPTIONS = {**_CSV_OPTIONS, "nullValue": "\u0000", "multiLine": "true"}
+CSV_READ_OPTIONS = {**_CSV_OPTIONS, "nullValue": "\u0000", "multiLine": "true"}
 
 
 def relabel(df: DataFrame, labels: dict[str, str]) -> DataFrame:
@@ -45,13 +45,13 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     another order still lands each column in the right place; the text is
     then cast to the declared type.
     """
-    header = spark.read.options(**_CSV_READ_OPTIONS).csv(path).columns
+    header = spark.read.options(**CSV_READ_OPTIONS).csv(path).columns
     missing = [f.name for f in schema.fields if f.name not in header]
     if missing:
         raise ValueError(f"CSV report {path} lacks column(s): {', '.join(missing)}")
     as_text = StructType([StructField(name, StringType(), True) for name in header])
     raw = (
-        spark.read.options(**_CSV_READ_OPTIONS)
+        spark.read.options(**CSV_READ_OPTIONS)
         .option("enforceSchema", "false")
         .schema(as_text)
         .csv(path)

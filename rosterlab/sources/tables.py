@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlab import schemas
+from rosterlab.sources.reports import CSV_READ_OPTIONS
 
 #: The season the analyser covers unless told otherwise.
 DEFAULT_SEASON = 2021
@@ -72,14 +73,27 @@ def read_csv_table(
     """Scan a CSV export (a value sheet, a crosswalk) as table ``name``.
 
     Every field is read as text and bound by header name, since a CSV schema
-    would bind by position; ``null_value`` marks missing values.
+    would bind by position; ``null_value`` marks missing values. Quoted text may
+    hold commas, quotes and line breaks.
     """
-    raw = spark.read.options(header="true", nullValue=null_value, inferSchema="false").csv(path)
+    raw = spark.read.options(**{**CSV_READ_OPTIONS, "nullValue": null_value}).csv(path)
     return conform(raw, name)
 
 
-def read_json_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Scan JSON lines (a ranking page dump, a roster feed) as table ``name``."""
+def read_json_table(
+    spark: SparkSession, path: str, name: str, required: list[str] | None = None
+) -> DataFrame:
+    """Scan JSON lines (a ranking page dump, a roster feed) as table ``name``.
+
+    Lines may leave fields out. A ``required`` field that no line has is an
+    error; finding out takes a pass over the feed.
+    """
+    if required:
+        field = F.explode(F.json_object_keys("value")).alias("field")
+        found = spark.read.text(path).select(field).where(F.col("field").isin(required)).distinct()
+        missing = sorted(set(required) - {row.field for row in found.collect()})
+        if missing:
+            raise MissingColumnsError(f"feed {name} lacks column(s): {', '.join(missing)}")
     return conform(spark.read.schema(schemas.TABLES[name]).json(path), name)
 
 
@@ -97,17 +111,34 @@ def default_slots(spark: SparkSession) -> DataFrame:
 class Snapshot:
     """The snapshot tables of one tables directory, read lazily on demand."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, season: int = DEFAULT_SEASON):
+    def __init__(
+        self,
+        spark: SparkSession,
+        tables_dir: str,
+        season: int = DEFAULT_SEASON,
+        league_ids: list[str] | None = None,
+    ):
         self.spark = spark
         self.tables_dir = tables_dir
         self.season = season
+        self.league_ids = league_ids
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
 
+    def league_table(self, name: str) -> DataFrame:
+        """The rows of a league-level table that belong to the chosen leagues."""
+        return scope_leagues(self.table(name), self.league_ids)
+
     # Player-level feeds: one copy, independent of the number of leagues.
     def slots(self) -> DataFrame:
-        return self.table("slots")
+        """The slots table, or the built-in slots where there is none."""
+        try:
+            return self.table("slots")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return default_slots(self.spark)
 
     def players(self) -> DataFrame:
         return self.table("players")
@@ -123,22 +154,22 @@ class Snapshot:
 
     # League-level tables, scoped to the season at the scan.
     def rosters(self) -> DataFrame:
-        return self.table("rosters").where(F.col("season") == F.lit(self.season))
+        return self.league_table("rosters").where(F.col("season") == F.lit(self.season))
 
     def draft_picks(self) -> DataFrame:
-        return self.table("draft_picks").where(F.col("season") == F.lit(self.season))
+        return self.league_table("draft_picks").where(F.col("season") == F.lit(self.season))
 
     def roster_scores(self) -> DataFrame:
-        return self.table("roster_scores")
+        return self.league_table("roster_scores")
 
     def matchups(self) -> DataFrame:
-        return self.table("matchups")
+        return self.league_table("matchups")
 
     def trade_sides(self) -> DataFrame:
-        return self.table("trade_sides")
+        return self.league_table("trade_sides")
 
     def trade_items(self) -> DataFrame:
-        return self.table("trade_items")
+        return self.league_table("trade_items")
 
 
 def scope_leagues(df: DataFrame, league_ids: list[str] | None) -> DataFrame:

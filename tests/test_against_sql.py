@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 from compare import assert_same_rows, data_dir, duckdb_rows
 
-from rosterlab.operators import depth, picks, quality, rankings, season, strength, trades
+from rosterlab.operators import deals, depth, picks, quality, rankings, season, strength, trades
 from rosterlab.operators import values, waivers
 from rosterlab.plans import analyser, calculator, export, jobs, season_report, upserts
 from rosterlab.sources import loaders
@@ -46,6 +46,10 @@ CASES = {
     "team_assets": (jobs.team_assets, trades.TEAM_ASSETS_SQL),
     "trade_package_value": (jobs.trade_package_value, trades.TRADE_PACKAGE_VALUE_SQL),
     "trade_value_balance": (jobs.trade_value_balance, trades.TRADE_VALUE_BALANCE_SQL),
+    "trade_offers": (jobs.trade_offers, deals.TRADE_OFFERS_SQL),
+    "trade_partner_fit": (jobs.trade_partner_fit, deals.TRADE_PARTNER_FIT_SQL),
+    "trade_lineup_impact": (jobs.trade_lineup_impact, deals.TRADE_LINEUP_IMPACT_SQL),
+    "all_play_records": (jobs.all_play_records, season.ALL_PLAY_RECORDS_SQL),
     "free_agents": (jobs.free_agents, waivers.FREE_AGENTS_SQL),
     "top_free_agents": (jobs.top_free_agents, waivers.TOP_FREE_AGENTS_SQL),
     "free_agent_upgrades": (jobs.free_agent_upgrades, waivers.FREE_AGENT_UPGRADES_SQL),

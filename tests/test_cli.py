@@ -28,3 +28,14 @@ def test_analyser_command_writes_all_reports(spark):
     targets = jobs.trade_targets_strict(spark, tables)
     written = spark.read.parquet(f"{out}/strict/trade_targets").select(*targets.columns)
     assert_same_rows(written, targets.toPandas())
+
+
+def test_query_command_keeps_chosen_league_and_team(spark):
+    tables = data_dir("sf0.001")
+    full = jobs.trade_targets(spark, tables).toPandas()
+    league, team = full.league_id[0], full.for_franchise[0]
+    out = tempfile.mkdtemp(prefix="rosterlab-cli-")
+    main(["query", "trade_targets", "--tables", tables, "--out", f"{out}/targets",
+          "--league", league, "--team", team])
+    want = full[(full.league_id == league) & (full.for_franchise == team)]
+    assert_same_rows(spark.read.parquet(f"{out}/targets"), want)
