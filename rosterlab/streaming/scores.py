@@ -39,9 +39,8 @@ from rosterlab.operators import season as season_ops
 SEASON_KEY = ["league_id", "sim"]
 TABLE_NAMES = ("weekly", "results", "standings", "mvps")
 
-#: A batch touching at most this many leagues (and sims) reads only their
-#: folders back; a larger batch touches most of the table and reads it all.
-MAX_PRUNED_KEYS = 5000
+#: Seasons fall into this many hash values, by which a batch finds its folders.
+SEASON_HASHES = 4096
 
 
 def _schema(*fields: tuple[str, object]) -> StructType:
@@ -198,23 +197,15 @@ class ScoreTables:
             self._replace("mvps", season_ops.positional_mvps(totals))
 
 
-def _folder_filter(seasons: DataFrame) -> Column | None:
+def _folder_filter(seasons: DataFrame) -> Column:
     """A filter on the folder columns covering the given (league, sim) pairs.
 
-    ``league_id IN (...) AND sim IN (...)`` is a superset of the pairs that
-    Spark prunes folders with before reading; the exact pairs are then kept
-    by a semi join. At most ``MAX_PRUNED_KEYS`` leagues and sims are fetched
-    to build it; beyond that the batch reads every folder.
+    Spark prunes folders with it before reading. It names hash values of the
+    pairs, at most ``SEASON_HASHES`` however large the batch; the exact pairs
+    are then kept by a semi join.
     """
-
-    def values(name: str) -> list:
-        column = seasons.select(name).distinct().limit(MAX_PRUNED_KEYS + 1)
-        return [row[0] for row in column.collect()]
-
-    leagues, sims = values("league_id"), values("sim")
-    if not leagues or len(leagues) > MAX_PRUNED_KEYS or len(sims) > MAX_PRUNED_KEYS:
-        return None
-    return F.col("league_id").isin(leagues) & F.col("sim").isin(sims)
+    part = F.pmod(F.xxhash64(*SEASON_KEY), F.lit(SEASON_HASHES))
+    return part.isin([row[0] for row in seasons.select(part).distinct().collect()])
 
 
 def score_stream(
