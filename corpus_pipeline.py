@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlab.llm.jaccard_join import near_duplicate_classes
-from rosterlab.llm.mixing import mix_documents
+from rosterlab.llm.mixing import mix_documents, repeat_rows
 from rosterlab.llm.packing import pack_documents
 from rosterlab.llm.pii import redact_personal_data
 from rosterlab.llm.quality import keep_good_documents
@@ -41,8 +41,11 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """A draw of the documents that evens out sources, languages and topics."""
-    return mix_documents(docs).where("kept").select("row.*")
+    """A mix of the documents that evens out sources, languages and topics.
+
+    Documents of sources, languages and topics with few tokens may repeat.
+    """
+    return repeat_rows(mix_documents(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

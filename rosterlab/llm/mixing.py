@@ -3,8 +3,9 @@
 A training mix has wanted shares of tokens per source, per language and per
 topic. Iterative proportional fitting ("raking") finds weights that meet all of
 them at once: the table of token counts per (source, language, topic) is scaled
-to one set of shares after the other until nothing changes. Each document then
-stays with the probability that its cell's weight asks for.
+to one set of shares after the other until nothing changes. Each document is
+then taken as often as its cell's weight asks for: cells that have too many
+tokens lose documents, and those of cells that have too few are repeated.
 
 All of it is built from Spark SQL functions. Cells are few compared to
 documents, but their number may grow with the sources, so they stay in tables.
@@ -21,7 +22,7 @@ ROUNDS = 8
 #: Targets that are not given are the present shares raised to this power and
 #: scaled to one. Below one it lifts small sources against large ones.
 FLATTEN = 0.7
-#: Share of all tokens to keep.
+#: Tokens of the mix, as a share of all tokens.
 KEEP = 0.8
 
 _SIDES = ["source", "lang", "topic"]
@@ -77,23 +78,16 @@ def rake(cells: DataFrame, targets: dict[str, dict[str, float]] | None = None) -
     return fitted
 
 
-def calibrated(cells: DataFrame, keep: float = KEEP) -> DataFrame:
-    """``cells`` with ``probability``, with which their documents stay.
+def copy_rates(cells: DataFrame, keep: float = KEEP) -> DataFrame:
+    """``cells`` with ``rate``, how many copies of each document the mix takes.
 
-    Probabilities are in proportion to weight per token, but at most one. The
-    common factor is the smallest of a fine scale that keeps the share ``keep``
-    of all tokens.
+    Rates are in proportion to weight per token, and the mix has the share
+    ``keep`` of all tokens. Cells that are small for their weight have rates
+    above one. A cell without tokens has rate one.
     """
-    total = cells.agg(F.sum("tokens")).first()[0] or 1
-    ratio = F.when(F.col("tokens") > 0, F.col("weight") * total / F.col("tokens")).otherwise(1.0)
-    scale = F.transform(F.sequence(F.lit(-60), F.lit(240)), lambda i: F.pow(F.lit(1.05), i.cast("double")))
-    reached = (
-        cells.select("tokens", ratio.alias("ratio"), F.explode(scale).alias("factor"))
-        .groupBy("factor")
-        .agg(F.sum(F.col("tokens") * F.least(F.lit(1.0), F.col("factor") * F.col("ratio"))).alias("kept"))
-    )
-    factor = reached.where(F.col("kept") >= keep * total).agg(F.min("factor")).first()[0] or 1.05**240
-    return cells.withColumn("probability", F.least(F.lit(1.0), ratio * factor))
+    total, weight = cells.agg(F.sum("tokens"), F.sum("weight")).first()
+    rate = F.col("weight") * (keep * (total or 0) / (weight or 1.0)) / F.col("tokens")
+    return cells.withColumn("rate", F.when(F.col("tokens") > 0, rate).otherwise(1.0))
 
 
 def mix_documents(
@@ -111,10 +105,12 @@ def mix_documents(
     """``docs`` as one column ``row``, with the decision on each document.
 
     Beside ``row`` come ``source``, ``lang``, ``topic``, ``tokens`` (words),
-    ``probability`` and ``kept``. The draw depends on the identifier and
-    ``seed`` only, so a rerun keeps the same documents and rows that repeat an
-    identifier stay or go together. A NULL source, language or topic is a value
-    of its own. A document without words always stays: it adds no tokens.
+    ``rate``, ``copies`` (how often the mix has the document) and ``kept``
+    (whether it has it at all). ``copies`` is the whole part of ``rate``, and
+    one more with the probability of the rest. This draw depends on the
+    identifier and ``seed`` only, so a rerun gives the same mix. A NULL source,
+    language or topic is a value of its own. A document without words stays
+    once: it adds no tokens.
     """
     text = F.coalesce(F.col(f"row.{text_col}"), F.lit(""))
     rows = docs.select(F.struct("*").alias("row")).select(
@@ -125,9 +121,16 @@ def mix_documents(
         F.size(F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "")).cast("long").alias("tokens"),
     )
     cells = rake(rows.groupBy(*_SIDES).agg(F.sum("tokens").alias("tokens")), targets)
-    cells = materialize(docs.sparkSession, calibrated(cells, keep), f"{run_folder(docs.sparkSession, 'mixing')}/probabilities")
+    cells = materialize(docs.sparkSession, copy_rates(cells, keep), f"{run_folder(docs.sparkSession, 'mixing')}/rates")
     same = rows["source"].eqNullSafe(cells["source"]) & rows["lang"].eqNullSafe(cells["lang"]) & rows["topic"].eqNullSafe(cells["topic"])
     draw = F.pmod(F.xxhash64(F.col(f"row.{id_col}"), F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
+    # The draw is below one, so this is the whole part of the rate or one more.
+    copies = F.when(rows["tokens"] == 0, 1).otherwise(F.ceil(F.col("rate") - draw).cast("int"))
     return rows.join(cells, same, "left").select(
-        "row", *[rows[c] for c in [*_SIDES, "tokens"]], "probability", ((draw < F.col("probability")) | (rows["tokens"] == 0)).alias("kept")
+        "row", *[rows[c] for c in [*_SIDES, "tokens"]], "rate", copies.alias("copies"), (copies > 0).alias("kept")
     )
+
+
+def repeat_rows(mixed: DataFrame) -> DataFrame:
+    """The mix itself: every row of ``mix_documents`` as often as it has copies."""
+    return mixed.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")

@@ -78,9 +78,9 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Which documents stay in a mix that evens out sources and languages."""
+    """How often a mix that evens out sources and languages has each document."""
     mixed = mixing.mix_documents(_documents(spark, tables_dir))
-    return mixed.select(F.col("row.doc_id").alias("doc_id"), "source", "lang", "topic", "tokens", "probability", "kept")
+    return mixed.select(F.col("row.doc_id").alias("doc_id"), "source", "lang", "topic", "tokens", "rate", "copies", "kept")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -66,6 +66,20 @@ def test_a_mix_keeps_about_the_asked_share(spark):
     assert got[got.kept].tokens.sum() / got.tokens.sum() == pytest.approx(0.7, abs=0.06)
 
 
+def test_a_mix_meets_its_targets_with_small_sources(spark):
+    draw = random.Random(11)
+    rows = [(i, "w " * draw.randint(1, 50), "b" if i % 10 == 0 else "a", "en" if i % 3 else "de", 1, "x", "y") for i in range(6000)]
+    docs = spark.createDataFrame([*rows, (6000, None, "b", "en", 1, "x", "y")], SCHEMA)
+    mixed = mixing.mix_documents(docs, targets={"source": {"a": 0.5, "b": 0.5}, "lang": {"en": 0.5, "de": 0.5}})
+    got = mixing.repeat_rows(mixed).toPandas()
+    assert got.columns.tolist() == docs.columns
+    assert (got.doc_id == 6000).sum() == 1
+    got["words"] = got.text.fillna("").str.split().str.len()
+    assert got.words.sum() / sum(len(r[1].split()) for r in rows) == pytest.approx(mixing.KEEP, abs=0.03)
+    for side in ("source", "lang"):
+        assert (got.groupby(side).words.sum() / got.words.sum()).tolist() == pytest.approx([0.5, 0.5], abs=0.03)
+
+
 def test_languages_of_held_out_texts(spark):
     words = {"en": "the and of ing tion was with", "de": "der und sch ein ung ich für", "fr": "le des eau que été est aux"}
     draw = random.Random(10)
