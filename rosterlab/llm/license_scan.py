@@ -5,6 +5,9 @@ words changed. So each template is aligned with the text around its words:
 words that occur once in both are anchors, the longest increasing run of them
 is kept, and the gaps between are aligned the same way. The share of the
 template's words that found a partner is its coverage.
+
+Neighbouring licences differ in a word or two. So templates mark the words that
+tell them apart, and these must be in the text as they stand.
 """
 
 from __future__ import annotations
@@ -18,26 +21,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from rosterlab.llm.batches import slices, texts_as_bytes
+from rosterlab.llm.license_notices import TEMPLATES
 from rosterlab.llm.shingles import hash_words
 
 MIN_COVERAGE = 0.8
 
-#: Notices and licence texts by SPDX identifier. One licence can have several.
-TEMPLATES: list[tuple[str, str]] = [
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            "associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
-            "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
-            "copies of the Software, and to permit persons to whom the Software is furnished to do so"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                "General Public License as published by the Free Software Foundation, either version 3 of the License"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                     "provided that the following conditions are met"),
-]
-
 _LETTERS = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in bytes(range(256)).lower())
 
 
@@ -101,6 +89,62 @@ def find_template(words: np.ndarray, template: list[int], coverage: float) -> li
     return found
 
 
+def marked_words(template: str) -> list[tuple[int, int]]:
+    """First and end word of every stretch that stands between stars."""
+    marks, at = [], 0
+    for n, part in enumerate(template.split("*")):
+        size = len(part.encode().translate(_LETTERS).split())
+        if n % 2:
+            marks.append((at, at + size))
+        at += size
+    return marks
+
+
+def find_marked(
+    words: np.ndarray, template: list[int], marks: list[tuple[int, int]], coverage: float
+) -> list[tuple[int, int, float, frozenset[int]]]:
+    """Places where ``template`` is covered and has all its marked words.
+
+    Each is first word, end, coverage and the places of the marked words. The
+    first marked stretch is looked up, and the words on both sides are aligned.
+    """
+    lo, hi = marks[0]
+    same = np.ones(max(len(words) - (hi - lo) + 1, 0), bool)
+    for k, word in enumerate(template[lo:hi]):
+        same &= words[k : k + len(same)] == word
+    found = []
+    for at in np.flatnonzero(same).tolist():
+        start, end = max(at - 2 * lo, 0), at + hi - lo
+        place = {j: i + start for i, j in align(words[start:at].tolist(), template[:lo])}
+        place |= {j: at + j - lo for j in range(lo, hi)}
+        place |= {j + hi: i + end for i, j in align(words[end : end + 2 * (len(template) - hi)].tolist(), template[hi:])}
+        whole = all(place.get(j) == place.get(a, -1) + j - a for a, b in marks for j in range(a, b))
+        if whole and len(place) >= coverage * len(template):
+            marked = frozenset(place[j] for a, b in marks for j in range(a, b))
+            found.append((min(place.values()), max(place.values()) + 1, len(place) / len(template), marked))
+    return found
+
+
+def _without_weaker(found: list[dict]) -> list[dict]:
+    """``found`` without what a closer template explains.
+
+    A find goes if another has all its marked words and more, or is of the same
+    licence and shares some of them. Those without marked words stay.
+    """
+    kept, taken, owners = [], set(), {}
+    for x in sorted(found, key=lambda x: (-len(x["marked"]), -x["coverage"], -x["size"], x["first_word"])):
+        marked = x["marked"]
+        if marked and (
+            any((x["license"], i) in taken for i in marked) or any(marked < other for other in owners.get(min(marked), []))
+        ):
+            continue
+        kept.append(x)
+        for i in marked:
+            taken.add((x["license"], i))
+            owners.setdefault(i, []).append(marked)
+    return kept
+
+
 def scan_licenses(
     docs: DataFrame,
     *,
@@ -115,7 +159,8 @@ def scan_licenses(
     largest coverage, then of the longest template, then the first in the
     text; NULL if none) and ``found``, an array of (``license``, ``coverage``,
     ``first_word``, ``end_word``) by place, where words are runs of letters and
-    digits. A NULL or empty text has none. Repeated rows and NULL identifiers
+    digits. Stars in ``templates`` enclose words that a text must have. A NULL
+    or empty text has none. Repeated rows and NULL identifiers
     are kept; other columns are ignored.
     """
     templates = TEMPLATES if templates is None else templates
@@ -124,28 +169,38 @@ def scan_licenses(
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashed = [hash_words([text.encode().translate(_LETTERS)])[0] for _, text in templates]
+        marks = [marked_words(text) for _, text in templates]
         every = np.unique(np.concatenate([np.empty(0, np.uint64), *hashed]))
         maybe = np.zeros(1 << 16, bool)
         maybe[every >> np.uint64(48)] = True
-        member = np.array([np.isin(every, h) for h in hashed]).reshape(len(hashed), len(every)).astype(np.int32)
+        member = np.array([np.isin(every, h) for h in hashed]).reshape(len(hashed), len(every)).astype(np.float32)
         least = coverage * member.sum(axis=1)
+        needed = [[w for a, b in own for w in h[a:b]] for own, h in zip(marks, hashed)]
+        must = np.array([np.isin(every, np.array(n, np.uint64)) for n in needed]).reshape(member.shape).astype(np.float32)
         for batch in batches:
             for part in slices(batch):
                 words, first = hash_words([t.translate(_LETTERS) for t in part.column("text").to_pylist()])
                 # Which template words does each text have at all?
                 at = np.flatnonzero(maybe[words >> np.uint64(48)])
                 at = at[np.isin(words[at], every)]
-                has = np.zeros((part.num_rows, len(every)), np.int32)
+                has = np.zeros((part.num_rows, len(every)), np.float32)
                 has[np.searchsorted(first, at, side="right") - 1, np.searchsorted(every, words[at])] = 1
                 found: list[list[dict]] = [[] for _ in range(part.num_rows)]
-                for row, t in zip(*np.nonzero((has @ member.T >= least) & (least > 0))):
-                    for lo, hi, share in find_template(words[first[row] : first[row + 1]], hashed[t].tolist(), coverage):
+                likely = (has @ member.T >= least) & (least > 0) & (has @ must.T >= must.sum(axis=1))
+                for row, t in zip(*np.nonzero(likely)):
+                    text, template = words[first[row] : first[row + 1]], hashed[t].tolist()
+                    if marks[t]:
+                        places = find_marked(text, template, marks[t], coverage)
+                    else:
+                        places = [(*x, frozenset()) for x in find_template(text, template, coverage)]
+                    for lo, hi, share, marked in places:
                         found[row].append(
-                            {"license": templates[t][0], "coverage": share, "first_word": lo, "end_word": hi, "size": len(hashed[t])}
+                            {"license": templates[t][0], "coverage": share, "first_word": lo, "end_word": hi, "size": len(template), "marked": marked}
                         )
+                found = [_without_weaker(f) for f in found]
                 best = [max(f, key=lambda x: (x["coverage"], x["size"], -x["first_word"]))["license"] if f else None for f in found]
                 kinds = pa.list_(pa.struct([("license", pa.string()), ("coverage", pa.float64()), ("first_word", pa.int64()), ("end_word", pa.int64())]))
-                rows = [[{k: v for k, v in x.items() if k != "size"} for x in sorted(f, key=lambda x: x["first_word"])] for f in found]
+                rows = [[{k: v for k, v in x.items() if k not in ("size", "marked")} for x in sorted(f, key=lambda x: x["first_word"])] for f in found]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array([len(f) for f in found], pa.int64()), pa.array(best, pa.string()), pa.array(rows, kinds)],
                     names=["doc_id", "n_licenses", "license", "found"],

@@ -137,6 +137,15 @@ def test_licences_are_found_despite_changes(spark):
     assert found[1].found[0]["first_word"] == 500 and found[1].found[0]["coverage"] > 0.85
 
 
+def test_no_licence_is_taken_for_its_neighbour(spark):
+    cases = [
+        ("Released under the BSD License.", "MIT"), ("Licensed under CC BY 4.0.", "CC-BY-NC-4.0"), ("Licensed under CC BY-SA 4.0.", "CC-BY-NC-4.0"),
+        ("This work is licensed under the GNU General Public License, version 2.", "GPL-3.0"), ("Licensed under the Apache License, Version 1.1.", "Apache-2.0"),
+    ]
+    found = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(t for t, _ in cases)), "doc_id long, text string")).collect()
+    assert all(cases[r.doc_id][1] not in {f["license"] for f in r.found} for r in found)
+
+
 def test_alignment_is_increasing_and_pairs_equal_words():
     draw = random.Random(3)
     for _ in range(200):
