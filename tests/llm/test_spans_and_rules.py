@@ -146,6 +146,37 @@ def test_no_licence_is_taken_for_its_neighbour(spark):
     assert all(cases[r.doc_id][1] not in {f["license"] for f in r.found} for r in found)
 
 
+def test_neighbouring_licences_are_told_apart(spark):
+    program = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    bsd = "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. {} THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS"
+    neither = "Neither the name of Example Ltd nor the names of its contributors may be used to endorse or promote products derived from this software without permission."
+    cases = [
+        ("Released under the BSD License.", []),
+        ("Released under the MIT License.", ["MIT"]),
+        ("Licensed under CC BY 4.0.", ["CC-BY-4.0"]),
+        ("Licensed under CC BY-SA 4.0.", ["CC-BY-SA-4.0"]),
+        ("Licensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"]),
+        ("Text is available under the Creative Commons Attribution-ShareAlike 3.0 License.", ["CC-BY-SA-3.0"]),
+        ("This work is licensed under the GNU General Public License, version 2.", ["GPL-2.0"]),
+        ("This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0"]),
+        (program.format("General Public License", "2"), ["GPL-2.0"]),
+        (program.format("General Public License", "3"), ["GPL-3.0"]),
+        (program.format("Lesser General Public License", "2.1"), ["LGPL-2.1"]),
+        (bsd.format(""), ["BSD-2-Clause"]),
+        (bsd.format("3. " + neither), ["BSD-3-Clause"]),
+        (bsd.format("* " + neither), ["BSD-3-Clause"]),
+        ("SPDX-License-Identifier: MIT-0", ["MIT-0"]),
+        ("Licensed under the MIT License or the Apache License, Version 2.0, at your option.", ["MIT", "Apache-2.0"]),
+        ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"]),
+        ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+        ("Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.", ["ISC"]),
+    ]
+    texts = [(i, text) for i, (text, _) in enumerate(cases)]
+    found = license_scan.scan_licenses(spark.createDataFrame(texts, "doc_id long, text string")).orderBy("doc_id").collect()
+    got = {cases[r.doc_id][0]: sorted(f["license"] for f in r.found) for r in found}
+    assert got == {text: sorted(want) for text, want in cases}
+
+
 def test_alignment_is_increasing_and_pairs_equal_words():
     draw = random.Random(3)
     for _ in range(200):
