@@ -24,9 +24,12 @@ KINDS = ["assign", "access", "hex"]
 WINDOW = 20
 #: Least entropy of a window, in bits per character, by character class.
 MIN_ENTROPY = {"hexadecimal": 2.9, "letters and digits": 3.6, "with symbols": 3.7}
+# A part of a path made of words, in one case or as in CamelCase, and of short
+# numbers. Random keys may hold slashes too, but hardly ever such parts only.
+_PART = r"(?:[A-Z]?[a-z]{3,}|[A-Z]{3,}|(?<![A-Za-z0-9])[A-Za-z]{1,2}(?![A-Za-z])|(?<![0-9])[0-9]{1,4}(?![0-9])|[_.-])+"
 #: Strings that look random but are public: identifiers, digests that name an
 #: algorithm, addresses of files, samples in manuals.
-ALLOWED = r"(?i)^[0-9a-f]{8}-(?:[0-9a-f]{4}-){3}[0-9a-f]{12}$|^(?:sha\d+|md5)[-_]|example|sample|placeholder|^(?:x+|0+|1234567890.*)$|^(?:https?|www)|^/?(?:[\w.-]+/){2,}[\w.-]*$"
+ALLOWED = r"(?i)^[0-9a-f]{8}-(?:[0-9a-f]{4}-){3}[0-9a-f]{12}$|^(?:sha\d+|md5)[-_]|example|sample|placeholder|^(?:x+|0+|1234567890.*)$|^(?:https?|www)" + rf"|^(?-i:/?(?:{_PART}/){{2,}}(?:{_PART})?)$"
 
 _ALPHABET = 128
 

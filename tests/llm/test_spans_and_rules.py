@@ -97,6 +97,17 @@ def test_random_strings_are_found_and_allowed_ones_are_not(spark):
     assert found[0].random[0]["start"] == 4 and found[0].random[0]["end"] == 24
 
 
+def test_random_keys_with_slashes_are_found_and_paths_are_not(spark):
+    draw = random.Random(4)
+    signs = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789/"
+    keys = [k for k in ("".join(draw.choices(signs, k=40)) for _ in range(2000)) if k.strip("/").count("/") > 1 and "//" not in k]
+    paths = ["/usr/local/lib/python3/dist-packages/numpy", "src/main/java/org/acme/HttpServer2", "var/log/2024/05/17/server_errors", "docs/v2/api/getting-started"]
+    texts = [f"aws_secret_access_key = {k}" for k in keys] + [f"see {p} there" for p in paths]
+    found = secrets.secret_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert len(keys) > 100
+    assert [len(r.random) for r in found] == [1] * len(keys) + [0] * len(paths)
+
+
 def _measures(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
     lines = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
