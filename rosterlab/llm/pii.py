@@ -31,6 +31,7 @@ LOOSE_KINDS = ["email", "card", "phone", "person", "identity"]
 MIN_PROBABILITY = 0.9
 CONTEXT = 30
 BUCKETS = 64
+FEATURES = 7
 
 # The repetitions never give back characters (++). Java then needs no stack for
 # long matches, and the look-behinds keep it from retrying inside a long run.
@@ -41,22 +42,46 @@ _CARD = r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){15,18}+(?![\x20-]?[0
 _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 _BYTE = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])?"
 
-#: Common given names of the countries whose languages the corpora use.
-GIVEN_NAMES = ["Anna", "Carlos", "Claire", "David", "Elena", "Emma", "Hans", "James", "Jean", "John", "José", "Julia",
-               "Karl", "Laura", "Lucia", "Maria", "Marie", "Mary", "Michael", "Peter", "Pierre", "Robert", "Sarah", "Thomas"]
+#: Common given names of the countries whose languages the corpora use. They
+#: are evidence for a name; other names are found, too.
+GIVEN_NAMES = (
+    "Alexander Alice Amanda Amy Andrea Andrew Anna Anne Anthony Barbara Benjamin Brian Charles Charlotte Christopher Daniel David "
+    "Deborah Donald Edward Elizabeth Emily Emma Eric George Grace Hannah Helen Henry Jack Jacob James Jane Jason Jennifer Jessica John "
+    "Jonathan Joseph Joshua Karen Kevin Laura Linda Lisa Margaret Mark Mary Matthew Michael Michelle Nancy Nicholas Olivia Patricia "
+    "Patrick Paul Peter Rachel Rebecca Richard Robert Ryan Samuel Sandra Sarah Sophie Stephen Steven Susan Thomas Timothy William "
+    "Andreas Anja Bernd Birgit Christian Claudia Dieter Florian Frank Franz Friedrich Fritz Gabriele Hans Heike Heinz Helmut Ingrid "
+    "Jan Johannes Jürgen Julia Karl Katharina Klaus Lukas Manfred Markus Martin Monika Petra Sabine Sebastian Stefan Stefanie Susanne "
+    "Tobias Ursula Uwe Werner Wolfgang "
+    "Antoine Aurélie Bernard Camille Catherine Céline Chloé Claire Élodie Émilie François Françoise Frédéric Gérard Guillaume Hélène "
+    "Isabelle Jacques Jean Julien Laurent Léa Louis Lucie Marie Mathieu Michel Monique Nathalie Nicolas Philippe Pierre René Sylvie "
+    "Thierry Valérie "
+    "Alejandro Álvaro Ana Antonio Beatriz Carlos Carmen Cristina Diego Elena Fernando Francisco Isabel Javier Jesús Joaquín Jorge José "
+    "Juan Lucia Lucía Luis Manuel Maria María Miguel Pablo Pedro Pilar Rafael Ramón Raúl Rosa Sergio Sofía Teresa"
+).split()
 #: Endings that real addresses have; others are often file or variable names.
 ENDINGS = ["com", "org", "net", "edu", "gov", "io", "de", "fr", "es", "uk", "eu", "info"]
 #: Words that announce personal data, and words that announce other numbers.
 ANNOUNCE = ["call", "phone", "tel", "mobile", "fax", "mail", "contact", "card", "visa", "mastercard", "ssn", "name", "mr", "mrs", "ms", "dr",
-            "telefon", "anruf", "karte", "téléphone", "carte", "teléfono", "tarjeta", "correo"]
+            "herr", "frau", "monsieur", "madame", "señor", "señora", "telefon", "anruf", "karte", "téléphone", "carte", "teléfono", "tarjeta", "correo"]
 DENY = ["version", "order", "isbn", "invoice", "serial", "page", "chapter", "figure", "build", "article"]
 
-_NAMES = "|".join(GIVEN_NAMES)
+_NAMES = rf"(?:{'|'.join(GIVEN_NAMES)})(?!\p{{L}})"
+_TITLES = r"(?:Mr|Mrs|Ms|Dr|Herr|Frau|Monsieur|Madame|Señor|Señora)(?!\p{L})"
+_WORD = r"\p{Lu}[\p{Ll}\p{M}]{1,20}+(?:-\p{Lu}[\p{Ll}\p{M}]{1,20}+)?+"
+_SURNAME = rf"(?:(?:van|von|der|den|de|del|la|du|le) ){{0,3}}+(?:Mc|Mac|[OD]['’])?{_WORD}(?!\p{{L}})"
+#: Local numbers as written in America, France, Spain, and Germany or Britain.
+_LOCAL_PHONES = [
+    r"(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}",
+    r"0[1-9](?:[ .-][0-9]{2}){4}",
+    r"[6-9][0-9]{2}(?:(?:[ .-][0-9]{3}){2}|(?:[ .-][0-9]{2}){3})|9[0-9][ .-][0-9]{3}(?:[ .-][0-9]{2}){2}",
+    r"(?:\(0[1-9][0-9]{1,4}\) ?|0[1-9][0-9]{1,4}[ /-])[0-9]{3,8}(?:[ -][0-9]{2,6}){0,2}",
+]
 _LOOSE = {
     "email": r"(?<![\w.%+-])[\w.%+-]{1,64}+ ?[\[(](?:at|AT)[\])] ?[A-Za-z0-9-]{1,63}+ ?(?:[\[(](?:dot|DOT)[\])]|\.) ?[A-Za-z]{2,10}+",
     "card": r"(?<![0-9])(?<![0-9][\x20-])[0-9]{4}[\x20-][0-9]{4}[\x20-][0-9]{4}[\x20-][0-9]{1,4}(?![\x20-]?[0-9])",
-    "phone": r"(?<![0-9+().-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])",
-    "person": rf"(?<!\w)(?:{_NAMES}) [A-Z][a-z]{{2,20}}+(?!\w)",
+    "phone": rf"(?<![0-9+().-])(?:{'|'.join(_LOCAL_PHONES)})(?![0-9])",
+    # A name starts neither with a title nor with a word before a given name.
+    "person": rf"(?<![\p{{L}}\p{{N}}_])(?!{_TITLES})(?:{_NAMES}|(?!{_WORD} (?:{_NAMES}|{_TITLES})){_WORD})(?: {_SURNAME}){{1,2}}",
     "identity": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
 }
 
@@ -91,10 +116,10 @@ def strict_spans(text: Column) -> Column:
 
 
 def _loose_spans(text: Column) -> Column:
-    # Two capitalised words in a row are much rarer and cheaper to find than names.
+    # Capitalised words after others are much rarer and cheaper to find than names.
     possible = {
         "email": (text.contains("(") | text.contains("[")) & text.rlike(r"[\[(](?:at|AT)[\])]"),
-        "person": text.rlike(r"[A-Z]\p{L}{2,6} [A-Z][a-z]"),
+        "person": text.rlike(r"\p{Lu}[\p{L}\p{M}'’-]* (?:\p{Ll}{2,3} ){0,3}\p{Lu}"),
     }
     found = {k: find_spans(text, k, _LOOSE[k], possible.get(k, F.lit(True)), context=CONTEXT) for k in LOOSE_KINDS}
     return F.concat(found["email"], found["person"], _if_digits(text, [found[k] for k in LOOSE_KINDS if k not in possible]))
@@ -112,14 +137,18 @@ def _described(span: Column, strict: bool) -> Column:
 
     value, digits, kind = span["value"], _digits(span["value"]), span["kind"]
     same = digits.rlike(r"^([0-9])\1*$")
+    known = value.rlike(rf"^{_NAMES}")
+    # Known given names are far more often right than other capitalised words.
+    group = F.when((kind == "person") & known, "known person").otherwise(kind)
     votes = [
         vote(F.lit(strict), same),
         vote(
-            (kind == "person")
+            ((kind == "person") & known)
             | ((kind == "email") & value.rlike(rf"(?i)(?:{'|'.join(ENDINGS)})$"))
             | ((kind == "card") & digits.rlike("^[3-6]"))
             | (kind.isin("phone", "identity") & ~digits.rlike("^(?:000|555|666)")),
-            ((kind == "identity") & digits.rlike("^(?:000|666|9)")) | ((kind == "ip") & value.rlike(r"^(?:0|127|255)\.")),
+            ((kind == "person") & ~known)
+            | ((kind == "identity") & digits.rlike("^(?:000|666|9)")) | ((kind == "ip") & value.rlike(r"^(?:0|127|255)\.")),
         ),
         vote(_any_word(span["before"], ANNOUNCE), F.lit(False)),
         vote(F.lit(False), _any_word(span["before"], DENY) | span["before"].rlike(r"[\w/#=]$")),
@@ -131,9 +160,10 @@ def _described(span: Column, strict: bool) -> Column:
         F.lower(F.regexp_extract(span["before"], r"(\w{1,20})\W{0,5}$", 1)),
         F.regexp_replace(F.right(span["before"], F.lit(1)), r"\w", "a"),
         F.regexp_replace(F.left(span["after"], F.lit(1)), r"\w", "a"),
+        group,
     ]
     return F.struct(
-        kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"), F.array(*votes).alias("votes"),
+        group.alias("kind"), span["start"].alias("start"), span["end"].alias("end"), F.array(*votes).alias("votes"),
         F.array(*[F.pmod(F.xxhash64(f), F.lit(BUCKETS)).cast("int") + BUCKETS * i for i, f in enumerate(features)]).alias("features"),
     )
 
@@ -185,11 +215,11 @@ def train_span_classifier(docs: DataFrame, text_col: str = "text") -> list[float
     )
     seen = seen.groupBy("s.kind", "s.votes", "s.features").agg(F.count("*").alias("n"))
     seen = materialize(spark, seen, f"{run_folder(spark, 'personal-data')}/candidates")
-    # At most kinds x 3 ** labelers rows, and six times BUCKETS below.
+    # At most kinds x 3 ** labelers rows, and FEATURES times BUCKETS below.
     counts = [(r.kind, tuple(r.votes), r.n) for r in seen.groupBy("kind", "votes").agg(F.sum("n").alias("n")).collect()]
     chance = label_model(sorted(counts))
     if not chance:
-        return [0.0] * (6 * BUCKETS) + [-30.0]
+        return [0.0] * (FEATURES * BUCKETS) + [-30.0]
     table = spark.createDataFrame([(k, list(v), p) for (k, v), p in chance.items()], "kind string, votes array<int>, p double")
     sums = (
         seen.join(F.broadcast(table), ["kind", "votes"])
@@ -198,8 +228,8 @@ def train_span_classifier(docs: DataFrame, text_col: str = "text") -> list[float
         .agg(F.sum("yes").alias("yes"), F.sum("no").alias("no"))
         .collect()
     )
-    yes, no = (sum(r[c] for r in sums) / 6 for c in ("yes", "no"))
-    weights = [0.0] * (6 * BUCKETS)
+    yes, no = (sum(r[c] for r in sums) / FEATURES for c in ("yes", "no"))
+    weights = [0.0] * (FEATURES * BUCKETS)
     for r in sums:
         weights[r.feature] = math.log((r.yes + 0.5) / (yes + 1) * (no + 1) / (r.no + 0.5))
     return [*weights, math.log((yes + 1) / (no + 1))]
@@ -212,7 +242,7 @@ def _found(text: Column, model: list[float]) -> Column:
 
     def likely(w: Column, span: Column) -> Column:
         described = _described(span, False)
-        return F.aggregate(described["features"], w[6 * BUCKETS], lambda total, f: total + w[f]) >= least
+        return F.aggregate(described["features"], w[FEATURES * BUCKETS], lambda total, f: total + w[f]) >= least
 
     def both(strict: Column) -> Column:
         loose = bind(

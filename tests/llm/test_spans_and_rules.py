@@ -76,6 +76,18 @@ def test_label_model_finds_the_reliable_labeler():
     assert chance["k", (1, 2)] > chance["k", (2, 2)] and chance["k", (1, 1)] > 0.5
 
 
+def test_names_and_phones_of_all_languages_are_masked_whole(spark):
+    names = ["Hans Müller", "Maria García", "María García López", "François Lefèvre", "John Smith", "Jürgen von Weizsäcker"]
+    phones = ["(212) 555-1234", "01 23 45 67 89", "612 345 678", "030 1234567", "020 7946 0958"]
+    frames = ["please contact {} about it", "the name {} is on the list", "yesterday {} came by"]
+    texts = [f.format(n) for n in names for f in frames] + [f"call {p} now" for p in phones]
+    others = ["the United States of today", "in New York again", "our Annual Report says so", "die Neue Straße dort"] * 5
+    rows = list(enumerate(texts + others))
+    masked = [r.text for r in pii.redact_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()]
+    want = [f.format("[PERSON]") for _ in names for f in frames] + ["call [PHONE] now"] * len(phones)
+    assert masked == want + others
+
+
 def _secrets(text):
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     found = [(m.start(), 0, "assign", m.end()) for m in re.finditer(assign, text) if len(m[2]) >= 6]
