@@ -14,6 +14,7 @@ from rosterlab.llm import (
     embedding_dedup,
     jaccard_join,
     language_id,
+    language_model,
     license_scan,
     mixing,
     packing,
@@ -88,3 +89,17 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.quality_report(_documents(spark, tables_dir)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
     )
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How probable every document is under a model of the corpus.
+
+    A seventh of the documents, told by a checksum of their identifiers, is
+    held out from training, so that their scores show what the model is worth.
+    """
+    docs = _documents(spark, tables_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scores = language_model.score_texts(docs, learn=~held_out)
+    return scores.select(
+        "doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
