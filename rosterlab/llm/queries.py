@@ -7,6 +7,8 @@ rather than texts.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from rosterlab.llm import (
     quality,
     secrets,
     substring_dedup,
+    token_alignment,
 )
 
 
@@ -103,3 +106,20 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scores.select(
         "doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece tokenizer overlap in every document.
+
+    The tokenizers' files are read from the folder in ``TOKENIZER_DIR``.
+    """
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(f"{folder}/byte_bpe_50k.json", encoding="utf-8") as file:
+        byte_level = file.read()
+    with open(f"{folder}/piece_bpe_32k.model", "rb") as file:
+        pieces = file.read()
+    aligned = token_alignment.align_tokens(_documents(spark, tables_dir), byte_level, pieces)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return token_alignment.count_links(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_group_links"
+    )
