@@ -20,7 +20,9 @@ from rosterlab.llm.batches import slices
 BLOCK_BYTES = 1 << 24
 
 
-def in_blocks(batches: Iterator[pa.RecordBatch], slice_bytes: int = 1 << 21) -> Iterator[tuple[int, pa.RecordBatch]]:
+def in_blocks(
+    batches: Iterator[pa.RecordBatch], slice_bytes: int, block_bytes: int = BLOCK_BYTES
+) -> Iterator[tuple[int, pa.RecordBatch]]:
     """Slices of rows with a ``text``, each with the number of its block.
 
     Numbers are unique within a job, but another run may give other ones: write
@@ -29,7 +31,7 @@ def in_blocks(batches: Iterator[pa.RecordBatch], slice_bytes: int = 1 << 21) ->
     first, size = TaskContext.get().partitionId() << 32, 0
     for batch in batches:
         for part in slices(batch, slice_bytes):
-            yield first + size // BLOCK_BYTES, part
+            yield first + size // block_bytes, part
             size += 64 * part.num_rows + (pc.sum(pc.binary_length(part.column("text"))).as_py() or 0)
 
 

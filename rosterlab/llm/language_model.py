@@ -15,25 +15,32 @@ there are at most 65,535, pass through Spark's driver.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlab.llm.batches import slices, sorted_groups
+from rosterlab.llm.batches import sorted_groups
 from rosterlab.llm.blocks import add_up, count_distinct, find, in_blocks
-from rosterlab.llm.shingles import hash_words
+from rosterlab.llm.shingles import hash_words, mix
 from rosterlab.llm.storage import settle
 from rosterlab.plans.workspace import run_folder
 
 #: Bytes before a decision that it may depend on.
 DEPTH = 5
+#: Bytes of text that name their strings and words together.
+_BLOCK_BYTES = 1 << 25
+#: Keys of a block that wait to be merged.
+_PENDING = 1 << 21
 #: Closes every text. No UTF-8 text holds this byte.
 _END = b"\xff"
 #: The word that stands for the end of a text.
-_END_WORD = np.uint64(0)
+_END_WORD = np.uint64(1 << 63)
 
 
 def _strings(texts: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -53,53 +60,69 @@ def _strings(texts: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of all texts, and how many each text has."""
+    """A number for each word of all texts, and how many each text has.
+
+    The highest bit tells words from strings.
+    """
     words, first = hash_words(texts)
-    return words, np.diff(first)
+    return words | _END_WORD, np.diff(first)
+
+
+def _bucket(keys: np.ndarray, n_buckets: int) -> np.ndarray:
+    return (mix(keys) % np.uint64(n_buckets)).astype(np.int64)
 
 
-def _entries(docs: DataFrame, depth: int) -> DataFrame:
-    """Strings and words that each block holds, with their number in the learned texts."""
+def _named(packed: Iterable[bytes], depth: int, n_buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct strings and words of a block, by bucket and then in order.
+
+    Also their number in learned texts, and where each bucket ends.
+    """
+    found = []
+    for docs in map(_unpack, packed):
+        learn = docs.column("learn")
+        for learned, chosen in ((1, learn), (0, pc.invert(learn))):
+            own = docs.column("text").filter(chosen).to_pylist()
+            if own:
+                key, n = count_distinct(_strings(own, depth)[0])
+                found.append((key, n * learned))
+                key, n = count_distinct(_words(own)[0])
+                found.append((np.append(key, _END_WORD), np.append(n, len(own)) * learned))
+        if sum(len(key) for key, _ in found) > _PENDING:
+            found = [add_up(*map(np.concatenate, zip(*found)))]
+    key, n = add_up(*map(np.concatenate, zip(*found)))
+    bucket = _bucket(key, n_buckets)
+    order = np.argsort(bucket, kind="stable")
+    return key[order], n[order], np.searchsorted(bucket[order], np.arange(n_buckets + 1))
+
+
+def _entries(texts: DataFrame, depth: int, n_buckets: int) -> DataFrame:
+    """What ``_named`` finds in each block, in one row for each bucket."""
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def flush() -> Iterator[pa.RecordBatch]:
-            for is_word, parts in ((False, strings), (True, words)):
-                key, n = add_up(np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts]))
-                for lo in range(0, len(key), 1 << 16):
-                    own = key[lo : lo + (1 << 16)]
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array(np.full(len(own), block)),
-                            pa.array(np.full(len(own), is_word)),
-                            pa.array(own.view(np.int64)),
-                            pa.array(n[lo : lo + (1 << 16)]),
-                        ],
-                        names=["block", "is_word", "key", "n"],
-                    )
-
-        block, strings, words = None, [], []
-        for batch in batches:
-            blocks = batch.column("block").to_numpy()
-            cuts = [0, *(np.flatnonzero(np.diff(blocks)) + 1), len(blocks)]
-            for lo, hi in zip(cuts[:-1], cuts[1:]):
-                if hi == lo:
-                    continue
-                if block is not None and block != blocks[lo]:
-                    yield from flush()
-                    strings, words = [], []
-                block = blocks[lo]
-                texts, learn = batch.column("text").slice(lo, hi - lo), batch.column("learn").slice(lo, hi - lo)
-                for learned in (True, False):
-                    own = [t.as_py() for t, yes in zip(texts, learn) if yes.as_py() == learned]
-                    if own:
-                        key, n = count_distinct(_strings(own, depth)[0])
-                        strings.append((key, n * learned))
-                        key, n = count_distinct(_words(own)[0])
-                        words.append((np.append(key, _END_WORD), np.append(n, len(own)) * learned))
-        if block is not None:
-            yield from flush()
-
-    return docs.select("block", "text", "learn").mapInArrow(entries, "block long, is_word boolean, key long, n long")
+        for block, parts in groupby((row for b in batches for row in b.to_pylist()), itemgetter("block")):
+            key, n, ends = _named((part["docs"] for part in parts), depth, n_buckets)
+            lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(x.view(np.int64))) for x in (key, n)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(n_buckets)), pa.array(np.full(n_buckets, block)), *lists],
+                names=["bucket", "block", "keys", "n"],
+            )
+
+    return texts.select("block", "docs").mapInArrow(entries, "bucket long, block long, keys array<long>, n array<long>")
+
+
+def _count(entries: DataFrame) -> DataFrame:
+    """Strings and words of all blocks with their total: ``bucket``, ``key`` and ``n``."""
+
+    def count(group: pa.Table) -> pa.Table:
+        key, n = add_up(_flat(group, "keys"), _flat(group, "n"))
+        return pa.table({"bucket": np.full(len(key), group.column("bucket")[0].as_py()), "key": key, "n": n})
+
+    return entries.groupBy("bucket").applyInArrow(count, "bucket long, key long, n long")
+
+
+def _flat(table: pa.Table, name: str) -> np.ndarray:
+    """All elements of a list column, one list after the other."""
+    return np.concatenate([c.flatten().to_numpy() for c in table.column(name).chunks])
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -187,53 +210,53 @@ def _shortest_contexts(nodes: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return root_weight[node] * root_guess + rest * weight[:, node] * guess, rest * (1 - weight[:, node])
 
 
-def _string_scores(strings: DataFrame, depth: int, path: str) -> DataFrame:
+def _string_scores(strings: DataFrame, depth: int, n_buckets: int) -> DataFrame:
     """Log10 probability of the last byte of every string (``key``), after the others."""
+    strings = (
+        strings.select("key", "n", F.expr("shiftright(key, 8) & 65535").alias("ending"))
+        .repartition("ending")
+        .sortWithinPartitions("ending")
+    )
 
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for table, _ in sorted_groups(batches, ["ending"]):
             string, n = add_up(table.column("key").to_numpy().view(np.uint64), table.column("n").to_numpy())
-            chance, (number, zeros, ones, log_mixed) = weigh_contexts(string, n, depth, 2)
-            # The first of the two bytes is dropped, so that nodes add up to those of one byte.
+            yield string, *weigh_contexts(string, n, depth, 2)
+
+    def add_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, (number, *figures) in weigh(batches):
+            # Without the first of the two bytes, nodes add up to those of one byte.
             node, where = np.unique(number & np.uint64(0xFFFF), return_inverse=True)
-            chances = np.ascontiguousarray(chance.T)
             yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(string.view(np.int64)),
-                    pa.array([c.tobytes() for c in chances], pa.binary()),
-                    *[pa.nulls(len(string), t) for t in (pa.int64(), pa.float64(), pa.float64(), pa.float64())],
-                ],
-                names=["key", "chances", "node", "zeros", "ones", "below"],
+                [pa.array(node.view(np.int64)), *[pa.array(np.bincount(where, f)) for f in figures]],
+                names=["node", "zeros", "ones", "below"],
             )
+
+    nodes = strings.mapInArrow(add_nodes, "node long, zeros double, ones double, below double").groupBy("node")
+    added, kept = _shortest_contexts(nodes.agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "below")]).toArrow())
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for string, chance, _ in weigh(batches):
+            last, byte = (string >> np.uint64(8 * i) & np.uint64(255) for i in (1, 0))
+            score = np.log10(added[last, byte] + kept[last, byte] * chance.T).sum(axis=1)
             yield pa.RecordBatch.from_arrays(
-                [
-                    pa.nulls(len(node), pa.int64()),
-                    pa.nulls(len(node), pa.binary()),
-                    pa.array(node.view(np.int64)),
-                    *[pa.array(np.bincount(where, v)) for v in (zeros, ones, log_mixed)],
-                ],
-                names=["key", "chances", "node", "zeros", "ones", "below"],
+                [pa.array(_bucket(string, n_buckets)), pa.array(string.view(np.int64)), pa.array(score)],
+                names=["bucket", "key", "value"],
             )
 
-    weighed = (
-        strings.withColumn("ending", F.expr("shiftright(key, 8) & 65535"))
-        .repartition("ending")
-        .sortWithinPartitions("ending")
-        .mapInArrow(weigh, "key long, chances binary, node long, zeros double, ones double, below double")
-    )
-    weighed = settle(strings.sparkSession, weighed, path)
-    nodes = weighed.where("node is not null").groupBy("node").agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "below")])
-    added, kept = _shortest_contexts(nodes.toArrow())
+    return strings.mapInArrow(finish, "bucket long, key long, value double")
 
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            key = batch.column("key").to_numpy()
-            chance = np.frombuffer(b"".join(batch.column("chances").to_pylist())).reshape(-1, 8)
-            last, byte = key >> 8 & 255, key & 255
-            score = np.log10(added[last, byte] + kept[last, byte] * chance).sum(axis=1)
-            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(score)], names=["key", "value"])
 
-    return weighed.where("key is not null").select("key", "chances").mapInArrow(finish, "key long, value double")
+def _pack(docs: pa.RecordBatch) -> bytes:
+    """A compressed copy of some rows."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, docs.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_batch(docs)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpack(packed: bytes) -> pa.RecordBatch:
+    return pa.ipc.open_stream(packed).read_next_batch()
 
 
 def score_texts(
@@ -263,69 +286,84 @@ def score_texts(
     kind = docs.schema[id_col].dataType.simpleString()
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, part in in_blocks(batches):
+        for block, part in in_blocks(batches, 1 << 20, _BLOCK_BYTES):
             texts = pa.array([t.lower() for t in part.column("text").to_pylist()], pa.binary())
+            part = part.set_column(part.schema.get_field_index("text"), "text", texts)
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), texts, part.column("learn"), pa.array(np.full(part.num_rows, block))],
-                names=["doc_id", "text", "learn", "block"],
+                [pa.array([block]), pa.array([texts.nbytes]), pa.array([_pack(part)])], names=["block", "size", "docs"]
             )
 
     texts = docs.select(
         F.col(id_col).alias("doc_id"),
         F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text"),
         F.coalesce(learn, F.lit(False)).alias("learn"),
-    ).mapInArrow(number, f"doc_id {kind}, text binary, learn boolean, block long")
+    ).mapInArrow(number, "block long, size long, docs binary")
     texts = settle(spark, texts, f"{folder}/texts")
-    entries = settle(spark, _entries(texts, depth), f"{folder}/entries")
-    counts = settle(spark, entries.groupBy("is_word", "key").agg(F.sum("n").alias("n")), f"{folder}/counts")
-    words = counts.where("is_word")
+    n_buckets = 1 + (texts.agg(F.sum("size")).first()[0] or 0) // _BLOCK_BYTES
+    entries = settle(spark, _entries(texts, depth, n_buckets), f"{folder}/entries")
+    counts = settle(spark, _count(entries), f"{folder}/counts")
+    words = counts.where("key < 0")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    values = words.select("is_word", "key", F.col("n").cast("double").alias("value")).union(
-        _string_scores(counts.where("not is_word"), depth, f"{folder}/contexts").select(F.lit(False), "key", "value")
+    values = words.select("bucket", "key", F.col("n").cast("double").alias("value")).union(
+        _string_scores(counts.where("key >= 0"), depth, n_buckets)
+    )
+    values = settle(spark, values, f"{folder}/values")
+
+    def look_up(entries: pa.Table, values: pa.Table) -> pa.Table:
+        """The values of each block's keys, in the order of these."""
+        if not entries.num_rows:
+            return pa.table({"for_block": [], "part": [], "found": []})
+        key, value = values.column("key").to_numpy(), values.column("value").to_numpy()
+        order = np.argsort(key)
+        keys = entries.column("keys").combine_chunks()
+        found = value[order][find(key[order], _flat(entries, "keys"))]
+        ends = np.concatenate([[0], np.cumsum(pc.list_value_length(keys).to_numpy())])
+        found = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found))
+        return pa.table({"for_block": entries.column("block"), "part": entries.column("bucket"), "found": found})
+
+    found = (
+        entries.drop("n")
+        .groupBy("bucket")
+        .cogroup(values.groupBy("bucket"))
+        .applyInArrow(look_up, "for_block long, part long, found array<double>")
     )
-    named = entries.select("block", "is_word", "key").join(values, ["is_word", "key"])
-
-    def score(texts: pa.Table, values: pa.Table) -> pa.Table:
-        is_word = values.column("is_word").to_numpy()
-        key, value = values.column("key").to_numpy().view(np.uint64), values.column("value").to_numpy()
-        known = {}
-        for which in (True, False):
-            order = np.argsort(key[is_word == which])
-            known[which] = key[is_word == which][order], value[is_word == which][order]
+
+    def score(texts: pa.Table, found: pa.Table) -> pa.Table:
+        # Keys don't come with their values: finding them again costs less than sending them.
+        key, _, _ = _named(texts.column("docs").to_pylist(), depth, n_buckets)
+        order = np.argsort(key)
+        key, value = key[order], _flat(found.sort_by("part"), "found")[order]
         out = []
-        for batch in (part for whole in texts.to_batches() for part in slices(whole, 1 << 21)):
-            own = batch.column("text").to_pylist()
+        for docs in map(_unpack, texts.column("docs").to_pylist()):
+            own = docs.column("text").to_pylist()
             string, text = _strings(own, depth)
             packed = np.sort(string << np.uint64(16) | text.astype(np.uint64))
-            strings, scores = known[False]
-            found = scores[np.searchsorted(strings, packed >> np.uint64(16))]
-            score = np.bincount((packed & np.uint64(0xFFFF)).astype(np.int64), found, len(own))
+            score = value[np.searchsorted(key, packed >> np.uint64(16))]
+            score = np.bincount((packed & np.uint64(0xFFFF)).astype(np.int64), score, len(own))
             word, n_words = _words(own)
-            word = np.append(word, _END_WORD)
-            words, numbers = known[True]
-            n = numbers[find(words, word)]
+            n = value[find(key, np.append(word, _END_WORD))]
             text = np.repeat(np.arange(len(own)), n_words)
             n_known = np.bincount(text, n[:-1] > 0, len(own)) + (n[-1] > 0)
             base = np.bincount(text, np.log10(n[:-1] + 1), len(own)) + np.log10(n[-1] + 1)
             out.append(
-                pa.RecordBatch.from_arrays(
-                    [
-                        batch.column("doc_id"),
-                        batch.column("learn"),
-                        pa.array(n_words + 1),
-                        pa.array(n_known.astype(np.int64)),
-                        pa.array(np.full(len(own), total)),
-                        pa.array(base - (n_words + 1) * np.log10(total + distinct + 1)),
-                        pa.array(score),
-                    ],
-                    names=["doc_id", "learn", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
+                pa.table(
+                    {
+                        "doc_id": docs.column("doc_id"),
+                        "learn": docs.column("learn"),
+                        "n_tokens": n_words + 1,
+                        "n_known": n_known.astype(np.int64),
+                        "train_tokens": np.full(len(own), total),
+                        "base_score": base - (n_words + 1) * np.log10(total + distinct + 1),
+                        "score": score,
+                    }
                 )
             )
-        return pa.Table.from_batches(out)
+        return pa.concat_tables(out)
 
     return (
-        texts.groupBy("block")
-        .cogroup(named.groupBy("block"))
+        texts.drop("size")
+        .groupBy("block")
+        .cogroup(found.groupBy("for_block"))
         .applyInArrow(
             score,
             f"doc_id {kind}, learn boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
