@@ -10,7 +10,8 @@ shingles reaches a threshold. The join is exact and avoids comparing all pairs:
    prefix shingle meet.
 3. Group pairs go through filters that never reject a similar pair: the sizes,
    and a parity bitmap whose differing bits bound the sets' difference.
-4. What is left is expanded to nodes and compared on the full sets.
+4. What is left is expanded to nodes, checked with longer bitmaps, and compared
+   on the full sets.
 
 Groups of near copies would still give a pair for every two members. So the
 first round only follows a chain of nearest groups, and the second looks only
@@ -65,6 +66,21 @@ def _digest(*parts: bytes) -> bytes:
     return h.digest()
 
 
+def _parity(shingles: np.ndarray) -> bytes:
+    """Bitmap of at least one bit a shingle: whether an odd number falls on it."""
+    size = int(len(shingles) - 1).bit_length()
+    return np.packbits(np.bincount((shingles >> np.uint64(64 - size)).astype(np.int64), minlength=1 << size) & 1).tobytes()
+
+
+def _bits_apart(a: bytes, b: bytes) -> int:
+    """Differing bits of two bitmaps, the longer one folded to the shorter."""
+    a, b = (np.unpackbits(np.frombuffer(x, np.uint8)) for x in (a, b))
+    while len(a) != len(b):
+        a, b = sorted((a, b), key=len)
+        b = b[::2] ^ b[1::2]
+    return np.count_nonzero(a != b)
+
+
 def _frequent_shingles(docs: DataFrame, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes (sorted) and counts of shingles that very many documents hold."""
 
@@ -128,6 +144,7 @@ def _features(docs: DataFrame, k: int, percent: int) -> DataFrame:
                 bits = np.zeros((len(sets), 1024), np.uint8)
                 for row, own in zip(bits, sets):
                     row[:] = np.bincount((own >> np.uint64(54)).astype(np.int64), minlength=1024) & 1
+                wide = [_parity(own) if len(own) > 1024 else None for own in sets]
                 ends = np.cumsum([0, *map(len, prefixes)])
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -139,16 +156,17 @@ def _features(docs: DataFrame, k: int, percent: int) -> DataFrame:
                             pa.binary(),
                         ),
                         pa.array([b.tobytes() for b in np.packbits(bits, axis=1)], pa.binary()),
+                        pa.array(wide, pa.binary()),
                         pa.ListArray.from_arrays(
                             pa.array(ends, pa.int32()), pa.array(np.concatenate([*prefixes, sets[0][:0]]).view(np.int64))
                         ),
                     ],
-                    names=["doc_id", "n", "node", "grp", "parity", "prefix"],
+                    names=["doc_id", "n", "node", "grp", "parity", "wide", "prefix"],
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.mapInArrow(
-        describe, f"doc_id {kind}, n long, node binary, grp binary, parity binary, prefix array<long>"
+        describe, f"doc_id {kind}, n long, node binary, grp binary, parity binary, wide binary, prefix array<long>"
     )
 
 
@@ -233,8 +251,27 @@ def _meet(postings: DataFrame, units: DataFrame, percent: int, nearest: bool) ->
     )
 
 
-def _texts_of(nodes: DataFrame, docs: DataFrame, k: int) -> DataFrame:
-    """The compressed text of one document of each node."""
+def _likely(pairs: DataFrame, nodes: DataFrame, percent: int, path: str) -> DataFrame:
+    """Pairs that bitmaps as long as the sets don't rule out.
+
+    The short bitmap that travels with every shingle says little about sets of
+    thousands of shingles, whose texts take longest to compare.
+    """
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            both = zip(*(batch.column(c).to_pylist() for c in ("n_a", "n_b", "bits_a", "bits_b")))
+            good = [(100 + percent) * _bits_apart(a, b) <= (100 - percent) * (x + y) for x, y, a, b in both]
+            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
+
+    for side in ("a", "b"):
+        bits = F.coalesce("wide", "parity").alias(f"bits_{side}")
+        pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}"), bits), side)
+    return settle(pairs.sparkSession, pairs.mapInArrow(check, "a binary, b binary"), path)
+
+
+def _texts_of(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, k: int, folder: str) -> DataFrame:
+    """The compressed text of one document of each node that a pair names."""
 
     def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = pa.Codec("zstd")
@@ -250,7 +287,11 @@ def _texts_of(nodes: DataFrame, docs: DataFrame, k: int) -> DataFrame:
                     names=["node", "size", "text"],
                 )
 
-    return docs.join(nodes.select("doc_id").distinct(), "doc_id").select("text").mapInArrow(shrink, "node binary, size long, text binary")
+    named = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    # Once written, Spark knows how few documents these are and need not shuffle the others' texts.
+    wanted = materialize(docs.sparkSession, nodes.join(named, "node").select("doc_id").distinct(), f"{folder}-wanted")
+    texts = docs.join(wanted, "doc_id").select("text").mapInArrow(shrink, "node binary, size long, text binary")
+    return settle(docs.sparkSession, texts, f"{folder}-texts")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFrame:
@@ -258,11 +299,17 @@ def _verified(pairs: DataFrame, texts: DataFrame, k: int, percent: int) -> DataF
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = pa.Codec("zstd")
+
+        def shingles(size: pa.Scalar, text: pa.Scalar) -> np.ndarray:
+            return shingle_sets([codec.decompress(text.as_py(), size.as_py(), asbytes=True)], k)[0]
+
+        last, y = None, None
         for batch in batches:
             good = []
-            for row in zip(*(batch.column(c) for c in ("text_a", "size_a", "text_b", "size_b"))):
-                both = [codec.decompress(t.as_py(), n.as_py(), asbytes=True) for t, n in (row[:2], row[2:])]
-                x, y = shingle_sets(both, k)
+            for b, *row in zip(*(batch.column(c) for c in ("b", "size_a", "text_a", "size_b", "text_b"))):
+                x = shingles(*row[:2])
+                if b != last:  # pairs of one text mostly follow each other
+                    last, y = b, shingles(*row[2:])
                 same = len(np.intersect1d(x, y, assume_unique=True))
                 good.append(100 * same >= percent * (len(x) + len(y) - same))
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
@@ -294,7 +341,7 @@ def near_duplicate_classes(
     nodes = (
         features.where("doc_id is not null and node is not null")
         .groupBy("node", "grp", "n")
-        .agg(F.min("doc_id").alias("doc_id"), F.first("parity").alias("parity"), F.first("prefix").alias("prefix"))
+        .agg(F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("parity", "wide", "prefix")])
     )
     nodes = settle(spark, nodes, f"{folder}/nodes")
 
@@ -302,8 +349,6 @@ def near_duplicate_classes(
     tokens = groups.select("grp", "members", F.explode("prefix").alias("shingle"))
     shared = tokens.groupBy("shingle").agg(F.sum("members").alias("many")).where("many > 1")
     postings = settle(spark, tokens.join(shared, "shingle").drop("members"), f"{folder}/postings")
-    met = nodes.join(postings.select("grp").distinct(), "grp", "left_semi")
-    texts = settle(spark, _texts_of(met, known, k), f"{folder}/texts")
 
     # First round: leaders along chains of nearest groups, members to leaders.
     alone = nodes.withColumn("component", F.lit(b""))
@@ -311,7 +356,9 @@ def near_duplicate_classes(
     chains = _meet(postings, units.withColumn("component", F.col("node")), percent, nearest=True)
     inner = nodes.join(units.select("grp", F.col("node").alias("b")), "grp").where("node != b").select(F.col("node").alias("a"), "b")
     first = settle(spark, chains.union(inner), f"{folder}/pairs-1")
-    links = settle(spark, _verified(first, texts, k, percent), f"{folder}/links-1")
+    likely = _likely(first, nodes, percent, f"{folder}/likely-1")
+    texts = _texts_of(likely, nodes, known, k, f"{folder}/round-1")
+    links = settle(spark, _verified(likely, texts, k, percent), f"{folder}/links-1")
     found = connected_components(links, f"{folder}/components-1")
 
     # Second round: whatever the first left in different components.
@@ -327,7 +374,9 @@ def near_duplicate_classes(
         .join(first, ["a", "b"], "left_anti")
     )
     second = settle(spark, second, f"{folder}/pairs-2")
-    links = links.union(_verified(second, texts, k, percent))
+    likely = _likely(second, nodes, percent, f"{folder}/likely-2")
+    texts = _texts_of(likely, nodes, known, k, f"{folder}/round-2")
+    links = links.union(_verified(likely, texts, k, percent))
     found = connected_components(links, f"{folder}/components-2")
 
     classes = nodes.select("node", "doc_id").join(found, "node", "left")
