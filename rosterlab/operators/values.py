@@ -136,6 +136,25 @@ def enrich_rosters(
     )
 
 
+def value_rosters(rosters: DataFrame, player_ids: DataFrame, market_values: DataFrame) -> DataFrame:
+    """Every rostered player with market value, as ``enrich_rosters`` but without ranks.
+
+    Columns: league_id, franchise_name, player_id, roster_ord, value_2qb.
+    """
+    values = clean_values(market_values).select("fp_id", "value_2qb")
+    valued_ids = (
+        clean_crosswalk(player_ids)
+        .join(values, F.col("fantasypros_id") == F.col("fp_id"), "left_semi")
+        .select("sleeper_id", "fantasypros_id")
+    )
+    return (
+        distinct_roster_rows(rosters, ["franchise_name", "player_id"])
+        .join(valued_ids, F.col("player_id") == F.col("sleeper_id"), "left")
+        .join(values, F.col("fantasypros_id") == F.col("fp_id"), "left")
+        .select("league_id", "franchise_name", "player_id", "roster_ord", "value_2qb")
+    )
+
+
 #: Reference SQL (DuckDB) for ``player_values``.
 PLAYER_VALUES_SQL = """
 WITH mv AS (SELECT DISTINCT * FROM market_values),

@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterlab.operators import deals as deal_ops
 from rosterlab.operators import depth as depth_ops
+from rosterlab.operators import lineups as lineup_ops
+from rosterlab.operators import name_matching as name_ops
+from rosterlab.operators import packages as package_ops
 from rosterlab.operators import picks as pick_ops
 from rosterlab.operators import quality as quality_ops
 from rosterlab.operators import rankings as ranking_ops
@@ -175,10 +178,17 @@ def team_assets(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     return trade_ops.team_assets(_enriched(snapshot(spark, tables_dir)))
 
 
+def _trading(snap: Snapshot) -> DataFrame:
+    """Players of the franchises that trade, with their values but no ranks."""
+    sides = snap.trade_sides().select("league_id", "franchise_name").distinct()
+    rosters = snap.rosters().join(sides, ["league_id", "franchise_name"], "left_semi")
+    return value_ops.value_rosters(rosters, snap.player_ids(), snap.market_values())
+
+
 def trade_package_value(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     """Summed value of the players each side of each proposed trade offers."""
     snap = snapshot(spark, tables_dir)
-    return trade_ops.trade_package_value(snap.trade_sides(), snap.trade_items(), _enriched(snap))
+    return trade_ops.trade_package_value(snap.trade_sides(), snap.trade_items(), _trading(snap))
 
 
 def trade_value_balance(spark: SparkSession, tables_dir: Tables) -> DataFrame:
@@ -388,3 +398,28 @@ def simulate_league_seasons(
     return simulation_ops.simulate_league_seasons(
         snap.rosters(), snap.roster_scores(), snap.matchups(), snap.slots(), n_seasons, seed
     )
+
+
+def even_out_trades(spark: SparkSession, tables_dir: Tables) -> DataFrame:
+    """Players that the side offering less could add to an uneven trade."""
+    snap = snapshot(spark, tables_dir)
+    return package_ops.even_out_trades(trade_package_value(spark, snap), snap.trade_items(), _trading(snap))
+
+
+def three_team_trades(spark: SparkSession, tables_dir: Tables) -> DataFrame:
+    """Circles of franchises in which each gets a trade target from the next."""
+    return package_ops.three_team_trades(trade_targets(spark, tables_dir))
+
+
+def best_flex_lineups(spark: SparkSession, tables_dir: Tables) -> DataFrame:
+    """Best lineup of every franchise and week with a flex slot."""
+    snap = snapshot(spark, tables_dir)
+    return lineup_ops.best_flex_lineups(snap.roster_scores(), snap.players(), snap.slots())
+
+
+def match_players_by_name(spark: SparkSession, tables_dir: Tables) -> DataFrame:
+    """Market values by name for rostered players unknown to the crosswalk."""
+    snap = snapshot(spark, tables_dir)
+    return name_ops.match_players_by_name(
+        snap.rosters(), snap.players(), snap.player_ids(), snap.market_values()
+    )

@@ -1,10 +1,8 @@
 """Keep current roster and draft-pick tables up to date from snapshots.
 
-Both tables are Parquet folders split by league. A snapshot
-replaces whole league folders with Spark's dynamic partition overwrite, so
-leagues that are not in the snapshot are left untouched and applying the
-same snapshot again rewrites identical rows. Replacing those league folders
-is what the caller asks for; nothing else in the table folder is removed.
+Both tables are split by season and league. An update replaces whole leagues in
+one step (:mod:`rosterlab.plans.versions`): readers see each league either as it
+was before or as it is after. Applying the same snapshot again changes nothing.
 """
 
 from __future__ import annotations
@@ -13,72 +11,39 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterlab import schemas
 from rosterlab.operators.picks import PICK_KEY
-from rosterlab.plans.workspace import run_folder, write_table
+from rosterlab.plans.versions import create_table, read_current, replace_leagues
+from rosterlab.plans.workspace import run_folder
 from rosterlab.sources.tables import Snapshot
 
-TABLE_PARTITIONS = ["league_id"]
-
-
-def create_table(spark: SparkSession, path: str, schema) -> None:
-    """Create an empty table folder with the given schema, unless it exists."""
-    write_table(
-        spark.createDataFrame([], schema), path, partition_by=TABLE_PARTITIONS, mode="ignore"
-    )
-
-
-def read_current(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a current table back with its declared schema and column order."""
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-
-
-def _replace_leagues(rows: DataFrame, path: str) -> None:
-    # Rows of one league go to one task, so each league folder gets one file.
-    (
-        rows.repartition(*TABLE_PARTITIONS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*TABLE_PARTITIONS)
-        .parquet(path)
-    )
-
 
 def apply_roster_snapshot(snapshot: DataFrame, path: str) -> None:
     """Replace each snapshot league's rows in the current roster table.
 
     Feed copies (one ``roster_ord``) are written once. Every league of the
-    snapshot is rewritten as a whole, rows of earlier seasons included; other
+    snapshot is replaced as a whole, rows of earlier seasons included; other
     leagues keep their rows.
     """
-    _replace_leagues(snapshot.dropDuplicates(["roster_ord"]), path)
+    replace_leagues(snapshot.sparkSession, snapshot.dropDuplicates(["roster_ord"]), path)
 
 
-def apply_draft_pick_batch(
-    spark: SparkSession, batch: DataFrame, path: str, staging: str
-) -> None:
+def apply_draft_pick_batch(batch: DataFrame, path: str) -> None:
     """Update picks already in the table and insert new ones, by pick key.
 
-    A pick stays the same pick when a later season's snapshot lists it.
-
-    The merged rows of each league in the batch (its stored picks that the
-    batch does not mention, plus the batch's picks) are first written to
-    ``staging`` (a folder that must not exist yet, one per batch) and then
-    replace those leagues' folders, so the table is never read and
-    overwritten by the same job.
+    A pick stays the same pick when a later season's snapshot lists it. Stored
+    picks that the batch doesn't mention stay.
     """
+    spark = batch.sparkSession
     picks = batch.dropDuplicates(PICK_KEY)
     stored = read_current(spark, path, schemas.DRAFT_PICKS)
     kept = stored.join(picks.select("league_id").distinct(), "league_id", "left_semi").join(
         picks, PICK_KEY, "left_anti"
     )
-    merged = kept.unionByName(picks.select(*schemas.DRAFT_PICKS.fieldNames()))
-    write_table(merged, staging)
-    _replace_leagues(spark.read.schema(schemas.DRAFT_PICKS).parquet(staging), path)
+    replace_leagues(spark, kept.unionByName(picks.select(*schemas.DRAFT_PICKS.fieldNames())), path)
 
 
 def upsert_roster_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the stored roster snapshot to a new, empty current-roster table."""
-    root = run_folder(spark, "current_rosters")
-    path = f"{root}/rosters"
+    path = f"{run_folder(spark, 'current_rosters')}/rosters"
     create_table(spark, path, schemas.ROSTERS)
     apply_roster_snapshot(Snapshot(spark, tables_dir).table("rosters"), path)
     return read_current(spark, path, schemas.ROSTERS)
@@ -86,11 +51,9 @@ def upsert_roster_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upsert_draft_picks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the stored draft picks as one batch to a new, empty pick table."""
-    root = run_folder(spark, "current_draft_picks")
-    path = f"{root}/draft_picks"
+    path = f"{run_folder(spark, 'current_draft_picks')}/draft_picks"
     create_table(spark, path, schemas.DRAFT_PICKS)
-    batch = Snapshot(spark, tables_dir).table("draft_picks")
-    apply_draft_pick_batch(spark, batch, path, f"{root}/staging")
+    apply_draft_pick_batch(Snapshot(spark, tables_dir).table("draft_picks"), path)
     return read_current(spark, path, schemas.DRAFT_PICKS)
 
 

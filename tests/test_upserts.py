@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
 from compare import assert_same_rows
 
 from rosterlab import schemas
-from rosterlab.plans import upserts
+from rosterlab.plans import upserts, versions
 
 WHEN = dt.datetime(2021, 9, 1, 12, 0)
 
@@ -50,13 +51,11 @@ def test_pick_batches_update_and_insert_by_pick(spark):
     root = tempfile.mkdtemp(prefix="rosterlab-picks-")
     path = f"{root}/picks"
     upserts.create_table(spark, path, schemas.DRAFT_PICKS)
-    upserts.apply_draft_pick_batch(
-        spark, _picks(spark, [(2022, 1, 1, 1), (2022, 1, 2, 2)]), path, f"{root}/stage1"
-    )
+    upserts.apply_draft_pick_batch(_picks(spark, [(2022, 1, 1, 1), (2022, 1, 2, 2)]), path)
     # Pick (2022, 1, 2) changes owner; pick (2023, 1, 1) is new.
     batch = _picks(spark, [(2022, 1, 2, 1), (2023, 1, 1, 1)])
-    upserts.apply_draft_pick_batch(spark, batch, path, f"{root}/stage2")
-    upserts.apply_draft_pick_batch(spark, batch, path, f"{root}/stage3")
+    upserts.apply_draft_pick_batch(batch, path)
+    upserts.apply_draft_pick_batch(batch, path)
     expected = _picks(spark, [(2022, 1, 1, 1), (2022, 1, 2, 1), (2023, 1, 1, 1)])
     assert_same_rows(upserts.read_current(spark, path, schemas.DRAFT_PICKS), expected.toPandas())
 
@@ -66,9 +65,9 @@ def test_a_pick_stays_one_pick_in_the_next_season(spark):
     path = f"{root}/picks"
     upserts.create_table(spark, path, schemas.DRAFT_PICKS)
     first = _picks(spark, [(2023, 1, 1, 1), (2023, 1, 2, 2)])
-    upserts.apply_draft_pick_batch(spark, first, path, f"{root}/stage1")
+    upserts.apply_draft_pick_batch(first, path)
     later = _picks(spark, [(2023, 1, 1, 2)]).replace(2021, 2022, ["season"])
-    upserts.apply_draft_pick_batch(spark, later, path, f"{root}/stage2")
+    upserts.apply_draft_pick_batch(later, path)
     current = upserts.read_current(spark, path, schemas.DRAFT_PICKS).collect()
     assert sorted((r.original_franchise_id, r.franchise_id) for r in current) == [(1, 2), (2, 2)]
 
@@ -80,3 +79,36 @@ def test_next_season_replaces_a_leagues_earlier_roster(spark):
     upserts.apply_roster_snapshot(_rosters(spark, [("L1", "d", 4)]).replace(2021, 2022, ["season"]), path)
     current = upserts.read_current(spark, path, schemas.ROSTERS).collect()
     assert sorted((r.league_id, r.season, r.player_id) for r in current) == [("L1", 2022, "d"), ("L2", 2021, "c")]
+
+
+@pytest.mark.parametrize("stop", ["write_table", "publish"])
+def test_a_stopped_update_leaves_every_league_as_it_was(spark, monkeypatch, stop):
+    path = f"{tempfile.mkdtemp(prefix='rosterlab-current-')}/rosters"
+    versions.create_table(spark, path, schemas.ROSTERS)
+    upserts.apply_roster_snapshot(_rosters(spark, [("L1", "a", 1), ("L2", "b", 2), ("L3", "c", 3)]), path)
+    update = _rosters(spark, [("L1", "d", 4), ("L2", "e", 5)])
+    write = versions.write_table
+
+    def stopped(rows, target, *args, **kwargs):
+        if stop == "write_table":  # the rows of one league are there, those of the other aren't
+            write(rows.where("league_id = 'L1'"), target, *args, **kwargs)
+        raise RuntimeError("stopped")
+
+    def players():
+        current = upserts.read_current(spark, path, schemas.ROSTERS).collect()
+        return sorted((r.league_id, r.player_id) for r in current)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(versions, stop, stopped)
+        upserts.apply_roster_snapshot(update, path)
+    assert players() == [("L1", "a"), ("L2", "b"), ("L3", "c")]
+    upserts.apply_roster_snapshot(update, path)
+    assert players() == [("L1", "d"), ("L2", "e"), ("L3", "c")]
+
+
+def test_rows_lie_in_folders_by_season_and_league(spark):
+    path = f"{tempfile.mkdtemp(prefix='rosterlab-current-')}/rosters"
+    versions.create_table(spark, path, schemas.ROSTERS)
+    upserts.apply_roster_snapshot(_rosters(spark, [("L1", "a", 1)]), path)
+    (file,) = spark.read.parquet(f"{path}/rows").inputFiles()
+    assert "/season=2021/league_id=L1/" in file
