@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlab.llm.batches import slices
@@ -25,8 +25,8 @@ HIDDEN = 8
 #: stretches of each, from anywhere in the text.
 TEXTS_PER_LANGUAGE = 300
 STRETCHES_PER_TEXT = 8
-#: Only the most frequent languages are learned.
-MAX_LANGUAGES = 200
+#: Texts of all languages together: with very many languages, each gives fewer.
+MAX_TEXTS = 60_000
 _ROWS = 4096
 
 
@@ -151,6 +151,11 @@ class LanguageModel:
         return total / np.maximum(total.sum(axis=1, keepdims=True), 1e-9)
 
 
+def _draw() -> Column:
+    """A number from 0 to 1 for each ``doc_id``, the same in every run."""
+    return F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1 << 30)) / (1 << 30)
+
+
 def train_language_model(
     labelled: DataFrame,
     *,
@@ -161,28 +166,29 @@ def train_language_model(
 ) -> LanguageModel:
     """A model of the languages of ``labelled``, from a bounded sample of it.
 
-    About ``texts_per_language`` texts of each language are drawn by a hash of
-    their identifiers, so a rerun gives the same model. Rows without a language
+    Every language that labels a text is learned. About ``texts_per_language``
+    texts of each, and ``MAX_TEXTS`` in all, are drawn by a hash of their
+    identifiers, so a rerun gives the same model. Rows without a language
     or a text are left out.
     """
     rows = labelled.select(
         F.col(id_col).alias("doc_id"), F.col(text_col).cast("binary").alias("text"), F.col(lang_col).alias("lang")
     ).where("lang is not null and length(text) > 0")
-    found = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
-    if not found:
+    counts = rows.groupBy("lang").agg(F.count("*").alias("n"), F.min(_draw()).alias("first"))
+    n_languages = counts.count()
+    if not n_languages:
         return LanguageModel([])
-    rates = labelled.sparkSession.createDataFrame(
-        [(r["lang"], min(1.0, texts_per_language / r["count"])) for r in found], "lang string, rate double"
-    )
+    texts_per_language = max(1, min(texts_per_language, MAX_TEXTS // n_languages))
     spot = f"pmod(xxhash64(doc_id, i), greatest(length(text) - {STRETCH}, 0) + 1)"
     cuts = f"transform(sequence(1, {STRETCHES_PER_TEXT}), i -> substring(text, cast({spot} as int) + 1, {STRETCH}))"
     sample = (
-        rows.withColumn("draw", F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1 << 30)) / (1 << 30))
-        .join(F.broadcast(rates), "lang")
-        .where("draw < rate")
-        .select("lang", "draw", F.expr(cuts).alias("cuts"))
-        .orderBy("draw", "cuts")
-        .limit(2 * texts_per_language * len(found))
+        rows.withColumn("draw", _draw())
+        .join(counts, "lang")
+        # The first text drawn of a language is always in, so that none is left out.
+        .where((F.col("draw") * F.col("n") < texts_per_language) | (F.col("draw") == F.col("first")))
+        .select("lang", "draw", (F.col("draw") > F.col("first")).alias("more"), F.expr(cuts).alias("cuts"))
+        .orderBy("more", "draw", "cuts")
+        .limit(2 * texts_per_language * n_languages)
         .collect()
     )
     model = LanguageModel(sorted({r["lang"] for r in sample}))

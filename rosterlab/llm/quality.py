@@ -161,12 +161,15 @@ def quality_report(
 
 
 def keep_good_documents(docs: DataFrame, *, text_col: str = "text", host_col: str = "source") -> DataFrame:
-    """The rows of ``docs`` that the quality rules keep, with their columns."""
+    """The rows of ``docs`` that the quality rules keep, with their columns.
+
+    Rows are judged as in ``quality_report``: a NULL or empty text goes, and
+    repeated rows stay or go together.
+    """
     spark = docs.sparkSession
-    measured = measure(docs, text_col).withColumn("host", F.col(f"row.{host_col}"))
-    hosts = materialize(
-        spark,
-        host_rates(measure(docs.select(text_col, host_col), text_col).withColumn("host", F.col(f"row.{host_col}"))),
-        f"{run_folder(spark, 'quality')}/hosts",
-    )
-    return _judged(measured, hosts).where(F.col("kept") & (F.col("at") >= 0)).select("row.*")
+    folder = run_folder(spark, "quality")
+    # Writing the rows beside their measures costs less than measuring them twice.
+    measured = measure(docs, text_col).select("row", F.col(f"row.{host_col}").alias("host"), "base_failed", "n_soft_failures")
+    measured = materialize(spark, measured, f"{folder}/measured")
+    hosts = materialize(spark, host_rates(measured), f"{folder}/hosts")
+    return _judged(measured, hosts).where("kept").select("row.*")

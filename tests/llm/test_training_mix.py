@@ -123,3 +123,10 @@ def test_empty_tables_give_empty_results(spark):
         quality.quality_report(docs),
     ]
     assert [r.count() for r in results] == [0] * 10
+
+
+def test_every_labelled_language_is_learned(spark):
+    rows = [(i, f"words of language {i % 230}", "s", f"l{i % 230}", 1, "x", "y") for i in range(500)]
+    rows += [(i, "words of a frequent language", "s", "often", 1, "x", "y") for i in range(500, 3000)]
+    model = language_id.train_language_model(spark.createDataFrame(rows, SCHEMA), texts_per_language=2)
+    assert model.languages == sorted({row[3] for row in rows}) and len(model.languages) == 231
