@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterlab.functions.columns import sum_or_zero
+from rosterlab.functions.columns import nan_to_null, sum_or_zero
 from rosterlab.operators.values import clean_values
 from rosterlab.sources.tables import scope_leagues
 
@@ -92,17 +92,27 @@ def rookie_round_values(market_values: DataFrame, league_sizes: DataFrame) -> Da
     )
 
 
+def pick_prices(pick_values: DataFrame) -> DataFrame:
+    """One price per draft and round; repeated rows count once.
+
+    Columns: pick_season, pick_round, price.
+    """
+    return pick_values.groupBy("pick_season", "pick_round").agg(F.max(nan_to_null("value_2qb")).alias("price"))
+
+
 def draft_pick_values(
     draft_picks: DataFrame,
     market_values: DataFrame,
     enriched: DataFrame,
     discount_per_year: float = 1.0,
+    pick_values: DataFrame | None = None,
 ) -> DataFrame:
     """Value each franchise's future picks and add it to its roster value.
 
-    A pick is worth the mean value of the rookies its round would draft
-    (``rookie_round_values``), multiplied by ``discount_per_year`` for every
-    year after the next draft. Picks count for their current owner. Roster
+    A pick is worth what ``pick_values`` asks for its draft and round. Where
+    that has no price, it is worth the mean value of the rookies its round would
+    draft (``rookie_round_values``), multiplied by ``discount_per_year`` for
+    every year after the next draft. Picks count for their current owner. Roster
     value is the franchise's summed player value (NULLs skipped); franchises
     are matched by league and ``franchise_id``, so ``enriched`` must carry
     it (``enrich_rosters(roster_columns=["franchise_id"])``).
@@ -118,11 +128,16 @@ def draft_pick_values(
     rounds = rookie_round_values(market_values, needed)
     first_draft = F.min("pick_season").over(Window.partitionBy("league_id"))
     years_out = F.col("pick_season") - first_draft
-    valued = sized.join(rounds, ["n_franchises", "pick_round"], "left").withColumn(
-        "pick_value",
-        F.coalesce(F.col("round_value"), F.lit(0.0))
-        * F.pow(F.lit(float(discount_per_year)), years_out.cast("double")),
+    by_rookies = F.coalesce(F.col("round_value"), F.lit(0.0)) * F.pow(
+        F.lit(float(discount_per_year)), years_out.cast("double")
     )
+    valued = sized.join(rounds, ["n_franchises", "pick_round"], "left")
+    if pick_values is None:
+        valued = valued.withColumn("pick_value", by_rookies)
+    else:
+        valued = valued.join(pick_prices(pick_values), ["pick_season", "pick_round"], "left").withColumn(
+            "pick_value", F.coalesce("price", by_rookies)
+        )
     # Summed as exact decimals, so that totals do not depend on the order of rows.
     pick_totals = valued.groupBy("league_id", "franchise_id").agg(
         F.count(F.lit(1)).alias("n_picks"), F.sum(F.col("pick_value").cast("decimal(28,6)")).cast("double").alias("picks_value")

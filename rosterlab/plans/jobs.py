@@ -135,17 +135,17 @@ def franchise_value_ranking(spark: SparkSession, tables_dir: Tables) -> DataFram
 
 def approx_strength_percentiles(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     """Approximate starter-value percentiles per position across all leagues."""
-    return strength_ops.approx_strength_percentiles(_depth(snapshot(spark, tables_dir)))
+    return strength_ops.approx_strength_percentiles(_valued_depth(snapshot(spark, tables_dir)))
 
 
 def worst_starter(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     """Worst season rank among each franchise's starters, skipping unranked."""
-    return trade_ops.worst_starter(_depth(snapshot(spark, tables_dir)))
+    return trade_ops.worst_starter(_valued_depth(snapshot(spark, tables_dir)))
 
 
 def worst_starter_strict(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     """Worst season rank among starters; unknown if any starter is unranked."""
-    return trade_ops.worst_starter(_depth(snapshot(spark, tables_dir)), skip_nulls=False)
+    return trade_ops.worst_starter(_valued_depth(snapshot(spark, tables_dir)), skip_nulls=False)
 
 
 def trade_targets(spark: SparkSession, tables_dir: Tables) -> DataFrame:
@@ -217,7 +217,7 @@ def top_free_agents(spark: SparkSession, tables_dir: Tables) -> DataFrame:
 def free_agent_upgrades(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     """Free agents worth more than a franchise's cheapest valued starter."""
     snap = snapshot(spark, tables_dir)
-    return waiver_ops.free_agent_upgrades(_pool(snap), snap.rosters(), _depth(snap))
+    return waiver_ops.free_agent_upgrades(_pool(snap), snap.rosters(), _valued_depth(snap))
 
 
 def _weekly(snap: Snapshot) -> DataFrame:
@@ -299,7 +299,9 @@ def draft_pick_values(spark: SparkSession, tables_dir: Tables) -> DataFrame:
         snap.rankings(),
         roster_columns=("franchise_id",),
     )
-    return pick_ops.draft_pick_values(snap.draft_picks(), snap.market_values(), enriched)
+    return pick_ops.draft_pick_values(
+        snap.draft_picks(), snap.market_values(), enriched, pick_values=snap.pick_values()
+    )
 
 
 def player_ownership(spark: SparkSession, tables_dir: Tables) -> DataFrame:

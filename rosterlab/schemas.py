@@ -88,6 +88,14 @@ ROSTERS = _schema(
     ("pulled_at", TimestampType()),
 )
 
+PICK_VALUES = _schema(
+    ("pick_season", IntegerType()),
+    ("pick_round", IntegerType()),
+    ("value_1qb", DoubleType()),
+    ("value_2qb", DoubleType()),
+    ("scrape_date", TimestampType()),
+)
+
 DRAFT_PICKS = _schema(
     ("league_id", StringType()),
     ("season", IntegerType()),
@@ -148,6 +156,7 @@ TABLES: dict[str, StructType] = {
     "rankings": RANKINGS,
     "rosters": ROSTERS,
     "draft_picks": DRAFT_PICKS,
+    "pick_values": PICK_VALUES,
     "roster_scores": ROSTER_SCORES,
     "matchups": MATCHUPS,
     "trade_sides": TRADE_SIDES,

@@ -152,6 +152,15 @@ class Snapshot:
     def rankings(self) -> DataFrame:
         return self.table("rankings")
 
+    def pick_values(self) -> DataFrame | None:
+        """Prices of future rookie picks, where the snapshot has them."""
+        try:
+            return self.table("pick_values")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
     # League-level tables, scoped to the season at the scan.
     def rosters(self) -> DataFrame:
         return self.league_table("rosters").where(F.col("season") == F.lit(self.season))

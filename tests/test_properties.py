@@ -221,11 +221,17 @@ def test_pick_values_match_a_direct_computation(spark):
         chunk = rookie_values[(r - 1) * n : r * n]
         return sum(chunk) / len(chunk) if chunk else 0.0
 
+    prices = pd.read_parquet(f"{tables}/pick_values.parquet").dropna(subset=["value_2qb"])
+    prices = {(p.pick_season, p.pick_round): p.value_2qb for p in prices.itertuples()}
+    assert prices
+
     expected: dict = {}
     for pick in picks.itertuples():
         key = (pick.league_id, pick.franchise_id)
         n_picks, total = expected.get(key, (0, 0.0))
-        expected[key] = (n_picks + 1, total + round_value(sizes[pick.league_id], pick.pick_round))
+        by_rookies = round_value(sizes[pick.league_id], pick.pick_round)
+        price = prices.get((pick.pick_season, pick.pick_round), by_rookies)
+        expected[key] = (n_picks + 1, total + price)
     for key, (n_picks, total) in expected.items():
         assert got[key].n_picks == n_picks
         assert math.isclose(got[key].picks_value, total, rel_tol=1e-9)
