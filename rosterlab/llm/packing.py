@@ -10,6 +10,7 @@ packed by itself.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlab.llm.batches import slices, texts_as_bytes
+from rosterlab.llm.token_alignment import byte_letters
 from rosterlab.plans.workspace import materialize, run_folder
 
 #: Pieces that are packed together. Larger groups pad less, smaller ones need
@@ -41,6 +43,35 @@ _SPECIAL = "<|"
 _BETWEEN = "~"
 
 
+#: How a tokenizer of this kind splits a lower-case ASCII text before merging.
+_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+")
+#: Closes a piece, and separates words; neither is printable.
+_PIECE_END, _WORD_END = "\n", "\x01"
+
+
+def _plain_encoding(definition: str):
+    """Encoder of pieces that each end in ``_PIECE_END``, or None.
+
+    It merges bytes by the numbers of the tokens that they make, several times
+    faster than the full tokenizer, and needs a vocabulary numbered in the order
+    of its merges, with tokens that end a word marked as such.
+    """
+    import tiktoken
+
+    model = json.loads(definition)["model"]
+    end, vocab = model.get("end_of_word_suffix"), model["vocab"]
+    merges = [vocab.get("".join(m) if isinstance(m, list) else m.replace(" ", "")) for m in model.get("merges", [])]
+    if not end or merges != list(range(len(vocab) - len(merges), len(vocab))):
+        return None
+    byte_of = {letter: byte for byte, letter in enumerate(byte_letters())}
+    ranks = {}
+    for token, number in vocab.items():
+        core = bytes(byte_of[c] for c in token.removesuffix(end))
+        ranks[core + _PIECE_END.encode() if token.endswith(end) else core] = number
+    pattern = f"[^{_PIECE_END}{_WORD_END}]*{_PIECE_END}|{_WORD_END}"
+    return tiktoken.Encoding("pieces", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+
 def _parts(word: str) -> list[str]:
     """Parts of ``word`` that give its tokens in order, shared by many words."""
     if _SPECIAL in word:
@@ -69,6 +100,7 @@ class WordTokenizer:
 
         self._tokenizer = Tokenizer.from_str(definition)
         (self._between,) = self._encode(_BETWEEN)
+        self._plain = _plain_encoding(definition)
         self._tokens: dict[str, bytes] = {}
         self._clear()
 
@@ -81,7 +113,26 @@ class WordTokenizer:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
     def _learn_parts(self, parts: list[str]) -> None:
-        """Tokenize new parts, many in one text with a known token between.
+        """Tokenize new parts, many in one text with a known token between."""
+        if self._plain:
+            ascii_parts = [p for p in parts if p.isascii() and p.isprintable() and _SPECIAL not in p]
+            self._learn_ascii(ascii_parts)
+            parts = [p for p in parts if p not in self._tokens]
+        self._learn_others(parts)
+
+    def _learn_ascii(self, parts: list[str]) -> None:
+        (mark,) = self._plain.encode_ordinary(_WORD_END)
+        for lo in range(0, len(parts), 10_000):
+            some = parts[lo : lo + 10_000]
+            pieces = ["".join([piece + _PIECE_END for piece in _PIECES.findall(p)]) for p in some]
+            found = self._plain.encode_to_numpy(_WORD_END.join([*pieces, ""]), disallowed_special=())
+            ends = np.flatnonzero(found == mark).tolist()
+            data = found.astype(np.uint32).tobytes()
+            for part, start, end in zip(some, [-1, *ends], ends):
+                self._tokens[part] = data[4 * start + 4 : 4 * end]
+
+    def _learn_others(self, parts: list[str]) -> None:
+        """Tokenize parts with the full tokenizer, many in one text.
 
         That is faster than one text for each. A part that holds the character
         of that token is tokenized alone.

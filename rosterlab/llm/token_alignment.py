@@ -79,6 +79,13 @@ def flipped_tiles(sizes: np.ndarray) -> Rows:
     return Rows(np.arange(total + 1), np.repeat(np.arange(len(sizes)), sizes), np.ones(total, np.int64))
 
 
+def byte_letters() -> list[str]:
+    """The printable character by which byte-level files write each byte."""
+    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return [chr(b if b in shown else next(others)) for b in range(256)]
+
+
 class _Vocabulary:
     """Bytes, lengths and decimal numbers of all tokens of a tokenizer."""
 
@@ -106,10 +113,7 @@ class ByteTokenizer(_Vocabulary):
         plain = split and split["type"] == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"]
         if not plain or model["normalizer"] or order != sorted(order):
             raise ValueError("not a plain byte-level tokenizer")
-        # Byte-level files write each byte as a printable character.
-        shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        hidden = [b for b in range(256) if b not in shown]
-        byte_of = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+        byte_of = {letter: byte for byte, letter in enumerate(byte_letters())}
         special = {token["content"] for token in model["added_tokens"]}
         ranks = {bytes(byte_of[c] for c in t): number for t, number in rest["vocab"].items() if t not in special}
         tokens = [b""] * (max(ranks.values()) + 1)

@@ -130,3 +130,16 @@ def test_every_labelled_language_is_learned(spark):
     rows += [(i, "words of a frequent language", "s", "often", 1, "x", "y") for i in range(500, 3000)]
     model = language_id.train_language_model(spark.createDataFrame(rows, SCHEMA), texts_per_language=2)
     assert model.languages == sorted({row[3] for row in rows}) and len(model.languages) == 231
+
+
+def test_words_get_the_tokens_of_the_plain_tokenizer():
+    with open(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", encoding="utf-8") as file:
+        definition = file.read()
+    plain = Tokenizer.from_str(definition)
+    draw = random.Random(6)
+    endings = [t.removesuffix("</w>") for t in plain.get_vocab() if t.endswith("</w>") and t.isascii()]
+    odd = ["don't", "~", "a~b", "<|endoftext|>", "x\x01y", "x\x0by", "", "Käse", "I'LL", "'s", "12th", "!!!?"]
+    texts = [" ".join(["".join(draw.choices(endings, k=draw.randrange(1, 4))) for _ in range(200)] + odd) for _ in range(100)]
+    found = packing.WordTokenizer(definition).encode(texts)
+    assert packing._plain_encoding(definition)
+    assert [f.tolist() for f in found] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
