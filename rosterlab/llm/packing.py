@@ -124,7 +124,7 @@ class WordTokenizer:
         (mark,) = self._plain.encode_ordinary(_WORD_END)
         for lo in range(0, len(parts), 10_000):
             some = parts[lo : lo + 10_000]
-            pieces = ["".join([piece + _PIECE_END for piece in _PIECES.findall(p)]) for p in some]
+            pieces = ["".join([piece + _PIECE_END for piece in _PIECES.findall(p.lower())]) for p in some]
             found = self._plain.encode_to_numpy(_WORD_END.join([*pieces, ""]), disallowed_special=())
             ends = np.flatnonzero(found == mark).tolist()
             data = found.astype(np.uint32).tobytes()

@@ -138,7 +138,7 @@ def test_words_get_the_tokens_of_the_plain_tokenizer():
     plain = Tokenizer.from_str(definition)
     draw = random.Random(6)
     endings = [t.removesuffix("</w>") for t in plain.get_vocab() if t.endswith("</w>") and t.isascii()]
-    odd = ["don't", "~", "a~b", "<|endoftext|>", "x\x01y", "x\x0by", "", "Käse", "I'LL", "'s", "12th", "!!!?"]
+    odd = ["don't", "~", "a~b", "<|endoftext|>", "x\x01y", "x\x0by", "", "Käse", "I'LL", "'s", "12th", "!!!?", "ÑRRUE.HLOA!!"]
     texts = [" ".join(["".join(draw.choices(endings, k=draw.randrange(1, 4))) for _ in range(200)] + odd) for _ in range(100)]
     found = packing.WordTokenizer(definition).encode(texts)
     assert packing._plain_encoding(definition)
