@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rosterlab.llm import embedding_dedup, jaccard_join, language_id, license_scan, mixing, packing, pii, quality, secrets, substring_dedup
@@ -80,6 +81,41 @@ def test_a_mix_meets_its_targets_with_small_sources(spark):
         assert (got.groupby(side).words.sum() / got.words.sum()).tolist() == pytest.approx([0.5, 0.5], abs=0.03)
 
 
+def test_raking_equals_a_plain_fit(spark):
+    draw = np.random.default_rng(5)
+    tokens = draw.integers(0, 1000, (5, 3, 2)) * draw.integers(0, 2, (5, 3, 2))
+    tokens[:, 0, 0] += 1
+    tokens[0] += 1
+    cells = [(f"s{i}", f"l{j}", f"t{k}", int(n)) for (i, j, k), n in np.ndenumerate(tokens) if n]
+    got = mixing.rake(spark.createDataFrame(cells, "source string, lang string, topic string, tokens long")).collect()
+    want = tokens.astype(float)
+    shares = [tokens.sum(axis=tuple({0, 1, 2} - {side})) ** mixing.FLATTEN for side in range(3)]
+    for _ in range(500):
+        for side, share in enumerate(shares):
+            others = tuple({0, 1, 2} - {side})
+            want *= np.expand_dims(share / share.sum() / want.sum(axis=others), others)
+    assert len(got) == len(cells)
+    for r in got:
+        assert r.weight == pytest.approx(want[int(r.source[1]), int(r.lang[1]), int(r.topic[1])], abs=1e-3)
+
+
+def test_every_source_gets_its_tokens_and_no_document_too_many_copies(spark):
+    draw = random.Random(12)
+    rows = [(i, "w " * draw.choice([1, 5, 20, 400]), f"s{i % 20}", "en", 1, "x", "y") for i in range(4000)]
+    rows += [(4000, "w " * 30, "rare", "en", 1, "x", "y"), (4001, "w " * 9000, None, "en", 1, "x", "y")]
+    targets = {"source": {**{f"s{i}": 0.025 for i in range(20)}, "rare": 0.4, "absent": 0.1}}
+    mixed = mixing.mix_documents(spark.createDataFrame(rows, SCHEMA), targets=targets, max_copies=7, topic=F.lit("t"))
+    got = mixed.drop("row").toPandas()
+    assert got[got.source == "rare"].copies.tolist() == [7] and got.copies.max() == 7
+    assert got[got.source.isna()].copies.tolist() == [0]
+    common = got[got.source.str.startswith("s", na=False)]
+    sums = (common.tokens * common.copies).groupby(common.source).sum()
+    # Each is at most about one long document off.
+    assert sums.max() - sums.min() <= 2 * 400
+    missed = {(r.side, r.value): (r.wanted, r.share) for r in mixing.missed_targets(mixed, targets).collect()}
+    assert missed["source", "absent"] == pytest.approx((0.1, 0.0)) and missed["source", "rare"][1] < 0.01
+
+
 def test_languages_of_held_out_texts(spark):
     words = {"en": "the and of ing tion was with", "de": "der und sch ein ung ich für", "fr": "le des eau que été est aux"}
     draw = random.Random(10)
