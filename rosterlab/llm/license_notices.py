@@ -107,7 +107,10 @@ def _build() -> list[tuple[str, str]]:
     for key, own in names.items():
         # Some names start with an article or usually stand without one.
         found += [(key, f"Licensed under {'' if name.startswith(('CC', 'The ')) else 'the '}*{name}*.") for name in own]
+        # A name with a version is evidence by itself, other names are so as titles.
+        found += [(key, f"*{name}*" if any(c.isdigit() for c in name) else f"*{name} Copyright*") for name in own]
         found.append((key, f"SPDX-License-*Identifier: {key}*"))
+        found.append((key, f"*License: {key}*"))
     return found
 
 

@@ -189,6 +189,15 @@ def test_neighbouring_licences_are_told_apart(spark):
         (bsd.format("3. " + neither), ["BSD-3-Clause"]),
         (bsd.format("* " + neither), ["BSD-3-Clause"]),
         ("SPDX-License-Identifier: MIT-0", ["MIT-0"]),
+        ("Distributed under GPLv3", ["GPL-3.0"]),
+        ("This project is released under the terms of the GPLv3.", ["GPL-3.0"]),
+        ("Parts are under the LGPL v2.1, others under GPL-2.0.", ["LGPL-2.1", "GPL-2.0"]),
+        ("License: MIT", ["MIT"]),
+        ("License: MIT-0", ["MIT-0"]),
+        ("MIT License\n\nCopyright (c) 2020 Example Ltd", ["MIT"]),
+        ("Creative Commons Attribution 4.0 International License", ["CC-BY-4.0"]),
+        ("Creative Commons Attribution-NonCommercial 4.0 International License", ["CC-BY-NC-4.0"]),
+        ("The course explains the MIT License and how to license: it takes an hour.", []),
         ("Licensed under the MIT License or the Apache License, Version 2.0, at your option.", ["MIT", "Apache-2.0"]),
         ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"]),
         ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
