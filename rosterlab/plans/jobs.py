@@ -21,9 +21,11 @@ from rosterlab.operators import packages as package_ops
 from rosterlab.operators import picks as pick_ops
 from rosterlab.operators import quality as quality_ops
 from rosterlab.operators import rankings as ranking_ops
+from rosterlab.operators import ratings as rating_ops
 from rosterlab.operators import season as season_ops
 from rosterlab.operators import simulation as simulation_ops
 from rosterlab.operators import strength as strength_ops
+from rosterlab.operators import tiers as tier_ops
 from rosterlab.operators import trades as trade_ops
 from rosterlab.operators import values as value_ops
 from rosterlab.operators import waivers as waiver_ops
@@ -392,6 +394,17 @@ def all_play_records(spark: SparkSession, tables_dir: Tables) -> DataFrame:
     return season_ops.all_play_records(_weekly(snap), snap.matchups())
 
 
+def schedule_adjusted_ratings(spark: SparkSession, tables_dir: Tables) -> DataFrame:
+    """How much better than its league each franchise is, whoever it played."""
+    snap = snapshot(spark, tables_dir)
+    return rating_ops.schedule_adjusted_ratings(_weekly(snap), snap.matchups())
+
+
+def value_tiers(spark: SparkSession, tables_dir: Tables) -> DataFrame:
+    """Players of similar market value at each position, and the step below them."""
+    return tier_ops.value_tiers(snapshot(spark, tables_dir).market_values())
+
+
 def simulate_league_seasons(
     spark: SparkSession, tables_dir: Tables, n_seasons: int = 200, seed: int = 1
 ) -> DataFrame:
