@@ -73,20 +73,43 @@ def _rostered(rosters: DataFrame) -> DataFrame:
     )
 
 
+def _taken_bits(rostered: DataFrame, places: DataFrame) -> DataFrame:
+    """Per league one bit for every place of the pool, set if it is rostered.
+
+    ``taken`` is an array of 64-bit words. A league that rosters nobody from the pool
+    has no row.
+    """
+    word = F.floor(F.col("place") / 64).cast("int")
+    words = (
+        rostered.join(places, "player_id")
+        .groupBy("league_id", word.alias("word"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, place % 64)")).alias("bits"))
+        .groupBy("league_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("words"))
+    )
+    every = F.sequence(F.lit(0), F.array_max(F.map_keys("words")))
+    return words.select(
+        "league_id", F.transform(every, lambda w: F.coalesce(F.try_element_at("words", w), F.lit(0))).alias("taken")
+    )
+
+
 def free_agents(pool: DataFrame, rosters: DataFrame) -> DataFrame:
     """Every league's unrostered pool players.
 
     The result is one row per league and pool row whose player that league
     does not roster, so its size is leagues x pool by definition. The pool
     is a player-level table and is replicated to every league's partition.
-    Each league carries the set of its rostered players, which is bounded by
-    its roster sizes, so the product itself is never shuffled.
+    Its players are numbered, and each league carries one bit for each of them, so
+    the product is never shuffled and a row costs one look at a bit.
     Columns: league_id, then the pool columns.
     """
-    taken = _rostered(rosters).groupBy("league_id").agg(F.collect_set("player_id").alias("taken"))
-    per_league = _leagues(rosters).join(taken, "league_id", "left").crossJoin(bounded_broadcast(pool))
-    rostered = F.coalesce(F.array_contains("taken", F.col("player_id")), F.lit(False))
-    return per_league.where(~rostered).select("league_id", *POOL_COLUMNS)
+    # Rows of one player share a number. The pool is player-level, so one task can number it.
+    numbered = bounded_broadcast(pool.withColumn("place", F.dense_rank().over(Window.orderBy("player_id")) - 1))
+    taken = _taken_bits(_rostered(rosters), numbered.select("player_id", "place").distinct())
+    per_league = _leagues(rosters).join(taken, "league_id", "left").crossJoin(numbered)
+    word = F.coalesce(F.get("taken", F.floor(F.col("place") / 64).cast("int")), F.lit(0))
+    free = F.getbit(word, (F.col("place") % 64).cast("int")) == 0
+    return per_league.where(free).select("league_id", *POOL_COLUMNS)
 
 
 def _pool_order() -> list:
