@@ -186,8 +186,9 @@ def missed_targets(
     """Values whose share of the mix is off its target by more than ``tolerance``.
 
     ``mixed`` comes from ``mix_documents`` with the same ``targets``. Reasons are
-    the bound on copies, targets that contradict each other, and values that no
-    document has. Columns: side, value, wanted, share.
+    the bound on copies, targets that contradict each other, values that no
+    document has, and long documents of small sources, which come whole or not
+    at all. Columns: side, value, wanted, share.
     """
     cells = mixed.groupBy(*_SIDES).agg(F.sum("tokens").alias("tokens"), F.sum(F.col("tokens") * F.col("copies")).alias("mixed"))
     cells = materialize(mixed.sparkSession, cells, f"{run_folder(mixed.sparkSession, 'mixing')}/mixed")
