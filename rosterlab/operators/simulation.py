@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlab.functions.columns import nan_to_null, top_per_group
-from rosterlab.operators.season import distinct_scores, season_summary
+from rosterlab.operators.season import distinct_scores
 
 #: Evenly spaced quantiles that stand for a player's scores. They bound what is
 #: kept of a player, however many leagues and seasons hold scores of them.
@@ -28,6 +30,32 @@ def score_pools(roster_scores: DataFrame) -> DataFrame:
     )
 
 
+def _league_record(games: pd.DataFrame) -> pd.DataFrame:
+    """Average record of each franchise of one league over all drawn seasons.
+
+    ``games`` has a row per game side, whose ``points`` hold one total per
+    season, or nothing for a franchise without starters.
+    """
+    n_seasons = int(games["n_seasons"].iloc[0])
+    nothing = np.zeros(n_seasons)
+    points = [nothing if p is None else np.asarray(p, dtype=float) for p in games["points"]]
+    by_side = dict(zip(zip(games["week"], games["franchise_id"]), points))
+    against = [by_side.get(side, nothing) for side in zip(games["week"], games["opponent_id"])]
+    records = []
+    most_wins, most_points, leader = np.full(n_seasons, -1), nothing, np.full(n_seasons, -1)
+    # In order of their ids, so that a later franchise has to be better to lead.
+    for place, (franchise, rows) in enumerate(sorted(games.groupby("franchise_id").indices.items())):
+        won = sum((points[i] > against[i]).astype(int) for i in rows)
+        scored = sum(points[i] for i in rows)
+        ahead = (won > most_wins) | ((won == most_wins) & (scored > most_points))
+        most_wins, most_points = np.where(ahead, won, most_wins), np.where(ahead, scored, most_points)
+        leader = np.where(ahead, place, leader)
+        name = games["franchise_name"].iloc[rows].min()
+        records.append((games["league_id"].iloc[0], franchise, name, won.mean(), scored.mean()))
+    found = pd.DataFrame(records, columns=["league_id", "franchise_id", "franchise_name", "avg_wins", "avg_points_for"])
+    return found.assign(title_share=np.bincount(leader, minlength=len(found)) / n_seasons)
+
+
 def simulate_league_seasons(
     rosters: DataFrame,
     roster_scores: DataFrame,
@@ -61,36 +89,36 @@ def simulate_league_seasons(
         .agg(F.sort_array(F.collect_list(F.struct("pos", "list_rank", "pool"))).alias("lineup"))
     )
     first = matchups.groupBy("league_id").agg(F.min("sim").alias("sim"))
-    schedule = matchups.join(first, ["league_id", "sim"], "left_semi").drop("sim")
-    seasons = F.explode(F.sequence(F.lit(1), F.lit(n_seasons))).alias("sim")
+    schedule = matchups.join(first, ["league_id", "sim"], "left_semi")
 
-    draw = F.xxhash64(F.lit(seed), "sim", "week", "league_id", "franchise_id")
-    points = F.aggregate(
-        "lineup",
-        F.lit(0.0),
-        lambda total, s: total
-        + F.get(s["pool"], F.pmod(F.xxhash64(draw, s["pos"], s["list_rank"]), F.size(s["pool"])).cast("int")),
-    )
-    weekly = (
-        schedule.select("league_id", "week", "franchise_id")
-        .distinct()
-        .join(lineups, ["league_id", "franchise_id"])
-        .select("*", seasons)
-        .select(
-            "league_id", "sim", "week", "franchise_id", points.alias("points_for"), F.lit(0.0).alias("potential_points")
+    def total(season: F.Column) -> F.Column:
+        draw = F.xxhash64(F.lit(seed), season, "week", "league_id", "franchise_id")
+        return F.aggregate(
+            "lineup",
+            F.lit(0.0),
+            lambda total, s: total
+            + F.get(s["pool"], F.pmod(F.xxhash64(draw, s["pos"], s["list_rank"]), F.size(s["pool"])).cast("int")),
         )
-    )
-    best_first = Window.partitionBy("league_id", "sim").orderBy(
-        F.desc("h2h_wins"), F.desc("points_for"), F.asc("franchise_id")
-    )
+
+    # A lineup with its scores is large, so all seasons of a game side are drawn in its one row.
     return (
-        season_summary(weekly, schedule.select("*", seasons))
-        .withColumn("leads", (F.row_number().over(best_first) == 1).cast("int"))
-        .groupBy("league_id", "franchise_id")
-        .agg(
-            F.min("franchise_name").alias("franchise_name"),
-            F.avg("h2h_wins").alias("avg_wins"),
-            F.avg("points_for").alias("avg_points_for"),
-            F.avg("leads").alias("title_share"),
+        schedule.select("league_id", "week", "franchise_id", "franchise_name", "opponent_id")
+        .join(lineups, ["league_id", "franchise_id"], "left")
+        .select(
+            "league_id",
+            "week",
+            "franchise_id",
+            "franchise_name",
+            "opponent_id",
+            F.lit(n_seasons).alias("n_seasons"),
+            F.when(
+                F.col("lineup").isNotNull(), F.transform(F.sequence(F.lit(1), F.lit(n_seasons)), total)
+            ).alias("points"),
+        )
+        .groupBy("league_id")
+        .applyInPandas(
+            _league_record,
+            "league_id string, franchise_id int, franchise_name string, "
+            "avg_wins double, avg_points_for double, title_share double",
         )
     )
