@@ -4,8 +4,8 @@ Weekly scores are the largest table, and one league may be simulated many
 times over and hold a large share of the rows. No grouping here is keyed by
 league alone: every key carries the simulated season (``sim``) and most the
 week and franchise, so a heavily simulated league spreads over many
-partitions. Redelivered copies are dropped with a map-side pre-aggregation
-(a distinct over the key and the needed columns) before the first shuffle.
+partitions. Score rows are shuffled once, by league and season; redelivered
+copies are dropped and every later step of a report runs where they then lie.
 """
 
 from __future__ import annotations
@@ -24,13 +24,14 @@ def distinct_scores(roster_scores: DataFrame, columns: list[str] | None = None)
     """Weekly scores with redelivered copies of one player-week counted once.
 
     Copies share every column, so a distinct over the key and the wanted
-    ``columns`` (all columns when ``None``) keeps one row per key. It is a
-    hash aggregation that drops copies map-side, before any shuffle, and it
-    only reads the columns it keeps.
+    ``columns`` (all columns when ``None``) keeps one row per key. Only these
+    columns are read. The result is partitioned by league and season, which
+    serves every grouping by these and further columns without another shuffle.
+    Copies of a row meet in one task, which keeps one of them at a time.
     """
     if columns is not None:
         roster_scores = roster_scores.select(*dict.fromkeys([*SCORE_KEY, *columns]))
-    return roster_scores.distinct()
+    return roster_scores.repartition(*SEASON_KEY).distinct()
 
 
 def _points() -> F.Column:
@@ -58,12 +59,23 @@ def weekly_lineup_points(
     potential_points.
     """
     columns = ["franchise_id", "franchise_name", "pos", "projected_score", "is_starter"]
-    scores = _scores(roster_scores, columns, deduplicated).repartition(*SEASON_KEY)
+    scores = _scores(roster_scores, columns, deduplicated)
+    if deduplicated:
+        scores = scores.repartition(*SEASON_KEY)
     # Partitioning by (league, sim) serves the per-position window, the weekly
     # totals and every season step after them (game sides, season totals,
-    # standings), so the copy-free rows shuffle once. One simulated season
-    # of one league is bounded in size, and a heavily simulated league
-    # spreads over its many sims.
+    # standings), so score rows shuffle once. One simulated season of one
+    # league is bounded in size, and a heavily simulated league spreads over
+    # its many sims.
+    return lineup_totals(lineup_scores(scores, slots))
+
+
+def lineup_scores(scores: DataFrame, slots: DataFrame) -> DataFrame:
+    """Copy-free scores with the points that each row adds to two lineups.
+
+    ``started_points`` go to the lineup that was chosen, ``best_points`` to the
+    best one; they are NULL where the player is not in it.
+    """
     by_position = Window.partitionBy(*FRANCHISE_WEEK, "pos").orderBy(_points().desc())
     ranked = scores.join(slots.select("pos", "n_slots"), "pos", "left").withColumn(
         "slot_rank", F.row_number().over(by_position)
@@ -71,10 +83,17 @@ def weekly_lineup_points(
     slotted = F.col("n_slots").isNotNull()
     started = slotted & F.coalesce(F.col("is_starter"), F.lit(False))
     best = slotted & (F.col("slot_rank") <= F.col("n_slots"))
-    return ranked.groupBy(*FRANCHISE_WEEK).agg(
+    return ranked.withColumns(
+        {"started_points": F.when(started, _points()), "best_points": F.when(best, _points())}
+    ).drop("n_slots", "slot_rank")
+
+
+def lineup_totals(scores: DataFrame) -> DataFrame:
+    """``weekly_lineup_points`` from the rows of ``lineup_scores``."""
+    return scores.groupBy(*FRANCHISE_WEEK).agg(
         F.min("franchise_name").alias("franchise_name"),
-        sum_or_zero(F.when(started, _points())).alias("points_for"),
-        sum_or_zero(F.when(best, _points())).alias("potential_points"),
+        sum_or_zero("started_points").alias("points_for"),
+        sum_or_zero("best_points").alias("potential_points"),
     )
 
 
