@@ -292,11 +292,14 @@ def player_season_totals(roster_scores: DataFrame, deduplicated: bool = False) -
         ),
         "week",
     )
+    scores = roster_scores.select(
+        *SCORE_KEY, "player_name", "pos", "franchise_name", "projected_score"
+    )
+    if not deduplicated:
+        # One sort within each season's partition serves the removal of copies and the totals.
+        scores = scores.repartition(*SEASON_KEY).dropDuplicates([*SEASON_KEY, "player_id", "week"])
     return (
-        _scores(
-            roster_scores, ["player_name", "pos", "franchise_name", "projected_score"], deduplicated
-        )
-        .groupBy("league_id", "sim", "player_id")
+        scores.groupBy("league_id", "sim", "player_id")
         .agg(sum_or_null("projected_score").alias("points"), first_week.alias("first"))
         .select(
             "league_id",

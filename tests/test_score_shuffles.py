@@ -10,6 +10,7 @@ from rosterlab.plans import jobs
 #: Shuffles of each report's plan when its small tables are broadcast.
 SHUFFLES = {
     "weekly_lineup_points": 1,
+    "player_season_totals": 1,
 }
 
 
