@@ -11,6 +11,7 @@ from rosterlab.plans import jobs
 SHUFFLES = {
     "weekly_lineup_points": 1,
     "player_season_totals": 1,
+    "positional_mvps": 1,
 }
 
 
