@@ -71,21 +71,28 @@ def best_flex_lineups(
     lineup.
     """
     kinds = list(slot_kinds(slots, flex).items())
-    scores = distinct_scores(roster_scores, ["franchise_id", "franchise_name", "pos", "projected_score"])
-    scores = scores.join(players.select("player_id", "fantasy_positions"), "player_id", "left")
 
-    def fits(positions: frozenset[str]) -> Column:
-        named = F.array(*[F.lit(p) for p in sorted(positions)])
-        return F.coalesce(F.array_contains(named, F.col("pos")), F.lit(False)) | F.coalesce(
-            F.arrays_overlap("fantasy_positions", named), F.lit(False)
-        )
+    def bits(fits) -> Column:
+        """A bit for each kind of slot whose positions pass ``fits``."""
+        named = (F.array(*[F.lit(p) for p in sorted(positions)]) for positions, _ in kinds)
+        return sum((F.when(fits(n), 1 << i).otherwise(0) for i, n in enumerate(named)), F.lit(0))
 
-    bits = sum((F.when(fits(positions), 1 << i).otherwise(0) for i, (positions, _) in enumerate(kinds)), F.lit(0))
-    points = F.coalesce(nan_to_null("projected_score"), F.lit(0.0))
+    listed = players.select("player_id", bits(lambda n: F.arrays_overlap("fantasy_positions", n)).alias("listed"))
+    own = bits(lambda n: F.array_contains(n, F.col("pos")))
+    # Positions become bits before the rows are shuffled by season, which is then the only shuffle
+    # unless there are too many players to broadcast.
+    scores = distinct_scores(
+        roster_scores.join(listed, "player_id", "left").withColumns(
+            {
+                "fits": own.bitwiseOR(F.coalesce("listed", F.lit(0))),
+                "points": F.coalesce(nan_to_null("projected_score"), F.lit(0.0)),
+            }
+        ),
+        ["franchise_id", "franchise_name", "fits", "points"],
+    )
     helps = (F.col("fits") != 0) & (F.col("points") > 0)
     return (
-        scores.withColumns({"fits": bits, "points": points})
-        .groupBy(*FRANCHISE_WEEK)
+        scores.groupBy(*FRANCHISE_WEEK)
         .agg(
             F.min("franchise_name").alias("franchise_name"),
             F.sort_array(F.collect_list(F.when(helps, F.struct("points", "player_id", "fits"))), asc=False).alias("players"),

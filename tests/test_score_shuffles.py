@@ -12,6 +12,7 @@ SHUFFLES = {
     "weekly_lineup_points": 1,
     "player_season_totals": 1,
     "positional_mvps": 1,
+    "best_flex_lineups": 1,
 }
 
 
