@@ -351,26 +351,24 @@ def schedule_consistency(matchups: DataFrame) -> DataFrame:
     A row appears once per problem; a clean schedule gives no rows.
     Columns: league_id, sim, week, franchise_id, opponent_id, problem.
     """
-    cols = ["league_id", "sim", "week", "franchise_id", "opponent_id"]
-    m = matchups.select(*cols)
-    mirror = m.select(
-        "league_id",
-        "sim",
-        "week",
-        F.col("franchise_id").alias("opponent_id"),
-        F.col("opponent_id").alias("franchise_id"),
+    franchise, opponent = F.col("franchise_id"), F.col("opponent_id")
+    week = ["league_id", "sim", "week"]
+    # Rows of the same two franchises, whichever of them is named first.
+    game = Window.partitionBy(*week, F.least(franchise, opponent), F.greatest(franchise, opponent))
+    both_sides = F.min(franchise).over(game) != F.max(franchise).over(game)
+    mirrored = F.coalesce((franchise == opponent) | both_sides, F.lit(False))
+    bookings = F.count(F.lit(1)).over(Window.partitionBy(*FRANCHISE_WEEK))
+    problems = F.array(
+        F.when(~mirrored, "no_mirror"),
+        F.when(franchise == opponent, "self_play"),
+        F.when(bookings > 1, "double_booked"),
     )
-    no_mirror = m.join(mirror, cols, "left_anti").withColumn("problem", F.lit("no_mirror"))
-    self_play = m.where(F.col("franchise_id") == F.col("opponent_id")).withColumn(
-        "problem", F.lit("self_play")
-    )
-    bookings = Window.partitionBy(*FRANCHISE_WEEK)
-    double_booked = (
-        m.withColumn("n", F.count(F.lit(1)).over(bookings))
-        .where(F.col("n") > 1)
-        .select(*cols, F.lit("double_booked").alias("problem"))
+    return (
+        matchups.select(*week, "franchise_id", "opponent_id")
+        .repartition(*SEASON_KEY)
+        .withColumn("problems", F.array_compact(problems))
+        .select(*week, "franchise_id", "opponent_id", F.explode("problems").alias("problem"))
     )
-    return no_mirror.unionByName(self_play).unionByName(double_booked)
 
 
 _WEEKLY_CTES = """
