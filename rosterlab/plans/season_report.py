@@ -49,17 +49,19 @@ def write_season_report(
     """
     snap = Snapshot(spark, tables_dir)
     paths = {name: f"{out_dir}/{name}" for name in ["scores", "weekly", "standings", "mvps"]}
-    # Copies are dropped once; both the lineups and the season totals read
-    # the stored distinct scores.
+    # Copies are dropped and lineups chosen once, where a season's rows lie
+    # together. Both the lineups and the season totals then add up the stored
+    # scores, mostly before these are shuffled again.
+    distinct = season_ops.distinct_scores(snap.roster_scores(), SCORE_COLUMNS)
     scores = materialize(
         spark,
-        season_ops.distinct_scores(snap.roster_scores(), SCORE_COLUMNS),
+        season_ops.lineup_scores(distinct, snap.slots()),
         paths["scores"],
         mode=mode,
     )
     weekly = materialize(
         spark,
-        season_ops.weekly_lineup_points(scores, snap.slots(), deduplicated=True),
+        season_ops.lineup_totals(scores),
         paths["weekly"],
         cluster_by=["league_id", "sim"],
         mode=mode,

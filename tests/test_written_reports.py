@@ -82,3 +82,14 @@ def test_calculator_and_season_outputs(spark, tables):
     assert_same_rows(standing, jobs.standings(spark, tables).toPandas())
     labels = spark.read.parquet(season_paths["standings_display"]).columns
     assert "Missed Potential pct" in labels and "Franchise Name" in labels
+
+
+def test_season_report_stores_scores_with_their_lineups(spark, tables):
+    out = tempfile.mkdtemp(prefix="rosterlab-season-")
+    paths, _ = season_report.write_season_report(spark, tables, f"{out}/run")
+    scores = spark.read.parquet(paths["scores"])
+    best = scores.groupBy("league_id", "sim", "week", "franchise_id").agg(
+        F.coalesce(F.sum("best_points"), F.lit(0.0)).alias("potential_points")
+    )
+    weekly = jobs.weekly_lineup_points(spark, tables).select(*best.columns)
+    assert_same_rows(best, weekly.toPandas())
