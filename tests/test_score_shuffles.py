@@ -13,6 +13,7 @@ SHUFFLES = {
     "player_season_totals": 1,
     "positional_mvps": 1,
     "best_flex_lineups": 1,
+    "weekly_matchup_results": 2,
 }
 
 
