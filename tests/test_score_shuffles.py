@@ -14,6 +14,7 @@ SHUFFLES = {
     "positional_mvps": 1,
     "best_flex_lineups": 1,
     "weekly_matchup_results": 2,
+    "schedule_adjusted_ratings": 3,
 }
 
 
