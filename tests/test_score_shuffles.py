@@ -15,6 +15,7 @@ SHUFFLES = {
     "best_flex_lineups": 1,
     "weekly_matchup_results": 2,
     "schedule_adjusted_ratings": 3,
+    "season_summary": 2,
 }
 
 
