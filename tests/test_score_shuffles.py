@@ -16,6 +16,7 @@ SHUFFLES = {
     "weekly_matchup_results": 2,
     "schedule_adjusted_ratings": 3,
     "season_summary": 2,
+    "sim_season_outlook": 3,
 }
 
 
