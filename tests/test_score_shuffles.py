@@ -17,6 +17,7 @@ SHUFFLES = {
     "schedule_adjusted_ratings": 3,
     "season_summary": 2,
     "sim_season_outlook": 3,
+    "standings": 2,
 }
 
 
