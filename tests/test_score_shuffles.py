@@ -18,6 +18,7 @@ SHUFFLES = {
     "season_summary": 2,
     "sim_season_outlook": 3,
     "standings": 2,
+    "all_play_records": 2,
 }
 
 
