@@ -19,6 +19,7 @@ SHUFFLES = {
     "sim_season_outlook": 3,
     "standings": 2,
     "all_play_records": 2,
+    "missed_points_weekly": 1,
 }
 
 
