@@ -7,8 +7,8 @@ to ``ScoreTables.apply_batch``, which
 1. drops rows whose key (league, sim, week, player) is already stored and
    appends the rest to the score table, split by league and sim;
 2. recomputes the weekly lineup points, game results, standings and
-   positional MVPs of the (league, sim) pairs the batch touched, from the
-   stored scores, and replaces those pairs' folders in each output table.
+   positional MVPs of the groups of seasons that the batch touched, from the
+   stored scores, and replaces those groups' folders in each output table.
 
 Late rows (arriving weeks after their week) therefore update their week like
 any other row, redelivered rows count once, and every live table equals the
@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
@@ -39,8 +39,9 @@ from rosterlab.operators import season as season_ops
 SEASON_KEY = ["league_id", "sim"]
 TABLE_NAMES = ("weekly", "results", "standings", "mvps")
 
-#: Seasons fall into this many hash values, by which a batch finds its folders.
-SEASON_HASHES = 4096
+#: Live tables have one folder for each of this many groups of seasons. A season
+#: has few rows there, and a folder for each would cost more than its rows.
+SEASON_GROUPS = 256
 
 
 def _schema(*fields: tuple[str, object]) -> StructType:
@@ -100,7 +101,10 @@ class ScoreTables:
 
     ``root`` holds one folder per table; ``outputs`` names the live tables
     to keep current (any of ``weekly``, ``results``, ``standings``,
-    ``mvps``). ``slots`` and ``matchups`` are static inputs.
+    ``mvps``). ``slots`` and ``matchups`` are static inputs. The score table has
+    a folder for each league and season. Where only the live tables are read,
+    ``season_folders=False`` gives it one for each group of seasons, which takes
+    far fewer files; a stored table keeps the folders that it began with.
     """
 
     spark: SparkSession
@@ -108,6 +112,7 @@ class ScoreTables:
     slots: DataFrame
     matchups: DataFrame | None = None
     outputs: tuple[str, ...] = TABLE_NAMES
+    season_folders: bool = True
     paths: dict[str, str] = field(init=False)
 
     def __post_init__(self) -> None:
@@ -120,73 +125,83 @@ class ScoreTables:
         """Create the empty tables; tables that already exist are left as they are."""
         for name, path in self.paths.items():
             empty = self.spark.createDataFrame([], STORED_SCHEMAS[name])
-            empty.write.mode("ignore").partitionBy(*SEASON_KEY).parquet(path)
+            folders = self._folders(name)
+            _with_group(empty, folders).write.mode("ignore").partitionBy(*folders).parquet(path)
         shown = [name for name in ("results", "standings") if name in self.outputs]
         if self.matchups is not None and shown and self.read(shown[0]).isEmpty():
             # Scheduled seasons count before their first score, with 0 points.
-            self.refresh(self.matchups.select(*SEASON_KEY).distinct())
+            self.refresh(_season_groups(self.matchups))
 
     def read(self, name: str) -> DataFrame:
         """A stored table with its declared column order and types."""
         schema = STORED_SCHEMAS[name]
         return self.spark.read.schema(schema).parquet(self.paths[name]).select(*schema.fieldNames())
 
-    def read_seasons(self, name: str, seasons: DataFrame, prune: Column | None) -> DataFrame:
-        """The rows of a stored table that belong to the given (league, sim) pairs."""
-        table = self.read(name)
-        if prune is not None:
-            table = table.where(prune)
-        return table.join(seasons, SEASON_KEY, "left_semi")
+    def read_groups(self, name: str, groups: list[int]) -> DataFrame:
+        """The rows of a stored table in the given groups of seasons; other folders are skipped."""
+        schema = STORED_SCHEMAS[name]
+        stored = self.spark.read.schema(schema).parquet(self.paths[name])
+        group = F.col("season_group") if "season_group" in stored.columns else _season_group()
+        return stored.where(group.isin(groups)).select(*schema.fieldNames())
+
+    def _folders(self, name: str) -> list[str]:
+        return SEASON_KEY if name == "scores" and self.season_folders else ["season_group"]
 
     def _replace(self, name: str, rows: DataFrame) -> None:
         (
-            rows.repartition(*SEASON_KEY)
+            _with_group(rows, ["season_group"])
+            .repartition("season_group")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*SEASON_KEY)
+            .partitionBy("season_group")
             .parquet(self.paths[name])
         )
 
     def apply_batch(self, batch: DataFrame, batch_id: int | None = None) -> None:
         """Store one batch of score rows and refresh the seasons it touched.
 
-        Only the (league, sim) folders the batch touches are read back, so a
-        batch costs the size of its seasons, not of everything stored.
+        Only the groups of seasons that the batch touches are read back, so a
+        batch costs the size of these, not of everything stored.
         """
         del batch_id  # batches are idempotent by key, so the id is not needed
-        rows = batch.select(*schemas.ROSTER_SCORES.fieldNames()).persist()
-        try:
-            seasons = rows.select(*SEASON_KEY).distinct()
-            prune = _folder_filter(seasons)
-            stored_keys = self.read_seasons("scores", seasons, prune).select(
-                *season_ops.SCORE_KEY
-            )
-            # Stored rows keep their values exactly as delivered (a distinct over
-            # value columns would turn -0.0 into 0.0), so copies are dropped by key.
-            fresh = rows.dropDuplicates(season_ops.SCORE_KEY).join(
-                stored_keys, season_ops.SCORE_KEY, "left_anti"
-            )
-            # One file per (league, sim) folder and batch, not one per task and folder.
-            fresh.repartition(*SEASON_KEY).write.mode("append").partitionBy(*SEASON_KEY).parquet(
-                self.paths["scores"]
-            )
-            if self.outputs:
-                self.refresh(seasons, prune)
-        finally:
-            rows.unpersist()
-
-    def refresh(self, seasons: DataFrame, prune: Column | None = None) -> None:
-        """Recompute the live tables for the given (league_id, sim) pairs."""
-        scores = self.read_seasons("scores", seasons, prune)
+        rows = batch.select(*schemas.ROSTER_SCORES.fieldNames())
+        groups = _season_groups(rows)
+        folders = self._folders("scores")
+        stored = self.read_groups("scores", groups)
+        # Stored rows keep their values exactly as delivered (a distinct over
+        # value columns would turn -0.0 into 0.0), so copies are dropped by key:
+        # a row is new if no stored row and no earlier one of the batch has its key.
+        # The one shuffle also gives each folder one file.
+        same_key = Window.partitionBy(*dict.fromkeys([*folders, *season_ops.SCORE_KEY])).orderBy(F.desc_nulls_last("stored"))
+        fresh = (
+            stored.select(*season_ops.SCORE_KEY, F.lit(True).alias("stored"))
+            .unionByName(rows, allowMissingColumns=True)
+            .transform(_with_group, folders)
+            .repartition(*folders)
+            .withColumn("place", F.row_number().over(same_key))
+            .where((F.col("place") == 1) & F.col("stored").isNull())
+            .drop("place", "stored")
+        )
+        (
+            fresh.write.mode("append")
+            # Tasks move their own files into place. After a stop in between, the
+            # replayed batch finds the moved rows by their keys.
+            .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+            .partitionBy(*folders)
+            .parquet(self.paths["scores"])
+        )
+        if self.outputs:
+            self.refresh(groups)
+
+    def refresh(self, groups: list[int]) -> None:
+        """Recompute the live tables for the given groups of seasons."""
+        scores = self.read_groups("scores", groups)
         weekly = season_ops.weekly_lineup_points(scores, self.slots, deduplicated=True)
         if "weekly" in self.outputs:
             self._replace("weekly", weekly.select(*STORED_SCHEMAS["weekly"].fieldNames()))
-            weekly = self.read_seasons("weekly", seasons, prune)
+            weekly = self.read_groups("weekly", groups)
         if self.matchups is not None:
-            games = self.matchups
-            if prune is not None:
-                games = games.where(prune)
-            games = games.join(seasons, SEASON_KEY, "left_semi")
+            games = self.matchups.where(_season_group().isin(groups))
             if "results" in self.outputs:
                 self._replace("results", season_ops.weekly_matchup_results(weekly, games))
             if "standings" in self.outputs:
@@ -197,15 +212,19 @@ class ScoreTables:
             self._replace("mvps", season_ops.positional_mvps(totals))
 
 
-def _folder_filter(seasons: DataFrame) -> Column:
-    """A filter on the folder columns covering the given (league, sim) pairs.
+def _season_group() -> Column:
+    """The group, from 0 to ``SEASON_GROUPS`` - 1, of a row's league and season."""
+    return F.pmod(F.xxhash64(*SEASON_KEY), F.lit(SEASON_GROUPS)).cast("int")
 
-    Spark prunes folders with it before reading. It names hash values of the
-    pairs, at most ``SEASON_HASHES`` however large the batch; the exact pairs
-    are then kept by a semi join.
-    """
-    part = F.pmod(F.xxhash64(*SEASON_KEY), F.lit(SEASON_HASHES))
-    return part.isin([row[0] for row in seasons.select(part).distinct().collect()])
+
+def _with_group(rows: DataFrame, folders: list[str]) -> DataFrame:
+    """``rows`` with their group of seasons, if that is among the folder columns."""
+    return rows.withColumn("season_group", _season_group()) if "season_group" in folders else rows
+
+
+def _season_groups(rows: DataFrame) -> list[int]:
+    """The groups of seasons that ``rows`` belong to."""
+    return [row[0] for row in rows.select(_season_group()).distinct().collect()]
 
 
 def score_stream(
