@@ -16,6 +16,7 @@ from rosterlab.streaming.scores import ScoreTables
 #: Live table and the batch report that it equals.
 LIVE = {
     "standings": jobs.standings,
+    "results": jobs.weekly_matchup_results,
 }
 
 
