@@ -17,6 +17,7 @@ from rosterlab.streaming.scores import ScoreTables
 LIVE = {
     "standings": jobs.standings,
     "results": jobs.weekly_matchup_results,
+    "mvps": jobs.positional_mvps,
 }
 
 
