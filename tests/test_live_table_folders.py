@@ -18,6 +18,7 @@ LIVE = {
     "standings": jobs.standings,
     "results": jobs.weekly_matchup_results,
     "mvps": jobs.positional_mvps,
+    "weekly": jobs.weekly_lineup_points,
 }
 
 
