@@ -42,3 +42,8 @@ def test_title_shares_sum_to_one_and_the_seed_decides(spark):
         assert total == pytest.approx(1.0)
     key = ["league_id", "franchise_id"]
     assert first.sort_values(key).avg_wins.tolist() == again.sort_values(key).avg_wins.tolist()
+
+
+def test_lineups_are_not_copied_for_each_season(spark):
+    plan = jobs.simulate_league_seasons(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan
