@@ -43,6 +43,9 @@ TABLE_NAMES = ("weekly", "results", "standings", "mvps")
 #: has few rows there, and a folder for each would cost more than its rows.
 SEASON_GROUPS = 256
 
+#: Tasks that write these folders. Spark would give small tables to a single one.
+GROUP_WRITERS = 64
+
 
 def _schema(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(n, t, True) for n, t in fields])
@@ -172,15 +175,20 @@ class ScoreTables:
         # value columns would turn -0.0 into 0.0), so copies are dropped by key:
         # a row is new if no stored row and no earlier one of the batch has its key.
         # The one shuffle also gives each folder one file.
-        same_key = Window.partitionBy(*dict.fromkeys([*folders, *season_ops.SCORE_KEY])).orderBy(F.desc_nulls_last("stored"))
+        # Sorting by a hash of the week first compares numbers more often than texts.
+        week = dict.fromkeys(["week_hash", *folders, *SEASON_KEY, "week"])
+        by_player = Window.partitionBy(*week).orderBy("player_id", F.desc_nulls_last("stored"))
+        player = F.struct("player_id")
+        writers = [] if self.season_folders else [GROUP_WRITERS]
         fresh = (
             stored.select(*season_ops.SCORE_KEY, F.lit(True).alias("stored"))
             .unionByName(rows, allowMissingColumns=True)
             .transform(_with_group, folders)
-            .repartition(*folders)
-            .withColumn("place", F.row_number().over(same_key))
-            .where((F.col("place") == 1) & F.col("stored").isNull())
-            .drop("place", "stored")
+            .repartition(*writers, *folders)
+            .withColumn("week_hash", F.xxhash64(*SEASON_KEY, "week"))
+            .withColumn("is_copy", F.lag(player).over(by_player).eqNullSafe(player))
+            .where(~F.col("is_copy") & F.col("stored").isNull())
+            .drop("is_copy", "stored", "week_hash")
         )
         (
             fresh.write.mode("append")
