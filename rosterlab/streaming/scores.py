@@ -153,7 +153,7 @@ class ScoreTables:
     def _replace(self, name: str, rows: DataFrame) -> None:
         (
             _with_group(rows, ["season_group"])
-            .repartition("season_group")
+            .repartition(GROUP_WRITERS, "season_group")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("season_group")

@@ -36,3 +36,16 @@ def test_groups_of_seasons_share_a_folder(spark, name):
     for path in tables.paths.values():
         folders = [f for f in os.listdir(path) if "=" in f]
         assert folders and all(f.startswith("season_group=") for f in folders)
+
+
+@pytest.mark.parametrize("name", ["results"])
+def test_several_tasks_write_a_small_table(spark, name):
+    snap = Snapshot(spark, data_dir("sf0.001"))
+    root = tempfile.mkdtemp(prefix="rosterlab-writers-")
+    tables = ScoreTables(spark, root, snap.slots(), snap.matchups(), (name,), season_folders=False)
+    tables.create()
+    tables.apply_batch(snap.roster_scores())
+    for path in tables.paths.values():
+        files = [f for _, _, found in os.walk(path) for f in found if f.startswith("part-")]
+        # The empty table's one file is written by the first task.
+        assert len({f.split("-")[1] for f in files} - {"00000"}) > 1
