@@ -38,7 +38,7 @@ def test_groups_of_seasons_share_a_folder(spark, name):
         assert folders and all(f.startswith("season_group=") for f in folders)
 
 
-@pytest.mark.parametrize("name", ["results"])
+@pytest.mark.parametrize("name", ["results", "mvps"])
 def test_several_tasks_write_a_small_table(spark, name):
     snap = Snapshot(spark, data_dir("sf0.001"))
     root = tempfile.mkdtemp(prefix="rosterlab-writers-")
