@@ -19,6 +19,20 @@ SCORE_KEY = ["league_id", "sim", "week", "player_id"]
 SEASON_KEY = ["league_id", "sim"]
 FRANCHISE_WEEK = ["league_id", "sim", "week", "franchise_id"]
 
+#: Score rows that one task sorts, about 200 bytes each in memory.
+ROWS_PER_TASK = 500_000
+
+
+def by_season(scores: DataFrame) -> DataFrame:
+    """``scores`` shuffled so that the rows of a league's season lie in one task.
+
+    Score rows compress so well that Spark, which goes by compressed size,
+    would give a task more of them than it can sort in memory, and these then
+    go to disk again. The rows are counted first, and many rows get more tasks.
+    """
+    tasks = scores.count() // ROWS_PER_TASK
+    return scores.repartition(tasks, *SEASON_KEY) if tasks > 8 else scores.repartition(*SEASON_KEY)
+
 
 def distinct_scores(roster_scores: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Weekly scores with redelivered copies of one player-week counted once.
@@ -297,7 +311,7 @@ def player_season_totals(roster_scores: DataFrame, deduplicated: bool = False) -
     )
     if not deduplicated:
         # One sort within each season's partition serves the removal of copies and the totals.
-        scores = scores.repartition(*SEASON_KEY).dropDuplicates([*SEASON_KEY, "player_id", "week"])
+        scores = by_season(scores).dropDuplicates([*SEASON_KEY, "player_id", "week"])
     return (
         scores.groupBy("league_id", "sim", "player_id")
         .agg(sum_or_null("projected_score").alias("points"), first_week.alias("first"))
