@@ -45,7 +45,7 @@ def distinct_scores(roster_scores: DataFrame, columns: list[str] | None = None)
     """
     if columns is not None:
         roster_scores = roster_scores.select(*dict.fromkeys([*SCORE_KEY, *columns]))
-    return roster_scores.repartition(*SEASON_KEY).distinct()
+    return by_season(roster_scores).distinct()
 
 
 def _points() -> F.Column:
@@ -75,7 +75,7 @@ def weekly_lineup_points(
     columns = ["franchise_id", "franchise_name", "pos", "projected_score", "is_starter"]
     scores = _scores(roster_scores, columns, deduplicated)
     if deduplicated:
-        scores = scores.repartition(*SEASON_KEY)
+        scores = by_season(scores)
     # Partitioning by (league, sim) serves the per-position window, the weekly
     # totals and every season step after them (game sides, season totals,
     # standings), so score rows shuffle once. One simulated season of one
@@ -123,19 +123,19 @@ def _game_sides(weekly: DataFrame, matchups: DataFrame) -> DataFrame:
     meet in one window per league, sim and week, which holds a map from
     franchise to its points for that week (one entry per franchise of the
     league), so both the side's own and its opponent's points are looked up
-    without a join. Both inputs are partitioned by (league, sim), the same
-    key as the weekly points, so this adds no shuffle of the points.
+    without a join. Both are shuffled together by (league, sim), which serves
+    every later step; there are far fewer weekly points than score rows.
     """
     games = matchups.select(
         *FRANCHISE_WEEK, "franchise_name", "opponent_id", "opponent_name"
-    ).repartition(*SEASON_KEY)
+    )
     points = weekly.select(
         *FRANCHISE_WEEK,
         F.struct(
             F.col("points_for").alias("points"), F.col("potential_points").alias("potential")
         ).alias("scored"),
     )
-    both = games.unionByName(points, allowMissingColumns=True)
+    both = games.unionByName(points, allowMissingColumns=True).repartition(*SEASON_KEY)
     week = Window.partitionBy("league_id", "sim", "week")
     by_franchise = F.map_from_entries(
         F.collect_list(

@@ -10,6 +10,7 @@ from rosterlab.plans import jobs
 
 REPORTS = [
     "positional_mvps",
+    "weekly_matchup_results",
 ]
 
 
