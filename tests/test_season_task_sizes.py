@@ -11,6 +11,7 @@ from rosterlab.plans import jobs
 REPORTS = [
     "positional_mvps",
     "weekly_matchup_results",
+    "schedule_adjusted_ratings",
 ]
 
 
