@@ -12,6 +12,7 @@ REPORTS = [
     "positional_mvps",
     "weekly_matchup_results",
     "schedule_adjusted_ratings",
+    "season_summary",
 ]
 
 
