@@ -13,6 +13,7 @@ REPORTS = [
     "weekly_matchup_results",
     "schedule_adjusted_ratings",
     "season_summary",
+    "sim_season_outlook",
 ]
 
 
