@@ -14,6 +14,7 @@ REPORTS = [
     "schedule_adjusted_ratings",
     "season_summary",
     "sim_season_outlook",
+    "standings",
 ]
 
 
