@@ -15,6 +15,7 @@ REPORTS = [
     "season_summary",
     "sim_season_outlook",
     "standings",
+    "all_play_records",
 ]
 
 
