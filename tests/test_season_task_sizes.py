@@ -16,6 +16,7 @@ REPORTS = [
     "sim_season_outlook",
     "standings",
     "all_play_records",
+    "missed_points_weekly",
 ]
 
 
