@@ -22,15 +22,25 @@ FRANCHISE_WEEK = ["league_id", "sim", "week", "franchise_id"]
 #: Score rows that one task sorts, about 200 bytes each in memory.
 ROWS_PER_TASK = 500_000
 
+#: Up to this many tasks, Spark writes shuffled rows straight to their files. For
+#: more it first sorts all that a file of scores holds, which does not fit in memory.
+UNSORTED_TASKS = 200
+
+#: Score rows that a task can still sort in about 1 GB. Only beyond that do scores
+#: get more than ``UNSORTED_TASKS`` tasks.
+MOST_ROWS_PER_TASK = 3_500_000
+
 
 def by_season(scores: DataFrame) -> DataFrame:
     """``scores`` shuffled so that the rows of a league's season lie in one task.
 
     Score rows compress so well that Spark, which goes by compressed size,
     would give a task more of them than it can sort in memory, and these then
-    go to disk again. The rows are counted first, and many rows get more tasks.
+    go to disk again. The rows are counted first, and many rows get more tasks,
+    but no more than keep the shuffle itself free of sorting while they can.
     """
-    tasks = scores.count() // ROWS_PER_TASK
+    rows = scores.count()
+    tasks = max(min(rows // ROWS_PER_TASK, UNSORTED_TASKS), rows // MOST_ROWS_PER_TASK)
     return scores.repartition(tasks, *SEASON_KEY) if tasks > 8 else scores.repartition(*SEASON_KEY)
 
 
