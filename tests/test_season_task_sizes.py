@@ -32,6 +32,7 @@ def test_more_rows_get_more_tasks(spark, name, monkeypatch):
 #: Reports that are built on weekly lineups.
 LINEUP_REPORTS = [
     "schedule_adjusted_ratings",
+    "season_summary",
 ]
 
 
