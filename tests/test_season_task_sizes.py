@@ -34,6 +34,7 @@ LINEUP_REPORTS = [
     "schedule_adjusted_ratings",
     "season_summary",
     "sim_season_outlook",
+    "standings",
 ]
 
 
