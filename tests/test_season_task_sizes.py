@@ -35,6 +35,7 @@ LINEUP_REPORTS = [
     "season_summary",
     "sim_season_outlook",
     "standings",
+    "all_play_records",
 ]
 
 
