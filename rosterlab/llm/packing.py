@@ -31,7 +31,7 @@ from rosterlab.plans.workspace import materialize, run_folder
 #: less memory; the gain is small beyond a few thousand.
 GROUP_PIECES = 20_000
 #: Words, and parts of words, whose tokens a task remembers before it starts afresh.
-MAX_WORDS = 500_000
+MAX_WORDS = 300_000
 #: Where the tokens of a word never join: between a Latin letter or a digit and a
 #: symbol after it. An apostrophe may belong to both sides, and a dotted capital I
 #: becomes two characters in lower case, the second no letter.
@@ -76,7 +76,8 @@ def _parts(word: str) -> list[str]:
     """Parts of ``word`` that give its tokens in order, shared by many words."""
     if _SPECIAL in word:
         return [word]
-    return _CUT.split(word.lower() if word.isascii() else word)
+    parts = _CUT.split(word.lower() if word.isascii() else word)
+    return [word] if parts == [word] else parts  # one text in memory, not two equal ones
 
 
 class _Numbers(dict):

@@ -179,3 +179,8 @@ def test_words_get_the_tokens_of_the_plain_tokenizer():
     found = packing.WordTokenizer(definition).encode(texts)
     assert packing._plain_encoding(definition)
     assert [f.tolist() for f in found] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_a_plain_word_is_remembered_as_one_text():
+    word = "plain"
+    assert packing._parts(word)[0] is word
