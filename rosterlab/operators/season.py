@@ -316,15 +316,29 @@ def player_season_totals(roster_scores: DataFrame, deduplicated: bool = False) -
         ),
         "week",
     )
+    points = sum_or_null("projected_score")
     scores = roster_scores.select(
         *SCORE_KEY, "player_name", "pos", "franchise_name", "projected_score"
     )
     if not deduplicated:
         # One sort within each season's partition serves the removal of copies and the totals.
         scores = by_season(scores).dropDuplicates([*SEASON_KEY, "player_id", "week"])
+    else:
+        # Name, position and franchise rarely change within a season. Adding up by them
+        # first takes no sort and leaves few rows, which are then shuffled by season.
+        scores = (
+            scores.groupBy(*SEASON_KEY, "player_id", "player_name", "pos", "franchise_name")
+            .agg(
+                F.min("week").alias("week"),
+                F.sum("projected_score").alias("projected_score"),
+                F.count_if(F.col("projected_score").isNull()).alias("missing"),
+            )
+            .repartition(*SEASON_KEY)
+        )
+        points = F.when(F.sum("missing") == 0, F.sum("projected_score"))
     return (
         scores.groupBy("league_id", "sim", "player_id")
-        .agg(sum_or_null("projected_score").alias("points"), first_week.alias("first"))
+        .agg(points.alias("points"), first_week.alias("first"))
         .select(
             "league_id",
             "sim",

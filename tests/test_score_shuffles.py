@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from compare import data_dir
 
+from rosterlab.operators import season
 from rosterlab.plans import jobs
 
 #: Shuffles of each report's plan when its small tables are broadcast.
@@ -27,3 +28,12 @@ SHUFFLES = {
 def test_rows_are_shuffled_once(spark, name):
     plan = getattr(jobs, name)(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == SHUFFLES[name]
+
+
+def test_stored_scores_are_added_up_without_a_sort(spark):
+    scores = jobs.snapshot(spark, data_dir("sf0.001")).roster_scores()
+    totals = season.player_season_totals(scores, deduplicated=True)
+    plan = totals._jdf.queryExecution().executedPlan().toString()
+    # Plans show the first steps last.
+    before_shuffle = plan.rsplit("Exchange hashpartitioning", 1)[1]
+    assert "HashAggregate" in before_shuffle and "Sort" not in before_shuffle

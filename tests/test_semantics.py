@@ -332,6 +332,20 @@ def test_season_totals_and_mvp_tie_break(spark):
     assert (mvp.player_id, mvp.points, mvp.team) == ("10", 30.0, "A")
 
 
+def test_season_totals_of_players_who_move(spark):
+    rows = [
+        ("L1", 1, 3, 2, "B", "1", "One", "WR", None, 4.0, "y"),
+        ("L1", 1, 2, 1, "A", "1", "One", "RB", None, 2.0, "y"),
+        ("L1", 1, 4, 1, "A", "1", "One", "RB", None, 8.0, "y"),
+        ("L1", 1, 1, 1, "A", "2", "Two", "QB", None, 5.0, "y"),
+        ("L1", 1, 2, 2, "B", "2", "Two", "QB", None, None, "y"),
+    ]
+    for deduplicated in (False, True):
+        totals = season_ops.player_season_totals(scores_frame(spark, rows), deduplicated)
+        got = by(totals, "player_id", "player", "pos", "team", "points")
+        assert got == {"1": ("One", "RB", "A", 14.0), "2": ("Two", "QB", "A", None)}
+
+
 def test_schedule_problems_are_found(spark):
     # A made-up schedule with one clean game and one of each problem.
     rows = [
